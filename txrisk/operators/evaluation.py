@@ -17,6 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+AUC_BANDS = 1024
+
+
 def safe_ratio(num: Column, den: Column) -> Column:
     """num / den, 0 when den is 0 (undefined precision, recall, F1...)."""
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
@@ -82,8 +85,18 @@ def roc_auc(preds: DataFrame, group: Sequence[str]) -> DataFrame:
         F.count_if(F.col("actual") == 1).alias("_pos"),
         F.count_if(F.col("actual") == 0).alias("_neg"),
     )
-    below = Window.partitionBy(*group).orderBy("probability").rowsBetween(Window.unboundedPreceding, -1)
-    pairs = by_score.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(below), F.lit(0)))
+    # Negatives scored below each distinct score: running sums inside
+    # probability ranges plus the totals of the lower ranges, so no window
+    # holds all of a model's scores at once.
+    by_score = by_score.withColumn(
+        "_band", F.least(F.greatest(F.floor(F.col("probability") * AUC_BANDS), F.lit(0)), F.lit(AUC_BANDS - 1)))
+    below = Window.partitionBy(*group, "_band").orderBy("probability").rowsBetween(Window.unboundedPreceding, -1)
+    by_score = by_score.withColumn("_neg_in", F.coalesce(F.sum("_neg").over(below), F.lit(0)))
+    bands = by_score.groupBy(*group, "_band").agg(F.sum("_neg").alias("_band_neg"))
+    lower = Window.partitionBy(*group).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
+    bands = bands.withColumn("_neg_off", F.coalesce(F.sum("_band_neg").over(lower), F.lit(0))).drop("_band_neg")
+    pairs = by_score.join(bands, [*group, "_band"]) \
+        .withColumn("_neg_below", F.col("_neg_off") + F.col("_neg_in"))
     per_group = pairs.groupBy(*group).agg(
         F.sum(F.col("_pos") * (F.col("_neg_below") + F.col("_neg") * F.lit(0.5))).alias("_wins"),
         F.sum("_pos").alias("_p"),
