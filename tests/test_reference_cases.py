@@ -1,0 +1,194 @@
+"""The reference's own unit cases and the documented edge cases, on small
+rows built here (all values are made up for the tests)."""
+
+import datetime as dt
+import math
+
+import pytest
+from pyspark.sql import functions as F
+
+from txrisk.functions.timeparse import parse_event_time
+from txrisk.operators import cluster, evaluation, features, preprocess, profile, split, woe
+from txrisk.operators.silhouette import silhouettes
+
+TX = ("transaction_id bigint, customer_id bigint, amount double, event_time timestamp, "
+      "product_category string, fraud_result int, ingested_at timestamp")
+
+
+def ts(text):
+    return dt.datetime.fromisoformat(text)
+
+
+def tx(spark, rows):
+    full = []
+    for i, r in enumerate(rows):
+        cust, amount, when = r[:3]
+        cat = r[3] if len(r) > 3 else "airtime"
+        full.append((i + 1, cust, amount, ts(when) if when else None, cat, 0, ts("2024-06-01 00:00:00")))
+    return spark.createDataFrame(full, TX)
+
+
+def test_rfm_reference_rows(spark):
+    df = tx(spark, [(1, 100.0, "2024-01-01"), (1, 200.0, "2024-01-10"), (2, 50.0, "2024-01-05"),
+                    (2, 60.0, "2024-01-15"), (2, 70.0, "2024-01-20")])
+    got = {r["customer_id"]: r for r in features.customer_rfm(df).collect()}
+    assert got[1]["frequency"] == 2 and got[2]["monetary"] == 180
+    assert got[1]["recency"] == 11 and got[2]["recency"] == 1
+    assert got[1]["avg_transaction_amount"] == 150 and got[2]["avg_transaction_amount"] == 60
+    assert got[1]["std_transaction_amount"] == pytest.approx(70.710678, abs=1e-6)
+    assert got[2]["std_transaction_amount"] == pytest.approx(10.0)
+    modal = {r["customer_id"]: r for r in features.customer_modal_time(df).collect()}
+    assert tuple(modal[1][1:]) == (0, 1, 1, 2024) and tuple(modal[2][1:]) == (0, 5, 1, 2024)
+
+
+def test_recency_floors_elapsed_time_and_null_key_sets_snapshot(spark):
+    df = tx(spark, [(1, 1.0, "2024-01-01 23:00:00"), (2, 1.0, "2024-01-02 01:00:00"),
+                    (3, None, "2024-01-01 00:00:00"), (None, 5.0, "2024-01-02 01:00:00")])
+    got = {r["customer_id"]: r for r in features.customer_rfm(df).collect()}
+    assert None not in got
+    assert got[1]["recency"] == 1 and got[2]["recency"] == 1
+    assert (got[3]["monetary"], got[3]["avg_transaction_amount"], got[3]["std_transaction_amount"]) == (0, 0, 0)
+
+
+def test_modal_hour_counts_distinct_times_and_ties_go_low(spark):
+    df = tx(spark, [(1, 1.0, "2024-01-01 09:00:00")] * 3 + [(1, 1.0, "2024-01-02 14:00:00"),
+                                                              (1, 1.0, "2024-01-03 14:00:00")]
+            + [(2, 1.0, f"2024-01-0{d} {h:02d}:00:00") for d, h in [(1, 9), (2, 9), (3, 3), (4, 3), (5, 5)]])
+    got = {r["customer_id"]: r["most_common_hour"] for r in features.customer_modal_time(df).collect()}
+    assert got == {1: 14, 2: 3}
+
+
+def test_first_row_keeps_nulls(spark):
+    df = tx(spark, [(1, 1.0, "2024-01-01", None), (1, 1.0, "2024-01-02", "A")])
+    row = features.customer_first_row(df).collect()[0]
+    assert row["product_category"] is None and row["transaction_id"] == 1
+
+
+def test_behaviour_counts_night_ratio_and_shifted_logs(spark):
+    df = tx(spark, [(1, -100.0, "2024-01-01 00:00:00", "airtime"), (1, 0.0, "2024-01-01 06:59:00", "airtime"),
+                    (1, 0.0, "2024-01-01 07:00:00", "financial_services"), (1, 0.0, "2024-01-01 23:00:00", "x"),
+                    (2, 0.0, "2024-01-01 12:00:00"), (3, 100.0, "2024-01-01 12:00:00")])
+    got = {r["customer_id"]: r for r in features.behaviour_features(df).collect()}
+    assert got[1]["night_ratio"] == 0.5
+    assert (got[1]["freq_airtime"], got[1]["freq_financial_services"]) == (2, 1)
+    assert got[1]["log_monetary"] == pytest.approx(0.693147, abs=1e-6)
+    assert got[2]["log_monetary"] == pytest.approx(4.624973, abs=1e-6)
+    assert got[3]["log_monetary"] == pytest.approx(5.308268, abs=1e-6)
+
+
+def test_event_time_parsing(spark):
+    rows = [("2024-01-01T10:00:00Z",), (" 2024-01-01 10:00:00 ",), ("2024-02-30T10:00:00Z",), ("N/A",), ("",),
+            (None,), ("30/01/2024 10:00",)]
+    got = [r[0] for r in spark.createDataFrame(rows, "t string").select(parse_event_time("t")).collect()]
+    assert got[0] == got[1] == dt.datetime(2024, 1, 1, 10, 0)
+    assert got[2:] == [None] * 5
+    monday = spark.createDataFrame([(dt.datetime(2024, 1, 1),)], "t timestamp").select(F.weekday("t")).first()[0]
+    assert monday == 0
+
+
+def test_iv_bands(spark):
+    df = spark.createDataFrame([(v,) for v in [0.0, 0.02, 0.1, 0.3, 0.5, 0.6]], "iv double")
+    got = [r[0] for r in df.select(woe.iv_band(F.col("iv"))).collect()]
+    assert got == ["Useless", "Useless", "Weak", "Medium", "Strong", "Very Strong"]
+
+
+def test_string_codes_order_and_missing(spark):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(["B", "B", "A", "10", "2", None])], "k int, c string")
+    got = {r["k"]: r["c_code"] for r in preprocess.string_codes(df, "k", ["c"]).collect()}
+    assert [got[i] for i in range(6)] == [3, 3, 2, 0, 1, 4]
+    ref = spark.createDataFrame([(1, "A"), (2, "B"), (3, "A")], "k int, c string")
+    assert sorted({r["c_code"] for r in preprocess.string_codes(ref, "k", ["c"]).collect()}) == [0, 1]
+
+
+def test_median_imputer_and_population_scaler(spark):
+    df = spark.createDataFrame([(1.0, 5.0), (2.0, 5.0), (3.0, 5.0), (10.0, 5.0), (None, 5.0)], "x double, c double")
+    imputed = preprocess.MedianImputer(inputCols=["x"], outputCols=["x"]).fit(df).transform(df)
+    assert imputed.collect()[-1]["x"] == 2.5
+    four = df.filter("x is not null")
+    scaled = preprocess.PopulationScaler(inputCols=["x", "c"], outputCols=["x", "c"]).fit(four).transform(four)
+    xs = [r["x"] for r in scaled.collect()]
+    assert xs == pytest.approx([-0.848528, -0.565685, -0.282843, 1.697056], abs=1e-6)
+    assert {r["c"] for r in scaled.collect()} == {0.0}
+
+
+def test_box_stats_cap_histogram_density(spark):
+    df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "x double")
+    box = profile.box_stats(df, ["x"]).first()
+    assert (box["q1"], box["q3"], box["lower_fence"], box["upper_fence"]) == (1.75, 4.75, -2.75, 9.25)
+    assert (box["whisker_low"], box["whisker_high"], box["outliers"]) == (1, 3, 1)
+    capped = [r["x"] for r in profile.iqr_cap(df, ["x"]).collect()]
+    assert sorted(capped) == [1, 2, 3, 9.25]
+    hist = profile.histogram(df, ["x"], bins=3).orderBy("bin").collect()
+    assert [(h["lower"], h["count"]) for h in hist] == [(1, 3), (4, 0), (7, 1)] and hist[-1]["upper"] == 10
+    desc = profile.describe(df, ["x"]).first()
+    assert (desc["p25"], desc["p50"], desc["p75"]) == (1.75, 2.5, 4.75)
+    dens = profile.kernel_density(df, ["x"], points=200).orderBy("point").first()
+    assert dens["density"] == pytest.approx(0.089457, abs=1e-6)
+
+
+def test_correlation_of_constant_column_is_null(spark):
+    df = spark.createDataFrame([(1.0, 3.0), (2.0, 3.0), (4.0, 3.0)], "a double, b double")
+    got = {(r["x"], r["y"]): r["corr"] for r in profile.correlation_matrix(df, ["a", "b"]).collect()}
+    assert got[("a", "a")] == pytest.approx(1.0) and got[("a", "b")] is None and got[("b", "b")] is None
+
+
+def test_chimerge_worked_example():
+    assert woe.chi2_2x2(40, 10, 38, 12) == pytest.approx(0.233100, abs=1e-6)
+    assert woe.chi2_2x2(38, 12, 10, 40) == pytest.approx(31.410256, abs=1e-6)
+    assert woe.chimerge([40, 38, 10], [10, 12, 40]) == [[0, 1], [2]]
+
+
+def test_woe_bins_on_planted_feature(spark):
+    rate = {0: 20, 1: 7, 2: 2}  # one bad in every 20, 7 and 2 rows of each value
+    rows = [(i, float(i % 3), 1 if (i // 3) % rate[i % 3] == 0 else 0) for i in range(600)]
+    df = spark.createDataFrame(rows, "k int, f double, y int")
+    bins = woe.woe_bins(df, ["f"], "y").orderBy("bin_index").collect()
+    assert sum(b["count"] for b in bins) == 600
+    assert bins[-1]["woe"] > 0 > bins[0]["woe"]
+    assert all(b["total_iv"] == pytest.approx(sum(x["bin_iv"] for x in bins)) for b in bins)
+
+
+def test_silhouette_example(spark):
+    df = spark.createDataFrame([(1, 0.0, 0), (2, 1.0, 0), (3, 4.0, 1), (4, 6.0, 1)], "k int, x double, g int")
+    row = silhouettes(df, "k", ["x"], ["g"], block_size=2).first()
+    assert row["silhouette"] == pytest.approx(0.653734, abs=1e-6) and row["groups"] == 2
+
+
+def test_high_risk_cluster_choice(spark):
+    df = spark.createDataFrame([(0, 1.0, 1.0), (1, -1.0, 0.0), (2, 0.0, -1.0)], "cluster int, frequency double, monetary double")
+    flagged = {r["cluster"]: r["is_high_risk"] for r in cluster.high_risk_flag(df, ["frequency", "monetary"]).collect()}
+    assert flagged[0] == 0 and sum(flagged.values()) == 1
+
+
+def test_stratified_split_sizes_do_not_depend_on_layout(spark):
+    rows = [(i, 0 if i < 80 else 1) for i in range(100)]
+    df = spark.createDataFrame(rows, "k bigint, y int")
+    a = split.stratified_split(df, "k", "y", 42)
+    b = split.stratified_split(df.repartition(7).orderBy(F.rand(3)), "k", "y", 42)
+    counts = {(r["y"], r["split"]): r["count"] for r in a.groupBy("y", "split").count().collect()}
+    assert counts[(0, "test")] == 16 and counts[(1, "test")] == 4
+    assert sorted(r["k"] for r in a.filter("split = 'test'").collect()) == \
+        sorted(r["k"] for r in b.filter("split = 'test'").collect())
+    rs = split.random_split(spark.range(101).withColumnRenamed("id", "k"), "k", 42)
+    assert rs.filter("split = 'test'").count() == 21
+
+
+def test_metrics_example(spark):
+    rows = [(1, 1, 0.9), (1, 0, 0.4), (0, 0, 0.4), (0, 0, 0.1), (0, 1, 0.6), (0, 0, 0.5)]
+    df = spark.createDataFrame(rows, "actual int, predicted int, probability double").withColumn("g", F.lit(1))
+    m = evaluation.binary_metrics(df, ["g"]).first()
+    assert m["accuracy"] == pytest.approx(0.666667, abs=1e-6)
+    assert (m["precision"], m["recall"], m["f1"]) == (0.5, 0.5, 0.5)
+    assert evaluation.weighted_metrics(df, ["g"]).first()["f1"] == pytest.approx(0.666667, abs=1e-6)
+    assert evaluation.roc_auc(df, ["g"]).first()["auc"] == pytest.approx(0.6875)
+
+
+def test_kmeans_fixed_point(spark):
+    rows = [(i, float(c * 10 + (i % 7) * 0.1), float(c * -5 + (i % 3) * 0.2)) for i in range(90) for c in [i % 3]]
+    df = spark.createDataFrame(rows, "k int, a double, b double")
+    clustered, centres = cluster.kmeans_fixed_point(df, "k", ["a", "b"], 3)
+    pts = clustered.collect()
+    assert len({p["cluster"] for p in pts}) == 3
+    for p in pts:
+        d = [math.dist((p["a"], p["b"]), c) for c in centres]
+        assert d[p["cluster"]] <= min(d) * (1 + 1e-9) + 1e-12
