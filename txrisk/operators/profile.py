@@ -156,38 +156,34 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 50) -> DataFram
 def kernel_density(df: DataFrame, columns: Sequence[str], points: int = 200, hist_bins: int = 50) -> DataFrame:
     """Gaussian kernel density at ``points`` evenly spaced points from min to max.
 
-    Bandwidth h = s * n^(-1/5) (sample deviation s).  Values are first
-    reduced to (column, value, count), then one aggregation evaluates every
-    grid point as its own weighted sum, so no row is replicated per point.
-    ``scaled_count`` = density * n * (max - min) / hist_bins.  Constant
-    columns give no rows.
+    Bandwidth h = s * n^(-1/5) (sample deviation s).  Values are reduced to
+    (column, value, count); the grid (``points`` rows per column, derived
+    from each column's min, max, n and s) is broadcast and equi-joined on the
+    column name, and a grouped sum adds each value's kernel at each point.
+    Join and partial aggregation run fused in one code-generated stage, so
+    the per-point rows are never stored or shuffled: each task sends at most
+    ``points`` partial sums per column.  ``scaled_count`` = density * n *
+    (max - min) / hist_bins.  Constant columns give no rows.
     """
     values = long_values(df, columns)
-    # One small row per column (n, min, max, s): the grid depends on it.
-    stats = values.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n"), F.min("x").alias("min"), F.max("x").alias("max"),
-        F.stddev_samp("x").alias("std")).collect()
     by_value = values.groupBy("column_name", "x").agg(F.count(F.lit(1)).alias("c"))
-    sums, items = [], []
-    for k, row in enumerate(sorted(stats, key=lambda r: r["column_name"])):
-        if row["n"] < 2 or row["max"] == row["min"] or not row["std"]:
-            continue
-        name, n, lo, hi, s = row["column_name"], row["n"], row["min"], row["max"], row["std"]
-        h = s * n ** (-0.2)
-        norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
-        mine = F.col("column_name") == F.lit(name)
-        for j in range(points):
-            xj = lo + j * (hi - lo) / (points - 1)
-            z = (F.lit(xj) - F.col("x")) / F.lit(h)
-            sums.append(F.sum(F.when(mine, F.col("c") * F.exp(F.lit(-0.5) * z * z))).alias(f"_s{k}_{j}"))
-            items.append(F.struct(
-                F.lit(name).alias("column_name"), F.lit(j).alias("point"), F.lit(xj).alias("x"),
-                (F.col(f"_s{k}_{j}") * F.lit(norm)).alias("density"),
-                (F.col(f"_s{k}_{j}") * F.lit(norm * n * (hi - lo) / hist_bins)).alias("scaled_count")))
-    if not sums:
-        return values.sparkSession.createDataFrame(
-            [], "column_name string, point int, x double, density double, scaled_count double")
-    return _rows(by_value.agg(*sums), items)
+    stats = values.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"),
+        F.stddev_samp("x").alias("s"))
+    grid = (stats.filter((F.col("hi") > F.col("lo")) & (F.col("s") > 0))
+            .withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
+            .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+            .withColumn("gx", F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / F.lit(points - 1))
+            .select("column_name", "point", "gx", "h", "n", "lo", "hi"))
+    z = (F.col("gx") - F.col("x")) / F.col("h")
+    sums = by_value.join(F.broadcast(grid), "column_name").groupBy("column_name", "point").agg(
+        F.sum(F.col("c") * F.exp(F.lit(-0.5) * z * z)).alias("_s"),
+        F.first("gx").alias("x"), F.first("h").alias("h"), F.first("n").alias("n"),
+        F.first("lo").alias("lo"), F.first("hi").alias("hi"))
+    density = F.col("_s") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))
+    return sums.select(
+        "column_name", F.col("point").cast("int").alias("point"), "x", density.alias("density"),
+        (density * F.col("n") * (F.col("hi") - F.col("lo")) / F.lit(hist_bins)).alias("scaled_count"))
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
