@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.operators import features, transactions as tx_ops
+from txrisk.operators.materialize import materialize
 from txrisk.plans.sql_fragments import CLEAN_CTE
-from txrisk.session import ensure_utc
+from txrisk.session import ensure_utc, work_path
 from txrisk.sources import tables
+from txrisk.sources.csv_io import read_csv, write_csv
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +40,14 @@ def behaviour_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.behaviour_features(clean_transactions(spark, data_dir))
 
 
+def csv_export_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Behaviour table written as headed CSV (overwriting the folder) and read back."""
+    table = materialize(behaviour_features(spark, data_dir))
+    path = work_path(spark, data_dir, "exports", "behaviour_features_csv")
+    write_csv(table, path)
+    return read_csv(spark, path, table.schema)
+
+
 CLEAN_TRANSACTIONS_SQL = "WITH " + CLEAN_CTE + " SELECT * FROM clean"
 
 CUSTOMER_RFM_SQL = "WITH " + CLEAN_CTE + """,
