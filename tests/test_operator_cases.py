@@ -1,5 +1,5 @@
-"""The reference's own unit cases and the documented edge cases, on small
-rows built here (all values are made up for the tests)."""
+"""Unit cases of the feature, profiling, clustering, split and metric operators
+and their documented edge cases, on small rows built here (all values are made up for the tests)."""
 
 import datetime as dt
 import math

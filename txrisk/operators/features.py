@@ -111,7 +111,7 @@ def customer_first_row(clean: DataFrame, order: Sequence[str] = ("ingested_at",
 
 def behaviour_features(clean: DataFrame, categories: Sequence[tuple[str, str]] = (
         ("financial_services", "freq_financial_services"), ("airtime", "freq_airtime"))) -> DataFrame:
-    """Notebook-track behaviour table: one fused aggregate per customer.
+    """Customer behaviour table: one fused aggregate per customer.
 
     recency as in ``customer_rfm``; frequency counts every row; counts per
     chosen category (exact text); night ratio (hours 0-6 inclusive, UTC);

@@ -36,7 +36,7 @@ def customer_first_row(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def behaviour_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Notebook-track customer behaviour table (spend, counts, night share, logs, fraud)."""
+    """Customer behaviour table for risk levels (spend, counts, night share, logs, fraud)."""
     return features.behaviour_features(clean_transactions(spark, data_dir))
 
 

@@ -1,9 +1,9 @@
 """Customer tables, proxy risk labels and splits.
 
 No customer carries a default label, so risk labels are derived by
-clustering behaviour: the script track flags the least engaged of three
-RFM clusters (``is_high_risk``); the notebook track clusters spend and
-frequency with k chosen by silhouette and names clusters by fraud rate
+clustering behaviour: the binary label flags the least engaged of three
+RFM clusters (``is_high_risk``); the risk levels come from clustering spend and
+frequency with k chosen by silhouette, with clusters named by fraud rate
 (``risk_level``).
 """
 
@@ -66,7 +66,7 @@ def labelled_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_risk_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled customer table (script track), also written as headed CSV."""
+    """Labelled customer table (binary label), also written as headed CSV."""
     labelled = materialize(labelled_customers(spark, data_dir))
     labelled.write.mode("overwrite").option("header", True).csv(work_path(spark, data_dir, "customer_risk_labels_csv"))
     return labelled
