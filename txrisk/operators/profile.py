@@ -50,23 +50,52 @@ def schema_profile(df: DataFrame) -> DataFrame:
 
 
 def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Exact number of distinct non-null values per column (text compared exactly)."""
+    """Exact number of distinct non-null values per column (text compared exactly).
+
+    Columns are stacked into (column_name, value) rows, values rendered as
+    text (lossless for integers, doubles and microsecond timestamps); one
+    distinct aggregation over all columns, then a count per column.
+    """
     columns = list(columns or df.columns)
-    agg = df.agg(*[F.count_distinct(F.col(c)).alias(f"_d{i}") for i, c in enumerate(columns)])
-    return _rows(agg, [F.struct(F.lit(c).alias("column_name"), F.col(f"_d{i}").cast("bigint").alias("distinct_values"))
-                       for i, c in enumerate(columns)])
+    stacked = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), _exact_text(df, c).alias("v")) for c in columns
+    ])).alias("_v")).select("_v.*").filter(F.col("v").isNotNull())
+    counts = stacked.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
+    names = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"))
+    return names.join(counts, "column_name", "left").select(
+        "column_name", F.coalesce(F.col("distinct_values"), F.lit(0)).cast("bigint").alias("distinct_values"))
+
+
+def _exact_text(df: DataFrame, c: str) -> Column:
+    """A text form of the value that keeps distinct values distinct (doubles by
+    value, so -0.0 and 0.0 count once)."""
+    dtype = df.schema[c].dataType
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        x = F.col(c).cast("double")
+        return F.when(x == 0, F.lit("0.0")).otherwise(x.cast("string"))
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(F.col(c)).cast("string")
+    return F.col(c).cast("string")
 
 
 def approx_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-null values per column.
 
-    Fixed memory per column and task; ``rsd`` 0.01 keeps the estimate well
-    inside 5 % of the exact count.
+    Columns are stacked into (column_name, 64-bit hash of the value) rows and
+    estimated with one sketch per column group: fixed memory per column and
+    task, partial sketches merged after the exchange.  ``rsd`` 0.01 keeps the
+    estimate well inside 5 % of the exact count.  NULL stays NULL (Spark's
+    hash of NULL is a constant), so missing values are never counted.
     """
     columns = list(columns or df.columns)
-    agg = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(f"_d{i}") for i, c in enumerate(columns)])
-    return _rows(agg, [F.struct(F.lit(c).alias("column_name"), F.col(f"_d{i}").cast("double").alias("distinct_estimate"))
-                       for i, c in enumerate(columns)])
+    stacked = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias("h"))
+        for c in columns])).alias("_v")).select("_v.*")
+    est = stacked.groupBy("column_name").agg(F.approx_count_distinct("h", rsd).cast("double").alias("distinct_estimate"))
+    # Every column gets a row, also when it is empty.
+    names = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"))
+    return names.join(est, "column_name", "left").select(
+        "column_name", F.coalesce(F.col("distinct_estimate"), F.lit(0.0)).alias("distinct_estimate"))
 
 
 def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -189,24 +218,24 @@ def kernel_density(df: DataFrame, columns: Sequence[str], points: int = 200, his
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation for every ordered pair (diagonal included) over the
     rows where both are non-null; NULL (never an error) with fewer than two
-    such rows or a constant variable."""
-    aggs, items = [], []
-    for i, a in enumerate(columns):
-        for j, b in enumerate(columns):
-            if j < i:
-                continue
-            x, y = F.col(a).cast("double"), F.col(b).cast("double")
-            aggs += [F.regr_sxy(y, x).alias(f"_xy{i}_{j}"), F.regr_sxx(y, x).alias(f"_xx{i}_{j}"),
-                     F.regr_syy(y, x).alias(f"_yy{i}_{j}")]
-    agg = df.agg(*aggs)
-    for i, a in enumerate(columns):
-        for j, b in enumerate(columns):
-            lo, hi = min(i, j), max(i, j)
-            den = F.sqrt(F.col(f"_xx{lo}_{hi}") * F.col(f"_yy{lo}_{hi}"))
-            corr = F.when(den > 0, F.col(f"_xy{lo}_{hi}") / den)
-            corr = F.when(corr > 1.0, F.lit(1.0)).when(corr < -1.0, F.lit(-1.0)).otherwise(corr)
-            items.append(F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), corr.alias("corr")))
-    return _rows(agg, items)
+    such rows or a constant variable.
+
+    Each row is stacked into one (pair, x, y) row per unordered pair and one
+    grouped aggregation computes the co-moments of every pair.
+    """
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
+    stacked = df.select(F.explode(F.array(*[
+        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"),
+                 F.col(b).cast("double").alias("y")) for a, b in pairs])).alias("_p")).select("_p.*")
+    moments = stacked.groupBy("a", "b").agg(
+        F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
+    den = F.sqrt(F.col("sxx") * F.col("syy"))
+    corr = F.when(den > 0, F.col("sxy") / den)
+    corr = F.when(corr > 1.0, F.lit(1.0)).when(corr < -1.0, F.lit(-1.0)).otherwise(corr)
+    both = moments.select(F.explode(F.array(
+        F.struct(F.col("a").alias("x"), F.col("b").alias("y"), corr.alias("corr")),
+        F.struct(F.col("b").alias("x"), F.col("a").alias("y"), corr.alias("corr")))).alias("_r")).select("_r.*")
+    return both.dropDuplicates(["x", "y"])
 
 
 def iqr_fences(df: DataFrame, columns: Sequence[str]) -> DataFrame:
