@@ -63,11 +63,13 @@ def kmeans_fixed_point(points: DataFrame, key: str, features: Sequence[str], k:
     while len(centres) < k:  # fewer distinct points than k
         centres.append(centres[-1])
     for _ in range(max_steps):
-        assign = nearest_center(features, centres)
-        means = _centres_of(base, features, assign, centres)
-        changed = base.filter(assign != nearest_center(features, means)).limit(1).count()
+        # One pass per step: the means of the current assignment.  When they
+        # equal the centres, the assignment is unchanged by them: a fixed point.
+        means = _centres_of(base, features, nearest_center(features, centres), centres)
+        moved = max(abs(m - c) for mc, cc in zip(means, centres) for m, c in zip(mc, cc))
+        scale = max(1.0, max(abs(v) for cc in centres for v in cc))
         centres = means
-        if changed == 0:
+        if moved <= 1e-12 * scale:
             break
     out = base.withColumn("cluster", nearest_center(features, centres).cast("int"))
     return out, centres

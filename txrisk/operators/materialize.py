@@ -15,3 +15,17 @@ from pyspark.sql import DataFrame
 def materialize(df: DataFrame) -> DataFrame:
     """Eager reliable checkpoint of ``df`` in the session's checkpoint folder."""
     return df.checkpoint(eager=True)
+
+
+def sized_for_fitting(df: DataFrame, rows_per_partition: int = 50_000) -> DataFrame:
+    """Write ``df`` once with a partition count that follows its size.
+
+    Iterative fits (boosting, L-BFGS, k-means) run one Spark job per step,
+    and every job pays a task per partition: a small table is best kept in
+    few partitions, a large one spread over the whole cluster (capped at the
+    default parallelism).
+    """
+    n = df.count()
+    cap = df.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, min(cap, -(-n // rows_per_partition)))
+    return materialize(df.repartition(parts))

@@ -42,8 +42,12 @@ def customer_raw_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nine behaviour features and five categorical codes per customer,
     median-imputed and standardized (population sd); customer_id untouched."""
-    raw = materialize(customer_raw_features(spark, data_dir).select(
-        "customer_id", *[F.col(c).cast("double").alias(c) for c in MATRIX_COLUMNS]))
+    return feature_matrix_of(materialize(customer_raw_features(spark, data_dir)))
+
+
+def feature_matrix_of(raw_features: DataFrame) -> DataFrame:
+    """Median imputation and population standardization of the raw customer features."""
+    raw = raw_features.select("customer_id", *[F.col(c).cast("double").alias(c) for c in MATRIX_COLUMNS])
     imputed = preprocess.MedianImputer(inputCols=MATRIX_COLUMNS, outputCols=MATRIX_COLUMNS).fit(raw).transform(raw)
     scaled = preprocess.PopulationScaler(inputCols=MATRIX_COLUMNS, outputCols=MATRIX_COLUMNS) \
         .fit(imputed).transform(imputed)
@@ -57,9 +61,14 @@ def kmeans_rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustered.select("customer_id", "cluster")
 
 
-def labelled_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """customer_feature_matrix plus is_high_risk (the least engaged cluster)."""
-    matrix = materialize(customer_feature_matrix(spark, data_dir))
+def labelled_customers(spark: SparkSession, data_dir: str, raw_features: DataFrame | None = None) -> DataFrame:
+    """customer_feature_matrix plus is_high_risk (the least engaged cluster).
+
+    ``raw_features`` (from ``customer_raw_features``) can be passed in when
+    the caller already built it."""
+    if raw_features is None:
+        raw_features = materialize(customer_raw_features(spark, data_dir))
+    matrix = materialize(feature_matrix_of(raw_features))
     clustered, _ = cluster.kmeans_fixed_point(matrix, "customer_id", RFM_POINT, 3, SEED)
     flagged = cluster.high_risk_flag(clustered, ["frequency", "monetary"])
     return matrix.join(flagged.select("customer_id", "is_high_risk"), "customer_id")

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from txrisk.operators import evaluation as ev
 from txrisk.operators import split, train
 from txrisk.operators.features import SCORING_FEATURES
-from txrisk.operators.materialize import materialize
+from txrisk.operators.materialize import materialize, sized_for_fitting
 from txrisk.plans import labels
 from txrisk.plans.customers import clean_transactions
 from txrisk.plans.requests import parse_score_requests
@@ -52,11 +52,11 @@ def run_log_path(spark: SparkSession, data_dir: str) -> str:
 
 def binary_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """customer_id, the nine raw features, is_high_risk and the split (seed 42)."""
-    raw = labels.customer_raw_features(spark, data_dir).select("customer_id", *SCORING_FEATURES)
-    labelled = labels.labelled_customers(spark, data_dir).select("customer_id", "is_high_risk")
-    table = raw.join(labelled, "customer_id")
+    raw_all = materialize(labels.customer_raw_features(spark, data_dir))
+    labelled = labels.labelled_customers(spark, data_dir, raw_all).select("customer_id", "is_high_risk")
+    table = raw_all.select("customer_id", *SCORING_FEATURES).join(labelled, "customer_id")
     table = split.stratified_split(table, "customer_id", "is_high_risk", labels.SEED, 0.2)
-    return materialize(table.select("customer_id", *[F.col(c).cast("double").alias(c) for c in SCORING_FEATURES],
+    return sized_for_fitting(table.select("customer_id", *[F.col(c).cast("double").alias(c) for c in SCORING_FEATURES],
                                     F.col("is_high_risk").cast("double").alias("is_high_risk"), "split"))
 
 
@@ -87,7 +87,7 @@ def gbt_binary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _grid(spark: SparkSession, table: DataFrame) -> list[dict]:
-    train_rows = materialize(split.stratified_folds(table.filter(F.col("split") == "train"),
+    train_rows = sized_for_fitting(split.stratified_folds(table.filter(F.col("split") == "train"),
                                                     "customer_id", "is_high_risk", 3, labels.SEED))
     return train.grid_search(train_rows, SCORING_FEATURES, "is_high_risk", "fold",
                              {train.LOGISTIC: train.LOGISTIC_GRID, train.BOOSTING: train.BOOSTING_GRID})
@@ -213,7 +213,7 @@ def multiclass_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table = levels.select("customer_id", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
                                            for c in MULTICLASS_FEATURES],
                           F.col("risk_cluster").cast("double").alias("risk_cluster"))
-    return materialize(split.random_split(table, "customer_id", labels.SEED, 0.2))
+    return sized_for_fitting(split.random_split(table, "customer_id", labels.SEED, 0.2))
 
 
 def _fit_multiclass(table: DataFrame, family: str) -> PipelineModel:
