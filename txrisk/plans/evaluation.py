@@ -161,3 +161,39 @@ SELECT acc.run_id, task, model_name, accuracy,
   sum(f1 * support) / sum(support) AS f1
 FROM acc JOIN pc USING (run_id) GROUP BY acc.run_id, task, model_name, accuracy
 """
+
+_LATEST_RUNS_CTE = """
+latest AS (
+  SELECT task, model_name, run_id FROM (SELECT DISTINCT run_id, trained_at, task, model_name FROM holdout_predictions)
+  QUALIFY row_number() OVER (PARTITION BY task, model_name ORDER BY trained_at DESC, run_id DESC) = 1),
+bm AS (""" + BINARY_METRICS_SQL + """),
+auc AS (""" + ROC_AUC_SQL + """),
+wm AS (""" + WEIGHTED_METRICS_SQL + """)
+"""
+
+COMPARE_MODELS_SQL = "WITH " + _LATEST_RUNS_CTE + """,
+long AS (
+  SELECT run_id, 'accuracy' AS metric, accuracy AS v FROM bm UNION ALL SELECT run_id, 'precision', precision FROM bm
+  UNION ALL SELECT run_id, 'recall', recall FROM bm UNION ALL SELECT run_id, 'f1', f1 FROM bm
+  UNION ALL SELECT run_id, 'roc_auc', auc FROM auc
+  UNION ALL SELECT run_id, 'accuracy', accuracy FROM wm WHERE task = 'multiclass'
+  UNION ALL SELECT run_id, 'precision', precision FROM wm WHERE task = 'multiclass'
+  UNION ALL SELECT run_id, 'recall', recall FROM wm WHERE task = 'multiclass'
+  UNION ALL SELECT run_id, 'f1', f1 FROM wm WHERE task = 'multiclass')
+SELECT l.task, m.metric,
+  max(v) FILTER (WHERE l.model_name = 'logistic_regression') AS logistic_regression,
+  max(v) FILTER (WHERE l.model_name = 'gradient_boosting') AS gradient_boosting
+FROM latest l JOIN long m USING (run_id) GROUP BY l.task, m.metric
+"""
+
+SELECT_BEST_MODEL_SQL = "WITH " + _LATEST_RUNS_CTE + """,
+f AS (SELECT run_id, f1 FROM bm UNION ALL SELECT run_id, f1 FROM wm WHERE task = 'multiclass'),
+c AS (
+  SELECT l.task, l.run_id, l.model_name, f.f1,
+    CASE WHEN l.task = 'multiclass' THEN coalesce(f.f1, -1) ELSE f.f1 END AS score,
+    CASE WHEN (l.task = 'binary' AND l.model_name = 'logistic_regression')
+           OR (l.task = 'multiclass' AND l.model_name = 'gradient_boosting') THEN 0 ELSE 1 END AS pref
+  FROM latest l LEFT JOIN f USING (run_id))
+SELECT task, run_id, model_name, f1 FROM c
+QUALIFY row_number() OVER (PARTITION BY task ORDER BY score DESC NULLS LAST, pref, model_name) = 1
+"""

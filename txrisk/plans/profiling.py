@@ -280,3 +280,21 @@ TRANSACTIONS_PREVIEW_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY ingested_at, transaction_id) AS INT) AS place, *
 FROM transactions ORDER BY ingested_at, transaction_id LIMIT 5
 """
+
+AMOUNT_HISTOGRAM_SQL = """
+WITH v AS (
+  SELECT 'amount' AS column_name, amount AS x FROM transactions WHERE amount IS NOT NULL AND NOT isnan(amount)
+  UNION ALL SELECT 'value', CAST(value AS DOUBLE) FROM transactions WHERE value IS NOT NULL),
+s AS (
+  SELECT column_name, CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+    CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM v GROUP BY ALL),
+w AS (SELECT column_name, lo, (hi - lo) / 50 AS w FROM s),
+b AS (
+  SELECT v.column_name, 1 + len(list_filter(range(1, 50), lambda i: w.lo + i * w.w <= v.x)) AS bin
+  FROM v JOIN w USING (column_name)),
+c AS (SELECT column_name, bin, count(*) AS n FROM b GROUP BY ALL),
+g AS (SELECT column_name, lo, w, unnest(range(1, 51)) AS bin FROM w)
+SELECT g.column_name, CAST(g.bin AS INT) AS bin, lo + (g.bin - 1) * w AS lower, lo + g.bin * w AS upper,
+  CAST(coalesce(c.n, 0) AS BIGINT) AS count
+FROM g LEFT JOIN c USING (column_name, bin)
+"""

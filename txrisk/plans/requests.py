@@ -20,3 +20,13 @@ def parse_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests whose first-received body does not conform, with the reason."""
     return req.invalid_requests(parsed_requests(spark, data_dir))
+
+
+PARSE_SCORE_REQUESTS_SQL = """
+WITH first AS (
+  SELECT * FROM score_requests
+  QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at) = 1),
+parsed AS (SELECT * FROM first WHERE body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT')
+SELECT request_id, received_at, customer_id, CAST(json_extract(body, '$.Recency') AS DOUBLE) AS recency, CAST(json_extract(body, '$.Frequency') AS DOUBLE) AS frequency, CAST(json_extract(body, '$.Monetary') AS DOUBLE) AS monetary, CAST(json_extract(body, '$.AvgTransactionAmount') AS DOUBLE) AS avg_transaction_amount, CAST(json_extract(body, '$.StdTransactionAmount') AS DOUBLE) AS std_transaction_amount, CAST(json_extract(body, '$.MostCommonHour') AS DOUBLE) AS most_common_hour, CAST(json_extract(body, '$.MostCommonDay') AS DOUBLE) AS most_common_day, CAST(json_extract(body, '$.MostCommonMonth') AS DOUBLE) AS most_common_month, CAST(json_extract(body, '$.MostCommonYear') AS DOUBLE) AS most_common_year
+FROM parsed WHERE json_type(body, '$.Recency') IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND isfinite(CAST(json_extract(body, '$.Recency') AS DOUBLE)) AND json_type(body, '$.Frequency') IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND isfinite(CAST(json_extract(body, '$.Frequency') AS DOUBLE)) AND json_type(body, '$.Monetary') IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND isfinite(CAST(json_extract(body, '$.Monetary') AS DOUBLE)) AND json_type(body, '$.AvgTransactionAmount') IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND isfinite(CAST(json_extract(body, '$.AvgTransactionAmount') AS DOUBLE)) AND json_type(body, '$.StdTransactionAmount') IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND isfinite(CAST(json_extract(body, '$.StdTransactionAmount') AS DOUBLE)) AND json_type(body, '$.MostCommonHour') IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND isfinite(CAST(json_extract(body, '$.MostCommonHour') AS DOUBLE)) AND json_type(body, '$.MostCommonDay') IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND isfinite(CAST(json_extract(body, '$.MostCommonDay') AS DOUBLE)) AND json_type(body, '$.MostCommonMonth') IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND isfinite(CAST(json_extract(body, '$.MostCommonMonth') AS DOUBLE)) AND json_type(body, '$.MostCommonYear') IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND isfinite(CAST(json_extract(body, '$.MostCommonYear') AS DOUBLE))
+"""

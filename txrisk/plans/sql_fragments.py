@@ -36,3 +36,12 @@ stored AS (
   FROM (SELECT *, regexp_replace(transaction_start_time, '^\s+|\s+$', '', 'g') AS _t FROM transactions)
 )
 """
+
+
+def event_time_sql(text_col: str) -> str:
+    """DuckDB expression parsing a transaction time text as in the jobs."""
+    t = f"regexp_replace({text_col}, '^\\s+|\\s+$', '', 'g')"
+    return (f"CASE WHEN regexp_matches({t}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z$') "
+            f"THEN try_strptime({t}, '%Y-%m-%dT%H:%M:%SZ') "
+            f"WHEN regexp_matches({t}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$') "
+            f"THEN try_strptime({t}, '%Y-%m-%d %H:%M:%S') END")
