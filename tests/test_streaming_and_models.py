@@ -65,3 +65,42 @@ def test_pipeline_with_own_preprocessing_reloads(spark, scratch):
 def test_feature_plans_stay_on_the_jvm(spark, sf0001, name):
     plan = getattr(customers, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "EvalPython" not in plan
+
+
+def test_stream_rfm_applies_corrections_once(spark, scratch):
+    """Made-up deliveries: a correction, a late older version, an identical
+    re-delivery and a correction that moves a customer's latest time back."""
+    from txrisk.operators.features import customer_rfm
+    from txrisk.sources.tables import TRANSACTIONS_SCHEMA
+    import datetime as dt
+
+    def row(tid, cust, amount, when, ing):
+        return (tid, 1, 1, 1, cust, "XTC", 260, "prv_1", "prd_01", "airtime", "ch_1", amount,
+                None if amount is None else int(abs(amount)), when, 1, 0, dt.datetime(2024, 6, 1, ing))
+
+    deliveries = [
+        [row(1, 7, 100.0, "2024-01-01T10:00:00Z", 1), row(2, 7, 50.0, "2024-01-05T10:00:00Z", 1),
+         row(4, None, 5.0, "2024-01-02T00:00:00Z", 1)],
+        [row(1, 7, 300.0, "2024-01-01T10:00:00Z", 3), row(2, 7, 50.0, "2024-01-05T10:00:00Z", 1)],
+        [row(1, 7, 999.0, "2024-01-01T10:00:00Z", 2), row(3, 8, None, "bad time", 2),
+         row(2, 7, 50.0, "2024-01-03T10:00:00Z", 4)],
+    ]
+    source = os.path.join(scratch, "deliveries")
+    os.makedirs(source)
+    work = os.path.join(scratch, "rfm")
+    everything = []
+    for i, rows in enumerate(deliveries):
+        everything += rows
+        spark.createDataFrame(rows, TRANSACTIONS_SCHEMA).coalesce(1).write.parquet(os.path.join(scratch, f"d{i}"))
+        for f in os.listdir(os.path.join(scratch, f"d{i}")):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(scratch, f"d{i}", f), os.path.join(source, f"d{i}-{f}"))
+        got = rfm.run_customer_rfm(spark, source, work, max_files_per_trigger=1)
+    want = customer_rfm(clean_transactions(spark.createDataFrame(everything, TRANSACTIONS_SCHEMA)))
+    g = {r["customer_id"]: r.asDict() for r in got.collect()}
+    w = {r["customer_id"]: r.asDict() for r in want.collect()}
+    assert g.keys() == w.keys() == {7, 8}
+    for k in w:
+        for c, v in w[k].items():
+            assert g[k][c] == pytest.approx(v), (k, c)
+    assert g[7]["monetary"] == 350.0 and g[7]["recency"] == w[7]["recency"]
