@@ -104,3 +104,47 @@ def test_stream_rfm_applies_corrections_once(spark, scratch):
         for c, v in w[k].items():
             assert g[k][c] == pytest.approx(v), (k, c)
     assert g[7]["monetary"] == 350.0 and g[7]["recency"] == w[7]["recency"]
+
+
+def test_stream_scoring_scores_each_request_once_across_restarts(spark, scratch):
+    """Made-up requests in two landed files: the second file repeats some
+    request ids (retries and re-deliveries) and adds new ones."""
+    import datetime as dt
+    import json
+
+    from txrisk.operators.features import SCORING_FEATURES
+    from txrisk.plans.models import score_features
+    from txrisk.sources import requests as req
+    from txrisk.sources.tables import SCORE_REQUESTS_SCHEMA
+    from txrisk.streaming import scoring
+
+    keys = req.REQUEST_KEYS
+    train_rows = [(i, *[float((i * (j + 3)) % 17) for j in range(9)], float(i % 2)) for i in range(120)]
+    table = spark.createDataFrame(train_rows, ["k", *SCORING_FEATURES, "y"])
+    model = train.classifier_pipeline(SCORING_FEATURES, train.make_classifier(train.LOGISTIC, {"C": 1.0}, "y")).fit(table)
+
+    def body(i):
+        return json.dumps({k: (i * (j + 1)) % 13 for j, k in enumerate(keys)})
+
+    t0 = dt.datetime(2024, 6, 1)
+    first = [(i, t0 + dt.timedelta(minutes=i), 100 + i, body(i)) for i in range(10)] + [(10, t0, 110, "{bad")]
+    second = [(3, t0 + dt.timedelta(hours=2), 103, body(3)), (4, t0 + dt.timedelta(minutes=4), 104, body(4))] + \
+        [(i, t0 + dt.timedelta(hours=3, minutes=i), 100 + i, body(i)) for i in range(11, 15)]
+    source = os.path.join(scratch, "requests")
+    os.makedirs(source)
+    work = os.path.join(scratch, "scoring")
+    for n, rows in enumerate([first, second]):
+        out = os.path.join(scratch, f"r{n}")
+        spark.createDataFrame(rows, SCORE_REQUESTS_SCHEMA).coalesce(1).write.parquet(out)
+        for f in os.listdir(out):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(out, f), os.path.join(source, f"r{n}-{f}"))
+        scoring.start_scoring(spark, source, work, model, score_features).awaitTermination()
+    got = scoring.read_scores(spark, work).toPandas()
+    assert sorted(got["request_id"]) == [0, 1, 2, 3, 4, 5, 6, 7, 8, 9, 11, 12, 13, 14]
+    everything = spark.createDataFrame(first + second, SCORE_REQUESTS_SCHEMA)
+    batch = score_features(model, req.valid_requests(req.parse_bodies(req.first_received(everything))),
+                           ["request_id", "customer_id"]).toPandas()
+    merged = got.merge(batch, on="request_id", suffixes=("", "_batch"))
+    assert len(merged) == 14 and (merged["risk_probability"] - merged["risk_probability_batch"]).abs().max() < 1e-12
+    assert sorted(scoring.read_quarantine(spark, work).toPandas()["request_id"]) == [10]

@@ -1,53 +1,46 @@
 """Exactly-once scoring of requests as they arrive.
 
-Each micro-batch keeps the first-received row of every request id in it,
-drops ids already seen by earlier batches (a per-batch table of seen ids),
-validates the bodies, scores the valid ones with the saved binary model and
-quarantines the rest.  Every output goes to the batch's own folder and is
-overwritten on replay, and a replay only consults the batches before it, so
-a restarted stream neither loses nor repeats a request.
+The stream drops every request id it has already seen with Structured
+Streaming's deduplication, whose seen-id state is checkpointed with the
+stream's progress, so retries and re-deliveries in later micro-batches, also
+after a restart, produce nothing.  Rows arrive in received order and a
+request's retries carry the same body, so the row kept is the first-received
+one.  Each micro-batch then validates the bodies, scores the valid ones with
+the saved binary model and quarantines the rest; every output goes to the
+batch's own folder and is overwritten when a batch is replayed, so nothing
+is lost or written twice.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from txrisk.sources import requests as req
 from txrisk.sources.tables import read_stream
 
-SEEN_SCHEMA = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("micro_batch", T.LongType())])
-
-
-def _seen_before(spark: SparkSession, seen_path: str, batch_id: int) -> DataFrame:
-    try:
-        seen = spark.read.schema(SEEN_SCHEMA).parquet(seen_path)
-        return seen.filter(F.col("micro_batch") < batch_id).select("request_id")
-    except AnalysisException:
-        return spark.createDataFrame([], "request_id bigint")
-
 
 def start_scoring(spark: SparkSession, source_path: str, work_dir: str, model: PipelineModel, score_fn,
                   max_files_per_trigger: int | None = None):
     """Starts the scoring stream over the files available now."""
     stream = read_stream(spark, source_path, "score_requests", max_files_per_trigger)
-    seen_path, out_path, bad_path = f"{work_dir}/seen", f"{work_dir}/scores", f"{work_dir}/quarantine"
+    first = stream.dropDuplicates(["request_id"])
+    out_path, bad_path = f"{work_dir}/scores", f"{work_dir}/quarantine"
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        first = req.first_received(batch)
-        fresh = first.join(_seen_before(spark, seen_path, batch_id), "request_id", "left_anti")
-        fresh.select("request_id").write.mode("overwrite").parquet(f"{seen_path}/micro_batch={batch_id}")
-        parsed = req.parse_bodies(fresh)
+        parsed = req.parse_bodies(batch).persist()
         score_fn(model, req.valid_requests(parsed), ["request_id", "customer_id"]) \
             .write.mode("overwrite").parquet(f"{out_path}/micro_batch={batch_id}")
         req.invalid_requests(parsed).write.mode("overwrite").parquet(f"{bad_path}/micro_batch={batch_id}")
+        parsed.unpersist()
 
-    return (stream.writeStream.foreachBatch(each).option("checkpointLocation", f"{work_dir}/checkpoint")
+    return (first.writeStream.foreachBatch(each).option("checkpointLocation", f"{work_dir}/checkpoint")
             .trigger(availableNow=True).start())
 
 
 def read_scores(spark: SparkSession, work_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work_dir}/scores").drop("micro_batch")
+
+
+def read_quarantine(spark: SparkSession, work_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{work_dir}/quarantine").drop("micro_batch")
