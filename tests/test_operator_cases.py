@@ -192,3 +192,16 @@ def test_kmeans_fixed_point(spark):
     for p in pts:
         d = [math.dist((p["a"], p["b"]), c) for c in centres]
         assert d[p["cluster"]] <= min(d) * (1 + 1e-9) + 1e-12
+
+
+def test_ranged_quantiles_equal_single_task_quantiles(spark, sf001):
+    from txrisk.operators.quantiles import exact_quantiles, long_values
+    from txrisk.sources import tables
+
+    values = long_values(tables.transactions(spark, sf001), ["amount", "value"])
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
+    small = {(r[0], r[1]): r[2] for r in exact_quantiles(values, probs).collect()}
+    ranged = {(r[0], r[1]): r[2] for r in exact_quantiles(values, probs, buckets=16, single_task_limit=0).collect()}
+    assert small.keys() == ranged.keys() and len(small) == 14
+    for k, v in small.items():
+        assert ranged[k] == pytest.approx(v, rel=1e-12, abs=1e-9), k

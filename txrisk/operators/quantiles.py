@@ -34,11 +34,33 @@ def long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return stacked.filter(F.col("x").isNotNull() & ~F.isnan("x"))
 
 
-def exact_quantiles(values: DataFrame, probs: Sequence[float], buckets: int = 256) -> DataFrame:
+# Below this many values per column, Spark's exact ``percentile`` buffer (one
+# entry per distinct value) is small enough for one task.
+SINGLE_TASK_LIMIT = 200_000
+
+
+def exact_quantiles(values: DataFrame, probs: Sequence[float], buckets: int = 256,
+                    single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
     """Exact interpolated quantiles per ``column_name`` of a long (column_name, x) table.
 
     Returns (column_name, quantile, value).  Columns without values give no rows.
+    When the largest column holds at most ``single_task_limit`` values (one
+    small counting job decides), Spark's exact ``percentile`` answers in one
+    aggregation; beyond that the ranged method below spreads the work.
     """
+    largest = values.groupBy("column_name").count().agg(F.max("count")).first()[0]
+    if largest is None:
+        return values.sparkSession.createDataFrame([], "column_name string, quantile double, value double")
+    if largest <= single_task_limit:
+        qs = [float(q) for q in probs]
+        per = values.groupBy("column_name").agg(F.percentile("x", F.array(*[F.lit(q) for q in qs])).alias("_v"))
+        return per.select("column_name", F.explode(F.arrays_zip(
+            F.array(*[F.lit(q) for q in qs]).alias("quantile"), F.col("_v").alias("value"))).alias("_z")) \
+            .select("column_name", F.col("_z.quantile").alias("quantile"), F.col("_z.value").alias("value"))
+    return _ranged_quantiles(values, probs, buckets)
+
+
+def _ranged_quantiles(values: DataFrame, probs: Sequence[float], buckets: int) -> DataFrame:
     counts = values.groupBy("column_name", "x").agg(F.count(F.lit(1)).alias("_c"))
     # Range edges from approximate quantiles of the distinct values.
     fractions = [i / buckets for i in range(1, buckets)]
