@@ -11,9 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from txrisk.session import checkpoint_root
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Eager reliable checkpoint of ``df`` in the session's checkpoint folder."""
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

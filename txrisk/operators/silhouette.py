@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txrisk.operators.materialize import materialize
+from txrisk.session import ship_package
 
 
 def _pair_kernel(n_labelings: int, n_dims: int):
@@ -63,6 +64,7 @@ def silhouettes(points: DataFrame, key: str, features: Sequence[str], labelings:
     is NULL when there is only one cluster.
     """
     spark = points.sparkSession
+    ship_package(spark)
     base = materialize(points.select(
         F.col(key).cast("bigint").alias("id"),
         F.array(*[F.col(f).cast("double") for f in features]).alias("x"),

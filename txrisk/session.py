@@ -15,6 +15,7 @@ import os
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+_SHIPPED: set[str] = set()
 
 
 def ensure_utc(spark: SparkSession) -> None:
@@ -26,17 +27,21 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the setting is absent: jobs never fall back to a
-    machine-local temporary folder.
+    A local-mode session without the setting (a laptop, a test) gets a fresh
+    temporary folder of its own.  On a cluster the setting is required: jobs
+    never fall back to a machine-local folder there.
     """
-    root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    root = sc.getConf().get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a shared folder for "
-            "intermediate tables, models and streaming checkpoints"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at a shared folder for "
+                "intermediate tables, models and streaming checkpoints")
+        import tempfile
+        root = tempfile.mkdtemp(prefix="run-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -60,8 +65,8 @@ def ship_package(spark: SparkSession) -> None:
     registers it with ``addPyFile``; a no-op when the package is already
     installed on the executors' Python path by other means.
     """
-    conf_key = "spark.txrisk.shipped"
-    if spark.sparkContext.getLocalProperty(conf_key) == "1":
+    context_id = spark.sparkContext.applicationId
+    if context_id in _SHIPPED:
         return
     import importlib.util
     import io
@@ -89,7 +94,7 @@ def ship_package(spark: SparkSession) -> None:
         with open(path, "wb") as fh:
             fh.write(buf.getvalue())
     spark.sparkContext.addPyFile(path)
-    spark.sparkContext.setLocalProperty(conf_key, "1")
+    _SHIPPED.add(context_id)
 
 
 def build_session(master: str = "local[*]", app_name: str = "txrisk",
