@@ -275,27 +275,30 @@ def iqr_outliers(df: DataFrame, columns: Sequence[str], id_cols: Sequence[str])
 
 
 def iqr_cap(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Every row with ``columns`` (as double) clipped to their IQR fences; NULL stays NULL."""
-    fences = iqr_fences(df, columns)
-    bounds = fences.select(F.map_from_entries(F.collect_list(F.struct(
-        "column_name", F.struct("lower_fence", "upper_fence")))).alias("m")).scalar()
-    out = df
+    """Every row with ``columns`` (as double) clipped to their IQR fences; NULL stays NULL.
+
+    Fit, then apply: the fences (one small row per column) are computed once
+    and the clipping is a projection with literal bounds.
+    """
+    fences = {r["column_name"]: (r["lower_fence"], r["upper_fence"]) for r in iqr_fences(df, columns).collect()}
+    out = {}
     for c in columns:
-        lo, hi = bounds[c]["lower_fence"], bounds[c]["upper_fence"]
         x = F.col(c).cast("double")
-        out = out.withColumn(c, F.when(x < lo, lo).when(x > hi, hi).otherwise(x))
-    return out
+        if c not in fences:
+            out[c] = x
+            continue
+        lo, hi = fences[c]
+        out[c] = F.when(x < F.lit(lo), F.lit(lo)).when(x > F.lit(hi), F.lit(hi)).otherwise(x)
+    return df.withColumns(out)
 
 
 def mode_impute(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fill NULLs in ``columns`` with the column's most frequent value (ties:
-    smallest).  One aggregation finds all modes; the fill values are scalar
-    subqueries, so no join touches the rows."""
-    modes = df.select(F.struct(*[F.mode(F.col(c), deterministic=True).alias(c) for c in columns])).scalar()
-    out = df
-    for c in columns:
-        out = out.withColumn(c, F.coalesce(F.col(c), modes[c]))
-    return out
+    smallest).  One aggregation finds all modes (its buffers hold one count
+    per distinct value of these low-cardinality columns); filling is then a
+    projection with literal values."""
+    modes = df.agg(*[F.mode(F.col(c), deterministic=True).alias(c) for c in columns]).first()
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(modes[c]).cast(df.schema[c].dataType)) for c in columns})
 
 
 def segment_rates(df: DataFrame, columns: Sequence[str], flag: str) -> DataFrame:
