@@ -116,6 +116,8 @@ def build_session(master: str = "local[*]", app_name: str = "txrisk",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Checkpoint files of this application go away once unreferenced.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Streaming state (seen request ids, current transaction versions)
         # grows with the data: keep it in RocksDB rather than on the heap.
         .config("spark.sql.streaming.stateStore.providerClass",
