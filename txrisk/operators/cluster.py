@@ -3,10 +3,10 @@
 The fit starts from MLlib's k-means|| (seeded) and then runs Lloyd steps as
 DataFrame aggregations until the assignment is a fixed point: every point
 is at least as close to its own cluster's mean as to any other mean.  Each
-step is one pass over the (cached) customer points; only the k centres (k
-rows) reach the driver.  Points are hash-partitioned to a fixed count and
-sorted by key first, so the seeded start does not depend on the input
-layout.
+step is one pass over the (checkpointed) customer points; only the k
+centres (k rows) reach the driver.  Points are hash-partitioned to a count
+that follows the row count and sorted by key first, so the seeded start
+does not depend on the input layout.
 """
 
 from __future__ import annotations
@@ -20,7 +20,16 @@ from pyspark.sql import functions as F
 
 from txrisk.operators.materialize import materialize
 
-FIT_PARTITIONS = 8
+ROWS_PER_FIT_PARTITION = 50_000
+
+
+def fit_partitions(df: DataFrame) -> int:
+    """Partition count for an iterative fit: one per 50k rows, at most the
+    cluster's default parallelism.  It depends only on the row count, so the
+    hash layout (and with it the seeded start) is the same for any input
+    layout of the same rows."""
+    n = df.count()
+    return max(1, min(df.sparkSession.sparkContext.defaultParallelism, -(-n // ROWS_PER_FIT_PARTITION)))
 
 
 def nearest_center(features: Sequence[str], centers: Sequence[Sequence[float]]) -> Column:
@@ -55,8 +64,9 @@ def kmeans_fixed_point(points: DataFrame, key: str, features: Sequence[str], k:
     fixed point: the centres are the means of their clusters and each point
     is nearest to its own centre.
     """
-    base = materialize(points.select(key, *[F.col(f).cast("double").alias(f) for f in features])
-                       .repartition(FIT_PARTITIONS, key).sortWithinPartitions(key))
+    points = points.select(key, *[F.col(f).cast("double").alias(f) for f in features])
+    parts = fit_partitions(points)
+    base = materialize(points.repartition(parts, key).sortWithinPartitions(key))
     vec = VectorAssembler(inputCols=list(features), outputCol="_vec").transform(base)
     model = KMeans(k=k, seed=seed, maxIter=300, tol=1e-12, featuresCol="_vec", initMode="k-means||").fit(vec)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
