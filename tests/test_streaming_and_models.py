@@ -148,3 +148,21 @@ def test_stream_scoring_scores_each_request_once_across_restarts(spark, scratch)
     merged = got.merge(batch, on="request_id", suffixes=("", "_batch"))
     assert len(merged) == 14 and (merged["risk_probability"] - merged["risk_probability_batch"]).abs().max() < 1e-12
     assert sorted(scoring.read_quarantine(spark, work).toPandas()["request_id"]) == [10]
+
+
+@pytest.mark.parametrize("module,name", [
+    ("customers", "clean_transactions"), ("customers", "customer_first_row"), ("customers", "behaviour_features"),
+    ("profiling", "describe_amounts"), ("profiling", "category_value_counts"), ("profiling", "correlation_matrix"),
+    ("profiling", "duplicate_transactions_report"), ("landing", "upsert_landing_transactions"),
+    ("requests", "parse_score_requests"), ("evaluation", "roc_auc"),
+])
+def test_no_window_without_partition_over_rows(spark, sf0001, module, name):
+    """Windows must carry a partition key: an unpartitioned window would pull
+    every row into one task."""
+    import importlib
+    import re
+
+    fn = getattr(importlib.import_module(f"txrisk.plans.{module}"), name)
+    plan = fn(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Window \[[^\n]*\], \[\], \[", plan), plan
+    assert "PythonUDF" not in plan and "EvalPython" not in plan
