@@ -160,9 +160,23 @@ def test_no_window_without_partition_over_rows(spark, sf0001, module, name):
     """Windows must carry a partition key: an unpartitioned window would pull
     every row into one task."""
     import importlib
-    import re
+    import json
 
     fn = getattr(importlib.import_module(f"txrisk.plans.{module}"), name)
-    plan = fn(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
-    assert not re.search(r"Window \[[^\n]*\], \[\], \[", plan), plan
+    qe = fn(spark, sf0001)._jdf.queryExecution()
+    nodes = json.loads(qe.sparkPlan().toJSON())
+    windows = [n for n in nodes if n.get("class", "").endswith("WindowExec")]
+    assert all(len(n.get("partitionSpec", [])) > 0 for n in windows)
+    plan = qe.executedPlan().toString()
     assert "PythonUDF" not in plan and "EvalPython" not in plan
+
+
+def test_window_check_sees_an_unpartitioned_window(spark, sf0001):
+    """The five-row preview numbers its rows with an unpartitioned window (on
+    five rows only); the plan inspection above must be able to see that."""
+    import json
+
+    from txrisk.plans import profiling
+
+    nodes = json.loads(profiling.transactions_preview(spark, sf0001)._jdf.queryExecution().sparkPlan().toJSON())
+    assert [len(n.get("partitionSpec", [])) for n in nodes if n.get("class", "").endswith("WindowExec")] == [0]
