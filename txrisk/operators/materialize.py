@@ -32,3 +32,10 @@ def sized_for_fitting(df: DataFrame, rows_per_partition: int = 50_000) -> DataFr
     cap = df.sparkSession.sparkContext.defaultParallelism
     parts = max(1, min(cap, -(-n // rows_per_partition)))
     return materialize(df.repartition(parts))
+
+
+def publish(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the Parquet table at ``path`` (replacing it) and return
+    the table as written, so readers see exactly what was stored."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

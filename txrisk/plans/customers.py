@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.operators import features, transactions as tx_ops
-from txrisk.operators.materialize import materialize
+from txrisk.operators.materialize import materialize, publish
 from txrisk.plans.sql_fragments import CLEAN_CTE
 from txrisk.session import ensure_utc, work_path
 from txrisk.sources import tables
@@ -20,6 +20,11 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx_ops.clean_transactions(tables.transactions(spark, data_dir))
 
 
+def clean_transactions_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the clean transaction table to the shared folder and returns it."""
+    return publish(clean_transactions(spark, data_dir), work_path(spark, data_dir, "tables", "clean_transactions"))
+
+
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency, monetary value and amount mean/deviation per customer."""
     return features.customer_rfm(clean_transactions(spark, data_dir))
@@ -40,6 +45,11 @@ def behaviour_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.behaviour_features(clean_transactions(spark, data_dir))
 
 
+def behaviour_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the customer behaviour table to the shared folder and returns it."""
+    return publish(behaviour_features(spark, data_dir), work_path(spark, data_dir, "tables", "behaviour_features"))
+
+
 def csv_export_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Behaviour table written as headed CSV (overwriting the folder) and read back."""
     table = materialize(behaviour_features(spark, data_dir))

@@ -25,7 +25,7 @@ from txrisk.operators.features import SCORING_FEATURES
 from txrisk.operators.materialize import materialize, sized_for_fitting
 from txrisk.plans import labels
 from txrisk.plans.customers import clean_transactions
-from txrisk.plans.requests import parse_score_requests
+from txrisk.plans.requests import valid_score_requests
 from txrisk.operators import features as feat
 from txrisk.session import work_path
 
@@ -190,7 +190,7 @@ def score_features(model: PipelineModel, df: DataFrame, keep: list[str]) -> Data
 def batch_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of every valid scoring request with the saved best binary model."""
     model = load_binary_model(spark, data_dir)
-    scores = score_features(model, parse_score_requests(spark, data_dir), ["request_id", "customer_id"])
+    scores = score_features(model, valid_score_requests(spark, data_dir), ["request_id", "customer_id"])
     scores = materialize(scores)
     scores.write.mode("overwrite").parquet(work_path(spark, data_dir, "request_scores"))
     return scores

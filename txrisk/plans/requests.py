@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txrisk.operators.materialize import materialize, publish
+from txrisk.session import work_path
 from txrisk.sources import requests as req, tables
 
 
@@ -12,11 +14,19 @@ def parsed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return req.parse_bodies(req.first_received(tables.score_requests(spark, data_dir)))
 
 
-def parse_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid requests (first-received row per request_id) with the nine numbers."""
+def valid_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid requests (first-received row per request_id) with the nine numbers (lazy)."""
     return req.valid_requests(parsed_requests(spark, data_dir))
 
 
+def parse_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validates the requests: invalid ones go to the quarantine table with a
+    reason, valid ones to the parsed-request table, which is returned."""
+    parsed = materialize(parsed_requests(spark, data_dir))
+    publish(req.invalid_requests(parsed), work_path(spark, data_dir, "tables", "request_quarantine"))
+    return publish(req.valid_requests(parsed), work_path(spark, data_dir, "tables", "score_requests_parsed"))
+
+
 def request_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests whose first-received body does not conform, with the reason."""
     return req.invalid_requests(parsed_requests(spark, data_dir))
