@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from txrisk.operators import features, transactions as tx_ops
 from txrisk.operators.materialize import materialize, publish
