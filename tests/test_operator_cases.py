@@ -205,3 +205,23 @@ def test_ranged_quantiles_equal_single_task_quantiles(spark, sf001):
     assert small.keys() == ranged.keys() and len(small) == 14
     for k, v in small.items():
         assert ranged[k] == pytest.approx(v, rel=1e-12, abs=1e-9), k
+
+
+def test_headed_csv_tokens_and_quotes(spark, scratch):
+    from txrisk.sources.csv_io import read_headed_csv
+
+    path = f"{scratch}/in.csv"
+    with open(path, "w") as fh:  # made-up file with a doubled quote, NA and an empty field
+        fh.write('name,amount,count\n"x ""y"", z",NA,3\nplain,2.5,\n')
+    rows = read_headed_csv(spark, path).orderBy("name").collect()
+    assert [r["name"] for r in rows] == ["plain", 'x "y", z']
+    assert rows[1]["amount"] is None and rows[0]["amount"] == 2.5 and rows[0]["count"] is None
+    schema = dict((f.name, f.dataType.simpleString()) for f in read_headed_csv(spark, path).schema.fields)
+    assert schema == {"name": "string", "amount": "double", "count": "bigint"}
+
+
+def test_explicit_risk_map_and_constant_fill(spark):
+    df = spark.createDataFrame([(0, None), (1, "a"), (7, None)], "cluster int, c string")
+    named = {r["cluster"]: r["risk_level"] for r in cluster.risk_levels(df, mapping={0: "Low", 1: "High"}).collect()}
+    assert named == {0: "Low", 1: "High", 7: None}
+    assert [r["c"] for r in profile.constant_impute(df, ["c"]).orderBy("cluster").collect()] == ["missing", "a", "missing"]

@@ -111,10 +111,16 @@ def high_risk_flag(clustered: DataFrame, score_cols: Sequence[str]) -> DataFrame
     return clustered.withColumn("is_high_risk", (F.col("cluster") == worst).cast("int"))
 
 
-def risk_levels(clustered: DataFrame, flag: str = "fraud_result") -> DataFrame:
+def risk_levels(clustered: DataFrame, flag: str = "fraud_result", mapping: dict[int, str] | None = None) -> DataFrame:
     """Names clusters by their mean ``flag``: lowest 'Low', highest 'High',
     others 'Medium'.  Ties go to the lower id for 'Low' and the higher id
-    for 'High', so both exist whenever there are two clusters or more."""
+    for 'High', so both exist whenever there are two clusters or more.
+
+    An explicit ``mapping`` of cluster id to level is used instead when
+    given; ids missing from it get NULL."""
+    if mapping is not None:
+        lookup = F.create_map(*[x for k, v in sorted(mapping.items()) for x in (F.lit(k), F.lit(v))])
+        return clustered.withColumn("risk_level", F.try_element_at(lookup, F.col("cluster")))
     rates = clustered.groupBy("cluster").agg(F.avg(flag).alias("_rate"))
     low = rates.select(F.min_by("cluster", F.struct("_rate", "cluster"))).scalar()
     high = rates.select(F.max_by("cluster", F.struct("_rate", "cluster"))).scalar()

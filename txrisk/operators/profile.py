@@ -292,6 +292,11 @@ def iqr_cap(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.withColumns(out)
 
 
+def constant_impute(df: DataFrame, columns: Sequence[str], value: str = "missing") -> DataFrame:
+    """Fill NULLs in text ``columns`` with a marker category (a projection)."""
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(value)) for c in columns})
+
+
 def mode_impute(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fill NULLs in ``columns`` with the column's most frequent value (ties:
     smallest).  One aggregation finds all modes (its buffers hold one count

@@ -9,6 +9,7 @@ doubles round-trip at full precision.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""'}
@@ -22,3 +23,29 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headed CSV files with an explicit schema (no inference)."""
     return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+
+
+def read_headed_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
+                    null_tokens: tuple[str, ...] = ("", "NA")) -> DataFrame:
+    """Read headed CSV files, understanding doubled quotes and missing-value tokens.
+
+    With a schema the columns are typed directly.  Without one, every column
+    is read as text, the ``null_tokens`` become NULL, and each column takes
+    the narrowest type (bigint, double, else string) that all its remaining
+    values cast to: one aggregation over the data decides, rather than
+    sampling or a single-token ``nullValue``.
+    """
+    if schema is not None:
+        return read_csv(spark, path, schema)
+    raw = spark.read.options(header="true", quote='"', escape='"', inferSchema="false").csv(path)
+    cleaned = raw.select(*[F.when(F.col(c).isin(*null_tokens), F.lit(None)).otherwise(F.col(c)).alias(c)
+                           for c in raw.columns])
+    checks = cleaned.agg(*[
+        F.struct(F.count_if(F.col(c).isNotNull() & F.col(c).try_cast("bigint").isNull()).alias("not_int"),
+                 F.count_if(F.col(c).isNotNull() & F.col(c).try_cast("double").isNull()).alias("not_num"))
+        .alias(c) for c in cleaned.columns]).first()
+    typed = []
+    for c in cleaned.columns:
+        kind = "bigint" if checks[c]["not_int"] == 0 else "double" if checks[c]["not_num"] == 0 else "string"
+        typed.append(F.col(c).cast(kind).alias(c) if kind != "string" else F.col(c))
+    return cleaned.select(*typed)
