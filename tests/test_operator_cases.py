@@ -225,3 +225,21 @@ def test_explicit_risk_map_and_constant_fill(spark):
     named = {r["cluster"]: r["risk_level"] for r in cluster.risk_levels(df, mapping={0: "Low", 1: "High"}).collect()}
     assert named == {0: "Low", 1: "High", 7: None}
     assert [r["c"] for r in profile.constant_impute(df, ["c"]).orderBy("cluster").collect()] == ["missing", "a", "missing"]
+
+
+def test_string_coder_persists_and_rejects_unseen(spark, scratch):
+    from pyspark.ml import PipelineModel, Pipeline
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(["B", "B", "A", "10", "2", None])], "k int, c string")
+    model = Pipeline(stages=[preprocess.StringCoder(inputCols=["c"], outputCols=["c_code"])]).fit(df)
+    model.write().overwrite().save(f"{scratch}/coder")
+    again = PipelineModel.load(f"{scratch}/coder")
+    assert [r["c_code"] for r in again.transform(df).orderBy("k").collect()] == [3, 3, 2, 0, 1, 4]
+    with pytest.raises(Exception):
+        again.transform(spark.createDataFrame([(9, "Z")], "k int, c string")).collect()
+
+
+def test_squared_silhouette_example(spark):
+    df = spark.createDataFrame([(1, 0.0, 0), (2, 1.0, 0), (3, 4.0, 1), (4, 6.0, 1)], "k int, x double, g int")
+    from txrisk.operators.silhouette import squared_silhouette
+    assert squared_silhouette(df, ["x"], "g") == pytest.approx(0.862892, abs=1e-6)

@@ -124,3 +124,49 @@ def string_codes(df: DataFrame, key: str, columns: Sequence[str], missing_text:
     coded = texts.join(codes, ["_col", "_txt"])
     return coded.groupBy(key).pivot("_col", list(columns)).agg(F.first("_code")) \
         .select(key, *[F.col(c).cast("double").alias(f"{c}_code") for c in columns])
+
+
+class _Codes(Params):
+    vocabularies = Param(Params._dummy(), "vocabularies", "sorted distinct texts per input column",
+                         TypeConverters.identity)
+    missingText = Param(Params._dummy(), "missingText", "text standing for NULL", TypeConverters.toString)
+
+
+class StringCoderModel(Model, HasInputCols, HasOutputCols, _Codes, DefaultParamsReadable, DefaultParamsWritable):
+    """Replaces each text by its code (0-based rank in the fitted vocabulary);
+    a text the fit never saw raises an error instead of getting a code."""
+
+    @keyword_only
+    def __init__(self, inputCols=None, outputCols=None, vocabularies=None, missingText="nan"):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        cols = {}
+        missing = self.getOrDefault(self.missingText)
+        for c, out, vocab in zip(self.getInputCols(), self.getOutputCols(), self.getOrDefault(self.vocabularies)):
+            lookup = F.create_map(*[x for i, t in enumerate(vocab) for x in (F.lit(t), F.lit(float(i)))])
+            text = F.coalesce(F.col(c).cast("string"), F.lit(missing))
+            code = F.try_element_at(lookup, text)
+            cols[out] = F.when(code.isNull(), F.raise_error(F.concat(
+                F.lit(f"unseen value in {c}: "), text))).otherwise(code).cast("double")
+        return df.withColumns(cols)
+
+
+class StringCoder(Estimator, HasInputCols, HasOutputCols, _Codes, DefaultParamsReadable, DefaultParamsWritable):
+    """Fits the sorted (code-point order) distinct texts of each column, NULL
+    read as ``missingText``.  Vocabularies are one aggregation of distinct
+    values, so they suit categorical columns, not identifiers."""
+
+    @keyword_only
+    def __init__(self, inputCols=None, outputCols=None, missingText="nan"):
+        super().__init__()
+        self._setDefault(missingText="nan")
+        self._set(**self._input_kwargs)
+
+    def _fit(self, df: DataFrame) -> StringCoderModel:
+        missing = self.getOrDefault(self.missingText)
+        row = df.agg(*[F.array_sort(F.collect_set(F.coalesce(F.col(c).cast("string"), F.lit(missing)))).alias(c)
+                       for c in self.getInputCols()]).first()
+        return StringCoderModel(inputCols=self.getInputCols(), outputCols=self.getOutputCols(),
+                                vocabularies=[list(row[c]) for c in self.getInputCols()], missingText=missing)

@@ -102,3 +102,20 @@ def silhouettes(points: DataFrame, key: str, features: Sequence[str], labelings:
         names[F.col("labeling")].alias("labeling"),
         F.when(F.col("groups") > 1, F.col("silhouette")).alias("silhouette"),
         F.col("points").cast("bigint").alias("points"), F.col("groups").cast("int").alias("groups"))
+
+
+def squared_silhouette(points: DataFrame, features: Sequence[str], label: str) -> float:
+    """Silhouette with squared Euclidean distances, in linear time.
+
+    MLlib's ``ClusteringEvaluator`` needs only per-cluster sums, so it scales
+    to any number of points; it is a different score from the Euclidean one
+    above (distances are squared), offered for tables where the exact score's
+    quadratic cost is out of reach.
+    """
+    from pyspark.ml.evaluation import ClusteringEvaluator
+    from pyspark.ml.feature import VectorAssembler
+
+    vec = VectorAssembler(inputCols=list(features), outputCol="_features").transform(
+        points.select(*[F.col(f).cast("double").alias(f) for f in features], F.col(label).cast("int").alias("_label")))
+    return ClusteringEvaluator(featuresCol="_features", predictionCol="_label",
+                               distanceMeasure="squaredEuclidean").evaluate(vec)
