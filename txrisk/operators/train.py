@@ -91,7 +91,8 @@ def make_classifier(family: str, params: dict, label: str, multiclass: bool = Fa
                         stepSize=float(params["learning_rate"]), maxDepth=int(params["max_depth"]),
                         seed=SEED, lossType="logistic")
     if multiclass:
-        return OneVsRest(classifier=gbt, featuresCol="features", labelCol=label)
+        # One binary model per class, fitted concurrently.
+        return OneVsRest(classifier=gbt, featuresCol="features", labelCol=label, parallelism=FIT_THREADS)
     return gbt
 
 
@@ -126,6 +127,8 @@ def grid_search(train: DataFrame, features: Sequence[str], label: str, fold_col:
     """
     tasks = [(family, i, params, k) for family, grid in grids.items()
              for i, params in enumerate(grid) for k in range(n_folds)]
+    # Longest fits first (rounds x depth), so the pool does not end on one long fit.
+    tasks.sort(key=lambda t: -(t[2].get("n_estimators", 1) * t[2].get("max_depth", 1)))
 
     def run(task):
         family, i, params, k = task
