@@ -76,7 +76,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metric-by-model table of the latest run of each model, per task."""
     preds = _preds(spark, data_dir)
     latest = _latest_runs(preds)
-    long = latest.join(_run_metrics_long(preds), "run_id")
+    long = latest.join(_run_metrics_long(preds.join(latest.select("run_id"), "run_id", "left_semi")), "run_id")
     return (
         long.groupBy("task", "metric").pivot("model_name", MODEL_NAMES).agg(F.max("value"))
         .select("task", "metric", *[F.col(m).cast("double").alias(m) for m in MODEL_NAMES])
@@ -88,7 +88,8 @@ def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     for multiclass with NULL as -1); ties go to the task's preferred model."""
     preds = _preds(spark, data_dir)
     latest = _latest_runs(preds)
-    f1 = _run_metrics_long(preds).filter(F.col("metric") == "f1").select("run_id", F.col("value").alias("f1"))
+    candidates = preds.join(latest.select("run_id"), "run_id", "left_semi")
+    f1 = _run_metrics_long(candidates).filter(F.col("metric") == "f1").select("run_id", F.col("value").alias("f1"))
     cands = latest.join(f1, "run_id", "left")
     score = F.when(F.col("task") == "multiclass", F.coalesce(F.col("f1"), F.lit(-1.0))).otherwise(F.col("f1"))
     preferred = F.when(F.col("task") == "binary", F.col("model_name") == TIE_PREFERENCE["binary"]) \
