@@ -1,3 +1,5 @@
+"""Shared fixtures: one local Spark session and the test data folders (TEST_DATA_DIR)."""
+
 import os
 import tempfile
 

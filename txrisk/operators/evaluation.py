@@ -26,6 +26,7 @@ def safe_ratio(num: Column, den: Column) -> Column:
 
 
 def f1_of(precision: Column, recall: Column) -> Column:
+    """Harmonic mean of precision and recall, 0 when both are 0."""
     return safe_ratio(F.lit(2.0) * precision * recall, precision + recall)
 
 

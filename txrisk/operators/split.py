@@ -20,6 +20,7 @@ BUCKET_BITS = 10  # 1024 ordered buckets from the top bits of the hash
 
 
 def seeded_hash(key: str, seed: int) -> Column:
+    """64-bit hash of (seed, key): the order that decides split membership."""
     return F.xxhash64(F.lit(seed).cast("bigint"), F.col(key))
 
 

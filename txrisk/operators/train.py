@@ -84,6 +84,7 @@ def classifier_pipeline(features: Sequence[str], classifier, impute: bool = True
 
 
 def make_classifier(family: str, params: dict, label: str, multiclass: bool = False):
+    """MLlib classifier for a model family and its grid parameters."""
     if family == LOGISTIC:
         return InverseCLogisticRegression(C=float(params["C"]), family="multinomial" if multiclass else "binomial",
                                           featuresCol="features", labelCol=label)
@@ -114,6 +115,7 @@ def binary_predictions(model: PipelineModel, df: DataFrame, keep: Sequence[str])
 
 
 def class1_f1(preds: DataFrame) -> float:
+    """F1 of class 1 over a prediction table (0 when undefined)."""
     row = ev.binary_metrics(preds, []).first()
     return float(row["f1"]) if row is not None else 0.0
 

@@ -41,10 +41,12 @@ RUN_LOG_SCHEMA = T.StructType([
 
 
 def binary_model_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the chosen binary model (with its preprocessing) is saved."""
     return work_path(spark, data_dir, "models", "binary_best")
 
 
 def run_log_path(spark: SparkSession, data_dir: str) -> str:
+    """The appended table of logged training runs."""
     return work_path(spark, data_dir, "run_log")
 
 
@@ -209,6 +211,7 @@ def score_all_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ multiclass track
 
 def multiclass_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """customer_id, six behaviour features (NULL as 0), risk_cluster and a random 80/20 split."""
     levels = labels.proxy_risk_levels(spark, data_dir)
     table = levels.select("customer_id", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
                                            for c in MULTICLASS_FEATURES],

@@ -58,9 +58,11 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
 
 
 def valid_requests(parsed: DataFrame) -> DataFrame:
+    """Conforming requests with their nine numbers."""
     return parsed.filter(F.col("reason").isNull()).select(
         "request_id", "received_at", "customer_id", *FEATURE_NAMES)
 
 
 def invalid_requests(parsed: DataFrame) -> DataFrame:
+    """Non-conforming requests with the reason."""
     return parsed.filter(F.col("reason").isNotNull()).select("request_id", "received_at", "customer_id", "reason")

@@ -74,6 +74,7 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of a raw table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -92,20 +93,25 @@ def read_stream(spark: SparkSession, path: str, name: str,
 
 
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw transaction records as delivered."""
     return read_table(spark, data_dir, "transactions")
 
 
 def landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw CSV export lines, one row per text line."""
     return read_table(spark, data_dir, "landing_lines")
 
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scoring requests as received."""
     return read_table(spark, data_dir, "score_requests")
 
 
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored test-set predictions of trained models."""
     return read_table(spark, data_dir, "holdout_predictions")
 
 
 def variable_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data dictionary of the transaction table."""
     return read_table(spark, data_dir, "variable_definitions")

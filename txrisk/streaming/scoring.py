@@ -39,8 +39,10 @@ def start_scoring(spark: SparkSession, source_path: str, work_dir: str, model: P
 
 
 def read_scores(spark: SparkSession, work_dir: str) -> DataFrame:
+    """All scores written by the scoring stream."""
     return spark.read.parquet(f"{work_dir}/scores").drop("micro_batch")
 
 
 def read_quarantine(spark: SparkSession, work_dir: str) -> DataFrame:
+    """All requests the scoring stream quarantined, with the reason."""
     return spark.read.parquet(f"{work_dir}/quarantine").drop("micro_batch")
