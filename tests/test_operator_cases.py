@@ -243,3 +243,14 @@ def test_squared_silhouette_example(spark):
     df = spark.createDataFrame([(1, 0.0, 0), (2, 1.0, 0), (3, 4.0, 1), (4, 6.0, 1)], "k int, x double, g int")
     from txrisk.operators.silhouette import squared_silhouette
     assert squared_silhouette(df, ["x"], "g") == pytest.approx(0.862892, abs=1e-6)
+
+
+def test_column_roles_from_schema():
+    from pyspark.sql import types as T
+
+    from txrisk.operators.roles import categorical_columns, numeric_columns
+
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("when", T.StringType()),
+                           T.StructField("cat", T.StringType()), T.StructField("x", T.DoubleType())])
+    assert categorical_columns(schema, "id", "when") == ["cat"]
+    assert numeric_columns(schema, "id") == ["x"]

@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from txrisk.operators import cluster, features, preprocess, split
 from txrisk.operators.materialize import materialize
+from txrisk.operators.roles import categorical_columns
 from txrisk.operators.silhouette import silhouettes
 from txrisk.plans import customers as customers_sql
 from txrisk.plans.customers import behaviour_features, clean_transactions
 from txrisk.session import work_path
+from txrisk.sources.tables import TRANSACTIONS_SCHEMA
 
-CODED_COLUMNS = ["currency_code", "provider_id", "product_id", "product_category", "channel_id"]
+# The customer's categorical attributes: text columns other than key and date.
+CODED_COLUMNS = categorical_columns(TRANSACTIONS_SCHEMA, "customer_id", "transaction_start_time")
 CODE_COLUMNS = [f"{c}_code" for c in CODED_COLUMNS]
 MATRIX_COLUMNS = features.SCORING_FEATURES + CODE_COLUMNS
 RFM_POINT = ["recency", "frequency", "monetary"]
