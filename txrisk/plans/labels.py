@@ -9,6 +9,8 @@ frequency with k chosen by silhouette, with clusters named by fraud rate
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,9 +94,12 @@ def proxy_clusterings(spark: SparkSession, data_dir: str):
     """Behaviour table, the k-means labelings for k = 3, 4, 5 and their silhouettes."""
     behaviour = materialize(behaviour_features(spark, data_dir))
     points = materialize(_proxy_points(behaviour))
+    # The three fits are independent: run them side by side on the cluster.
+    with ThreadPoolExecutor(max_workers=len(K_CHOICES)) as pool:
+        fits = list(pool.map(lambda k: cluster.kmeans_fixed_point(points, "customer_id", PROXY_POINT, k, SEED)[0],
+                             K_CHOICES))
     labeled = points
-    for k in K_CHOICES:
-        clustered, _ = cluster.kmeans_fixed_point(points, "customer_id", PROXY_POINT, k, SEED)
+    for k, clustered in zip(K_CHOICES, fits):
         labeled = labeled.join(clustered.select("customer_id", F.col("cluster").alias(f"k{k}")), "customer_id")
     labeled = materialize(labeled)
     scores = silhouettes(labeled, "customer_id", PROXY_POINT, [f"k{k}" for k in K_CHOICES])
