@@ -165,9 +165,15 @@ def load_binary_model(spark: SparkSession, data_dir: str) -> PipelineModel:
 
 
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test-set probabilities of the best model before saving and after reloading."""
-    _, table, model = run_binary_training(spark, data_dir)
-    path = binary_model_path(spark, data_dir)
+    """Test-set probabilities of the chosen binary model before saving and
+    after reloading it from the export path (overwritten on every run).
+
+    The model is the one the binary training job chose and saved (trained
+    first when none exists); the reload needs no training data.
+    """
+    model = load_binary_model(spark, data_dir)
+    table = binary_training_table(spark, data_dir)
+    path = work_path(spark, data_dir, "models", "binary_best_export")
     model.write().overwrite().save(path)
     reloaded = PipelineModel.load(path)
     test_rows = table.filter(F.col("split") == "test").select("customer_id", *SCORING_FEATURES)
