@@ -56,3 +56,38 @@ def test_split_jobs_have_exact_sizes(spark, sf001):
     assert sum(per.values()) == n_test
     for c, k in ss.groupby("class").size().items():
         assert abs(per.get(c, 0) - n_test * k / len(ss)) < 1
+
+
+def test_woe_bins_invariants(spark, sf001):
+    from txrisk.plans import woe as woe_jobs
+    from txrisk.plans.customers import behaviour_features
+
+    bins = woe_jobs.fraud_woe_bins(spark, sf001).toPandas()
+    customers = behaviour_features(spark, sf001).toPandas()
+    assert set(bins.variable) == set(woe_jobs.WOE_FEATURES)
+    for name, b in bins.groupby("variable"):
+        b = b.sort_values("bin_index")
+        assert b["count"].sum() == len(customers)
+        ranged = b[b["bin"] != "missing"]
+        assert len(ranged) <= 10
+        assert ranged["lower"].iloc[0] == -math.inf and ranged["upper"].iloc[-1] == math.inf
+        assert (ranged["upper"].to_numpy()[:-1] == ranged["lower"].to_numpy()[1:]).all()
+        if len(ranged) > 1:
+            assert (ranged["count_distr"] >= 0.05 - 1e-12).all()
+        assert b["total_iv"].iloc[0] == pytest.approx(b["bin_iv"].sum())
+        # Each bin's value range really holds its customers.
+        x = customers[name].astype(float)
+        for _, r in ranged.iterrows():
+            assert ((x >= r["lower"]) & (x < r["upper"])).sum() == r["count"]
+
+
+def test_woe_apply_uses_each_values_bin(spark, sf001):
+    from txrisk.plans import woe as woe_jobs
+
+    bins = woe_jobs.fraud_woe_bins(spark, sf001).toPandas()
+    applied = woe_jobs.woe_apply(spark, sf001).toPandas()
+    for name in woe_jobs.WOE_FEATURES:
+        ranged = bins[(bins.variable == name) & (bins["bin"] != "missing")]
+        for _, r in ranged.iterrows():
+            inside = applied[(applied[name] >= r["lower"]) & (applied[name] < r["upper"])]
+            assert np.allclose(inside[f"{name}_woe"], r["woe"])
