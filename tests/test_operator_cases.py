@@ -254,3 +254,12 @@ def test_column_roles_from_schema():
                            T.StructField("cat", T.StringType()), T.StructField("x", T.DoubleType())])
     assert categorical_columns(schema, "id", "when") == ["cat"]
     assert numeric_columns(schema, "id") == ["x"]
+
+
+def test_constant_column_histogram_and_density(spark):
+    df = spark.createDataFrame([(5.0,), (5.0,), (5.0,), (None,)], "x double")
+    hist = profile.histogram(df, ["x"], bins=50).orderBy("bin").collect()
+    assert len(hist) == 50 and sum(h["count"] for h in hist) == 3
+    assert hist[0]["lower"] == 4.5 and hist[-1]["upper"] == pytest.approx(5.5)
+    assert [h["bin"] for h in hist if h["count"]] == [26]
+    assert profile.kernel_density(df, ["x"]).count() == 0
