@@ -4,6 +4,7 @@ import os
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from txrisk.operators import train
@@ -15,8 +16,7 @@ from txrisk.streaming import ingest, rfm
 
 def _write_parts(spark, df, folder, n):
     """Split rows into n files by arrival order, as landing files would."""
-    ranked = df.withColumn("_part", F.ntile(n).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("ingested_at", "transaction_id")))
+    ranked = df.withColumn("_part", F.ntile(n).over(Window.orderBy("ingested_at", "transaction_id")))
     paths = []
     for i in range(1, n + 1):
         p = os.path.join(folder, f"part{i}")

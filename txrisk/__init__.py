@@ -15,6 +15,9 @@ labels, trained classifiers and risk scores, as Spark DataFrame jobs:
   reads the tables under ``data_dir`` and returns a DataFrame.
 * ``streaming``  - Structured Streaming versions of ingest, customer features
   and scoring.
+* ``session``    - session settings (UTC, adaptive execution, RocksDB state),
+  the shared working folder under ``spark.checkpoint.dir`` and shipping the
+  package to Python workers.
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
