@@ -20,4 +20,4 @@ labels, trained classifiers and risk scores, as Spark DataFrame jobs:
   package to Python workers.
 """
 
-__all__ = ["functions", "operators", "plans", "sources", "streaming"]
+__all__ = ["functions", "operators", "plans", "session", "sources", "streaming"]
