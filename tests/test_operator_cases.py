@@ -263,3 +263,16 @@ def test_constant_column_histogram_and_density(spark):
     assert hist[0]["lower"] == 4.5 and hist[-1]["upper"] == pytest.approx(5.5)
     assert [h["bin"] for h in hist if h["count"]] == [26]
     assert profile.kernel_density(df, ["x"]).count() == 0
+
+
+def test_duplicate_report_sees_moved_nulls(spark):
+    from txrisk.operators.transactions import duplicate_report
+
+    # Made-up deliveries: id 1 repeats identically, id 2 swaps which column is NULL.
+    t1, t2 = ts("2024-06-01 00:00:00"), ts("2024-06-02 00:00:00")
+    rows = [(1, "a", None, t1), (1, "a", None, t1), (2, "x", None, t1), (2, None, "x", t2), (3, "z", "z", t1)]
+    df = spark.createDataFrame(rows, "transaction_id bigint, c1 string, c2 string, ingested_at timestamp")
+    got = {r["transaction_id"]: r for r in duplicate_report(df).collect()}
+    assert set(got) == {1, 2}
+    assert (got[1]["stored_rows"], got[1]["versions"], got[1]["changed"]) == (2, 1, False)
+    assert (got[2]["stored_rows"], got[2]["versions"], got[2]["changed"]) == (2, 2, True)
