@@ -25,6 +25,9 @@ def test_distinct_estimates_within_five_percent(spark, sf001):
 def test_approximate_quantiles_rank_bound(spark, sf001, raw):
     got = profiling.approx_amount_quantiles(spark, sf001).collect()
     assert len(got) == 14
+    for name in ("amount", "value"):
+        ordered = [r["value"] for r in sorted((r for r in got if r["column_name"] == name), key=lambda r: r["quantile"])]
+        assert ordered == sorted(ordered)
     for r in got:
         v = raw[r["column_name"]].dropna().astype(float).to_numpy()
         n, q, x = len(v), r["quantile"], r["value"]
