@@ -22,15 +22,17 @@ from pyspark.sql import functions as F
 from txrisk.session import ship_package
 
 END_ID = 0
-CACHE_CHARS = 40_000_000
+CACHE_CHARS = 30_000_000
 CHARS_PER_ENTRY = 20
 LONG_WORD = 64
 
 # The characters that Unicode calls white space.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _PIECES = re.compile(f"[{SPACE}]+[^{SPACE}]*|[^{SPACE}]+")
-# Blanks that belong to a longer run, and characters on which str.split and Unicode differ.
-_UNCLEAR = re.compile(f"[{SPACE}] (?:[{SPACE}]|$)|[\\x1c-\\x1f]")
+# A blank that may belong to a longer run, and characters on which str.split and Unicode differ.
+_RUN = re.compile(f" (?:[{SPACE}]|$)")
+_ODD = re.compile("[\\x1c-\\x1f]")
+_MARKS = ".,;:!?*#$%&|\"()-"
 # The published split patterns: with white space kept, and after lower-casing.
 _SPLIT_SPACED = regex.compile(r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _SPLIT_WORDS = regex.compile(
@@ -52,31 +54,45 @@ class TextEncoder:
         self.clear()
 
     def clear(self) -> None:
-        self.parts: dict[str, bytes] = {}
         self.led: dict[str, bytes] = {}  # words that follow one blank
         self.bare: dict[str, bytes] = {}  # pieces with the white space they hold
         self.room = CACHE_CHARS
 
+    def _parts(self, word: str, lead: str) -> list[str]:
+        """Parts of a word that are encoded apart and repeat more often than words do.
+
+        Normal forms can join parts, and a lower-cased dotted capital I ends in
+        a mark of its own, so words with either stay whole.
+        """
+        core = word.rstrip(_MARKS)
+        if core.isascii() and core.isalpha():
+            return [core, word[len(core):]] if len(core) < len(word) else [core]
+        if len(word) > LONG_WORD or "\u0130" in word or not is_normalized("NFC", word):
+            return [word]
+        first, *rest = self.split.findall(lead + word) or [lead]
+        return [first[len(lead):], *rest]
+
+    def _ask(self, cache: dict[str, bytes], words: list[str], lead: str) -> None:
+        for i in range(0, len(words), 4096):
+            own = words[i:i + 4096]
+            found = self.tokenizer.encode_batch_fast([lead + w for w in own], add_special_tokens=False)
+            cache.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(own, found))
+        self.room -= sum(map(len, words)) + CHARS_PER_ENTRY * len(words)
+
     def _learn(self, cache: dict[str, bytes], lists: list[list[str]], lead: str) -> None:
-        """Add new words by way of their parts, which repeat more often than words do."""
-        words = list(set().union(*lists).difference(cache))
-        # Normal forms can join parts, and a lower-cased dotted capital I ends in a mark of its own.
-        split = [self.split.findall(lead + w)
-                 if len(w) <= LONG_WORD and "\u0130" not in w and is_normalized("NFC", w) else [lead + w]
-                 for w in words]
-        new = list({p for own in split for p in own}.difference(self.parts))
-        for i in range(0, len(new), 4096):
-            found = self.tokenizer.encode_batch_fast(new[i:i + 4096], add_special_tokens=False)
-            self.parts.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(new[i:i + 4096], found))
-        cache.update((w, b"".join([self.parts[p] for p in own])) for w, own in zip(words, split))
-        self.room -= sum(map(len, words)) + sum(map(len, new)) + CHARS_PER_ENTRY * (len(words) + len(new))
+        words = set().union(*lists).difference(cache)
+        split = {w: parts for w in words if len(parts := self._parts(w, lead)) > 1}
+        self._ask(cache, list(words.difference(split).union([p[0] for p in split.values()]).difference(cache)), lead)
+        self._ask(self.bare, list({p for own in split.values() for p in own[1:]}.difference(self.bare)), "")
+        cache.update([(w, cache[first] + b"".join([self.bare[p] for p in rest])) for w, (first, *rest) in split.items()])
+        self.room -= sum(map(len, split)) + CHARS_PER_ENTRY * len(split)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if self.room < 0:
             self.clear()
         bare, led = [], []
         for text in texts:
-            if _UNCLEAR.search(text):
+            if (_RUN if self.lead else _ODD).search(text):
                 own, rest = _PIECES.findall(text), []
             elif self.lead:
                 own, *rest = text.split(" ")
