@@ -12,7 +12,7 @@ copies.  Random numbers come from the document's id, so reruns agree.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txrisk.llm import tables
@@ -25,6 +25,10 @@ SEED = 7_919
 BANDS = 4096
 
 
+def _words() -> Column:
+    return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+
+
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
     """Add ``target`` to a table of ``source`` and ``source_size``, one row per source.
 
@@ -95,13 +99,21 @@ def mix(df: DataFrame, size: str = "size", key: str = "doc_id", weights: tuple[f
         .cast("int")).select(*df.columns, "source_size", "target", "copies")
 
 
+def mix_documents(docs: DataFrame) -> DataFrame:
+    """The documents that the training mix takes, each as often as it takes it."""
+    number = tables.free_name(docs, "row_no")
+    kept = tables.saved(docs.withColumn(number, F.monotonically_increasing_id()))
+    sizes = tables.saved(kept.select(number, "doc_id", "source", _words().alias("size")))
+    copies = mix(sizes).where("copies > 0").select(number, F.explode(F.array_repeat(F.lit(True), F.col("copies"))))
+    return kept.join(copies, number).select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from each document.
 
     A document's size is its number of words; null texts have none.
     """
     docs = tables.read(spark, data_dir, "documents")
-    sizes = tables.saved(docs.select(
-        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
+    sizes = tables.saved(docs.select("doc_id", "source", _words().alias("size")))
     return mix(sizes).select("doc_id", "size", "source_size", "target",
                              (F.col("copies") * F.col("size")).alias("taken"))

@@ -178,6 +178,12 @@ def near_copy_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCEN
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "class_id", "doc_id").alias("component_id"))
 
 
+def keep_one_of_each(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+    """The documents without near copies of an earlier id; columns stay as they are."""
+    groups = near_copy_groups(docs, size, percent).where("component_id < doc_id").select("doc_id")
+    return docs.join(tables.saved(groups), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_copy_groups(tables.read(spark, data_dir, "documents"))

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from txrisk.llm import tables
 from txrisk.llm.tokens import tokenizer_file, with_token_ids
-from txrisk.operators.materialize import materialize
 from txrisk.session import ship_package
 
 CAPACITY = 2048
@@ -117,6 +116,17 @@ def place(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP
     return dealt.groupBy(group).applyInArrow(pack, schema.schema)
 
 
+def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
+    """Training sequences from rows of doc_id and text: one row per piece, with its ids and its place.
+
+    The ids of a sequence's pieces, by offset, make up the sequence.
+    """
+    pieces = tables.saved(cut_pieces(with_token_ids(docs.select("doc_id", "text"), tokenizer_path), capacity).withColumn(
+        "piece_no", F.monotonically_increasing_id()))
+    places = place(pieces.drop("ids"), capacity).select("piece_no", "sequence_id", "offset")
+    return pieces.join(places, "piece_no").drop("piece_no")
+
+
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens.
 
@@ -124,5 +134,5 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """
     docs = tables.read(spark, data_dir, "documents").select("doc_id", "text")
     pieces = cut_pieces(with_token_ids(docs, tokenizer_file("word_bpe_49k.json", tokenizer_dir)))
-    digests = materialize(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    digests = tables.saved(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
     return place(digests)

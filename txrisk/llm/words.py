@@ -35,7 +35,7 @@ def scramble(x: np.ndarray) -> np.ndarray:
 
 def slices(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
     """The batch in pieces of a few megabytes of text, or of one longer text."""
-    ends = np.cumsum(pc.binary_length(batch.column(text)).to_numpy(zero_copy_only=False), dtype=np.int64)
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     at, done = 0, 0
     while at < batch.num_rows:
         stop = max(at + 1, int(np.searchsorted(ends, done + SLICE_BYTES, side="right")))
