@@ -5,7 +5,7 @@ the first few tokens in any order that holds for all sets; with prefixes longer
 by some tokens, they share that many more.  The join uses this twice:
 
 1. Equal sets become one.  Prefixes in hash order, long enough that similar
-   sets must share a twentieth of their tokens there, rule out the documents
+   sets must share a tenth of their tokens there, rule out the documents
    that merely quote common passages.
 2. The tokens of the rest are ordered from rare to frequent.  Each set's prefix
    grows with the number of candidates that it would bring, and a pair is
@@ -30,8 +30,9 @@ from txrisk.session import ship_package
 
 SHINGLE = 4
 PERCENT = 85
-FIRST_SHARED = 20  # similar sets share one token in so many within the first prefixes
+FIRST_SHARED = 10  # similar sets share one token in so many within the first prefixes
 MOST_EXTRA = 12
+BLOCK_SETS = 2000
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -87,14 +88,18 @@ def _sets(docs: DataFrame, size: int, percent: int, whole: bool) -> DataFrame:
 
 
 def _shared(rows: DataFrame) -> DataFrame:
-    """Rows whose token occurs in several documents, with the number of documents."""
+    """Rows of doc_id and token whose token occurs in several documents, with their number.
+
+    Counting apart from the join keeps frequent tokens spread over many tasks.
+    """
     counts = rows.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
     return rows.join(counts, "token")
 
 
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of documents that share enough tokens of their adaptive prefixes."""
-    rows = _shared(sets.select("doc_id", "n", F.explode("tokens").alias("token")))
+    rows = _shared(sets.select("doc_id", F.explode("tokens").alias("token"))).join(
+        tables.small(sets.select("doc_id", "n")), "doc_id")
     doc = Window.partitionBy("doc_id")
     # Tokens of one document only come first, so they count but need no rows.
     place = F.col("n") - F.count("*").over(doc) + F.row_number().over(doc.orderBy("df", "token"))
@@ -116,20 +121,36 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets are similar enough, counted in full."""
-    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("tokens").alias(f"tokens_{name}"))
-    rows = pairs.join(side("x"), "x").join(side("y"), "y").select("x", "y", "tokens_x", "tokens_y")
+    """The pairs whose sets are similar enough, counted in full.
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch["tokens_x"], batch["tokens_y"]):
-                a, b = a.values.to_numpy(), b.values.to_numpy()
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * both >= percent * (len(a) + len(b) - both))
-            yield batch.select(["x", "y"]).filter(pa.array(keep, pa.bool_()))
-
-    return rows.mapInArrow(compare, "x long, y long")
+    Documents that candidate pairs connect are compared in one place, so that
+    each set travels once; more than ``BLOCK_SETS`` of them are cut into blocks,
+    which meet two at a time.
+    """
+    groups = smallest_reachable(pairs)
+    sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
+    buckets = -(-groups.count() // BLOCK_SETS) or 1
+    blocks = tables.saved(groups.join(tables.small(sizes), "component").select(
+        "id", F.pmod(F.xxhash64("component"), F.lit(buckets)).alias("bucket"),
+        F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / BLOCK_SETS)).alias("block")))
+    side = lambda name: tables.small(blocks.select(
+        F.col("id").alias(name), "bucket", F.col("block").alias(f"block_{name}")))
+    placed = tables.saved(pairs.join(side("x"), "x").join(side("y").drop("bucket"), "y"))
+    key = ["bucket", "block_x", "block_y"]
+    needed = tables.saved(placed.select(*key, F.explode(F.array("x", "y")).alias("doc_id")).distinct())
+
+    def compare(group: pa.Table, held: pa.Table) -> pa.Table:
+        held = held.combine_chunks()
+        tokens = {i: t.values.to_numpy() for i, t in zip(held["doc_id"].to_pylist(), held["tokens"])}
+        keep = []
+        for x, y in zip(group["x"].to_pylist(), group["y"].to_pylist()):
+            a, b = tokens[x], tokens[y]
+            both = len(np.intersect1d(a, b, assume_unique=True))
+            keep.append(100 * both >= percent * (len(a) + len(b) - both))
+        return group.select(["x", "y"]).filter(pa.array(keep, pa.bool_()))
+
+    texts = sets.select("doc_id", "tokens").join(tables.small(needed), "doc_id")
+    return placed.groupBy(*key).cogroup(texts.groupBy(*key)).applyInArrow(compare, "x long, y long")
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -167,12 +188,14 @@ def near_copy_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCEN
     classes = first.where("n > 0 AND doc_id IS NOT NULL").groupBy(*digest).agg(F.min("doc_id").alias("class_id"))
     members = tables.saved(first.select("doc_id", *digest).join(classes, digest, "left").select("doc_id", "n", "class_id"))
     # One document of each class goes on.
-    ids = members.where("doc_id = class_id").select("doc_id").distinct()
-    rows = _shared(first.join(ids, "doc_id", "left_semi").select("doc_id", "n", F.explode("tokens").alias("token")))
-    left = tables.saved(rows.groupBy("doc_id").agg(F.count("*").alias("shared"), F.first("n").alias("n")).where(
-        F.col("shared") > F.floor(F.col("n") / FIRST_SHARED)).select("doc_id"))
-    sets = tables.saved(_sets(docs.join(left, "doc_id", "left_semi"), size, percent, whole=True).select("doc_id", "n", "tokens"))
-    links = tables.saved(_similar(_candidates(sets, percent), sets, percent))
+    copies = tables.small(members.where("doc_id != class_id OR class_id IS NULL").select("doc_id"))
+    rows = _shared(first.join(copies, "doc_id", "left_anti").select("doc_id", F.explode("tokens").alias("token")))
+    shared = rows.groupBy("doc_id").agg(F.count("*").alias("shared"))
+    left = tables.saved(shared.join(tables.small(members), "doc_id").where(
+        F.col("shared") > F.floor(F.col("n") / FIRST_SHARED)).select("doc_id").distinct())
+    sets = tables.saved(_sets(docs.join(tables.small(left), "doc_id", "left_semi"), size, percent, whole=True).select(
+        "doc_id", "n", "tokens"))
+    links = tables.saved(_similar(tables.saved(_candidates(sets, percent)), sets, percent))
     groups = smallest_reachable(links)
     return members.join(groups, members["class_id"] == groups["id"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "class_id", "doc_id").alias("component_id"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txrisk.session import checkpoint_root
 from txrisk.sources.tables import table_path
@@ -37,3 +38,11 @@ def saved(df: DataFrame, name: str = "step") -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """A narrow written table, marked for broadcast if it has at most ``most_rows`` rows.
+
+    A larger one is joined by a shuffle as usual.
+    """
+    return F.broadcast(df) if df.count() <= most_rows else df
