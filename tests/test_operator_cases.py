@@ -194,17 +194,19 @@ def test_kmeans_fixed_point(spark):
         assert d[p["cluster"]] <= min(d) * (1 + 1e-9) + 1e-12
 
 
-def test_ranged_quantiles_equal_single_task_quantiles(spark, sf001):
+def test_quantiles_equal_the_built_in_function(spark, sf001):
     from txrisk.operators.quantiles import exact_quantiles, long_values
     from txrisk.sources import tables
 
     values = long_values(tables.transactions(spark, sf001), ["amount", "value"])
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
-    small = {(r[0], r[1]): r[2] for r in exact_quantiles(values, probs).collect()}
-    ranged = {(r[0], r[1]): r[2] for r in exact_quantiles(values, probs, buckets=16, single_task_limit=0).collect()}
-    assert small.keys() == ranged.keys() and len(small) == 14
-    for k, v in small.items():
-        assert ranged[k] == pytest.approx(v, rel=1e-12, abs=1e-9), k
+    built_in = values.groupBy("column_name").agg(F.percentile("x", F.array(*map(F.lit, probs))).alias("v")).collect()
+    want = {(r["column_name"], q): v for r in built_in for q, v in zip(probs, r["v"])}
+    for buckets in (16, 256):
+        got = {(r[0], r[1]): r[2] for r in exact_quantiles(values, probs, buckets).collect()}
+        assert want.keys() == got.keys() and len(got) == 14
+        for k, v in want.items():
+            assert got[k] == pytest.approx(v, rel=1e-12, abs=1e-9), k
 
 
 def test_headed_csv_tokens_and_quotes(spark, scratch):

@@ -24,12 +24,10 @@ ROWS_PER_FIT_PARTITION = 50_000
 
 
 def fit_partitions(df: DataFrame) -> int:
-    """Partition count for an iterative fit: one per 50k rows, at most the
-    cluster's default parallelism.  It depends only on the row count, so the
-    hash layout (and with it the seeded start) is the same for any input
-    layout of the same rows."""
-    n = df.count()
-    return max(1, min(df.sparkSession.sparkContext.defaultParallelism, -(-n // ROWS_PER_FIT_PARTITION)))
+    """Partition count for an iterative fit: one per 50k rows.  It depends only
+    on the row count, so the hash layout (and with it the seeded start) is the
+    same for any input layout of the same rows and on any cluster."""
+    return -(-df.count() // ROWS_PER_FIT_PARTITION) or 1
 
 
 def nearest_center(features: Sequence[str], centers: Sequence[Sequence[float]]) -> Column:
@@ -49,20 +47,22 @@ def nearest_center(features: Sequence[str], centers: Sequence[Sequence[float]])
     return best_i
 
 
-def _centres_of(points: DataFrame, features: Sequence[str], assign: Column, previous: Sequence[Sequence[float]]):
-    rows = points.groupBy(assign.alias("_c")).agg(*[F.avg(f).alias(f) for f in features]).collect()
-    got = {r["_c"]: [float(r[f]) for f in features] for r in rows}
-    # A cluster that lost all its points keeps its previous centre.
-    return [got.get(i, list(previous[i])) for i in range(len(previous))]
+def _squared_distance(features: Sequence[str], centre: Sequence[float]) -> Column:
+    terms = [(F.col(f) - F.lit(float(v))) * (F.col(f) - F.lit(float(v))) for f, v in zip(features, centre)]
+    return sum(terms[1:], terms[0])
 
 
 def kmeans_fixed_point(points: DataFrame, key: str, features: Sequence[str], k: int, seed: int = 42,
-                       max_steps: int = 100) -> tuple[DataFrame, list[list[float]]]:
+                       max_steps: int = 1000) -> tuple[DataFrame, list[list[float]]]:
     """Assigns every row of ``points`` to one of k clusters.
 
     Returns (points with ``cluster``, centres).  The assignment is a Lloyd
     fixed point: the centres are the means of their clusters and each point
-    is nearest to its own centre.
+    is nearest to its own centre.  A cluster that runs empty starts anew from
+    the point farthest from its centre; when there are fewer distinct points
+    than clusters, equal points are split by key, so that no cluster is empty
+    as long as there are k rows.  An assignment that has not settled after
+    ``max_steps`` raises an error.
     """
     points = points.select(key, *[F.col(f).cast("double").alias(f) for f in features])
     parts = fit_partitions(points)
@@ -71,18 +71,38 @@ def kmeans_fixed_point(points: DataFrame, key: str, features: Sequence[str], k:
     model = KMeans(k=k, seed=seed, maxIter=300, tol=1e-12, featuresCol="_vec", initMode="k-means||").fit(vec)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     while len(centres) < k:  # fewer distinct points than k
-        centres.append(centres[-1])
+        centres.append(list(centres[-1]))
     for _ in range(max_steps):
         # One pass per step: the means of the current assignment.  When they
         # equal the centres, the assignment is unchanged by them: a fixed point.
-        means = _centres_of(base, features, nearest_center(features, centres), centres)
+        nearest = nearest_center(features, centres)
+        rows = base.groupBy(nearest.alias("_c")).agg(*[F.avg(f).alias(f) for f in features]).collect()
+        found = {r["_c"]: [float(r[f]) for f in features] for r in rows}
+        means = [found.get(i, centres[i]) for i in range(k)]
+        empty = [i for i in range(k) if i not in found]
+        if empty:
+            away = F.least(*[_squared_distance(features, means[i]) for i in found], F.lit(float("inf")))
+            far = base.select(*features, away.alias("_d")).orderBy(F.desc("_d"), *features).first()
+            if far is not None and far["_d"] > 0:
+                centres = means
+                centres[empty[0]] = [float(far[f]) for f in features]
+                continue
         moved = max(abs(m - c) for mc, cc in zip(means, centres) for m, c in zip(mc, cc))
         scale = max(1.0, max(abs(v) for cc in centres for v in cc))
         centres = means
         if moved <= 1e-12 * scale:
             break
-    out = base.withColumn("cluster", nearest_center(features, centres).cast("int"))
-    return out, centres
+    else:
+        raise RuntimeError(f"k-means has not settled after {max_steps} steps")
+    cluster = nearest_center(features, centres).cast("int")
+    for i in empty:
+        # Every point lies on a centre: move one row of the largest cluster.
+        placed = base.select(key, cluster.alias("_c"))
+        largest = placed.groupBy("_c").agg(F.count("*").alias("n"), F.min(key).alias("first")).orderBy(F.desc("n"), "_c").first()
+        if largest is not None and largest["n"] > 1:
+            centres[i] = list(centres[largest["_c"]])
+            cluster = F.when(F.col(key) == F.lit(largest["first"]), F.lit(i)).otherwise(cluster)
+    return base.withColumn("cluster", cluster), centres
 
 
 def zscore_columns(df: DataFrame, columns: Sequence[str], fill_null: float | None = None) -> DataFrame:

@@ -9,7 +9,9 @@ the loss of any executor) and returns a DataFrame reading it back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.session import checkpoint_root
 
@@ -25,17 +27,25 @@ def sized_for_fitting(df: DataFrame, rows_per_partition: int = 50_000) -> DataFr
 
     Iterative fits (boosting, L-BFGS, k-means) run one Spark job per step,
     and every job pays a task per partition: a small table is best kept in
-    few partitions, a large one spread over the whole cluster (capped at the
-    default parallelism).
+    few partitions, a large one spread over the whole cluster.
     """
-    n = df.count()
-    cap = df.sparkSession.sparkContext.defaultParallelism
-    parts = max(1, min(cap, -(-n // rows_per_partition)))
-    return materialize(df.repartition(parts))
+    return materialize(df.repartition(-(-df.count() // rows_per_partition) or 1))
 
 
 def publish(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as the Parquet table at ``path`` (replacing it) and return
-    the table as written, so readers see exactly what was stored."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write ``df`` as the newest run of the table at ``path`` and return it as written.
+
+    Each run has a folder of its own, which ``current_run`` finds by a small
+    pointer written last.  So earlier results stay readable, and a failed write
+    leaves the last good table in place.
+    """
+    spark = df.sparkSession
+    run = f"{path}/run-{uuid.uuid4().hex}"
+    df.write.parquet(run)
+    spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode("overwrite").text(f"{path}/current")
+    return spark.read.parquet(run)
+
+
+def current_run(spark: SparkSession, path: str) -> DataFrame:
+    """The table that ``publish`` wrote last at ``path``."""
+    return spark.read.parquet(spark.read.text(f"{path}/current").first()[0])

@@ -34,36 +34,14 @@ def long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return stacked.filter(F.col("x").isNotNull() & ~F.isnan("x"))
 
 
-# Up to this many distinct values per column, Spark's exact ``percentile``
-# buffer (one entry per distinct value) is small enough for one task.
-SINGLE_TASK_LIMIT = 1_000_000
-
-
-def exact_quantiles(values: DataFrame, probs: Sequence[float], buckets: int = 256,
-                    single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
+def exact_quantiles(values: DataFrame, probs: Sequence[float], buckets: int = 256) -> DataFrame:
     """Exact interpolated quantiles per ``column_name`` of a long (column_name, x) table.
 
     Returns (column_name, quantile, value).  Columns without values give no rows.
-    Values are first counted per distinct value (partially, per task).  When
-    no column has more than ``single_task_limit`` distinct values, Spark's
-    exact ``percentile`` with those counts as frequencies answers in one
-    aggregation of bounded size; beyond that the ranged method spreads the work.
+    Values are counted per distinct value, cut into ranges and ranked within
+    each range, so no task holds a whole column.
     """
     counts = values.groupBy("column_name", "x").agg(F.count(F.lit(1)).alias("_c"))
-    largest = counts.groupBy("column_name").count().agg(F.max("count")).first()[0]
-    if largest is None:
-        return values.sparkSession.createDataFrame([], "column_name string, quantile double, value double")
-    if largest <= single_task_limit:
-        qs = [float(q) for q in probs]
-        per = counts.groupBy("column_name").agg(
-            F.percentile("x", F.array(*[F.lit(q) for q in qs]), F.col("_c")).alias("_v"))
-        return per.select("column_name", F.explode(F.arrays_zip(
-            F.array(*[F.lit(q) for q in qs]).alias("quantile"), F.col("_v").alias("value"))).alias("_z")) \
-            .select("column_name", F.col("_z.quantile").alias("quantile"), F.col("_z.value").alias("value"))
-    return _ranged_quantiles(counts, probs, buckets)
-
-
-def _ranged_quantiles(counts: DataFrame, probs: Sequence[float], buckets: int) -> DataFrame:
     # Range edges from approximate quantiles of the distinct values.
     fractions = [i / buckets for i in range(1, buckets)]
     edges = counts.groupBy("column_name").agg(

@@ -14,6 +14,7 @@ import datetime as dt
 import json
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from txrisk.operators import evaluation as ev
 from txrisk.operators import features as feat
 from txrisk.operators import split, train
 from txrisk.operators.features import SCORING_FEATURES
-from txrisk.operators.materialize import materialize, sized_for_fitting
+from txrisk.operators.materialize import current_run, materialize, publish, sized_for_fitting
 from txrisk.plans import labels
 from txrisk.plans.customers import clean_transactions
 from txrisk.plans.requests import valid_score_requests
@@ -102,22 +103,27 @@ def grid_search_binary(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "model_name string, params string, mean_f1 double, best boolean")
 
 
-def _append_run_log(spark: SparkSession, data_dir: str, results: list[dict]) -> None:
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+def _append_run_log(spark: SparkSession, data_dir: str, results: list[dict], experiment: str) -> None:
+    now = dt.datetime.now(dt.timezone.utc)
     rows = []
     for r in results:
         run_id = uuid.uuid4().hex
         for key, value in r["params"].items():
-            rows.append((EXPERIMENT, run_id, r["model_name"], "param", key, float(value), now))
+            rows.append((experiment, run_id, r["model_name"], "param", key, float(value), now))
         for key in ("accuracy", "precision", "recall", "f1", "roc_auc"):
             v = r["metrics"][key]
-            rows.append((EXPERIMENT, run_id, r["model_name"], "metric", key, None if v is None else float(v), now))
+            rows.append((experiment, run_id, r["model_name"], "metric", key, None if v is None else float(v), now))
     spark.createDataFrame(rows, RUN_LOG_SCHEMA).write.mode("append").parquet(run_log_path(spark, data_dir))
 
 
-def run_binary_training(spark: SparkSession, data_dir: str) -> tuple[list[dict], DataFrame, PipelineModel]:
+def run_binary_training(spark: SparkSession, data_dir: str,
+                        experiment: str = EXPERIMENT) -> tuple[list[dict], DataFrame, PipelineModel]:
     """Whole binary job: tune, refit, evaluate, log, choose and save.
 
+    Every family's fitted model is saved under the run's own folder, and the
+    chosen one also where scoring jobs look for it, beside the test-set
+    probabilities that it gave before it was saved.
+
     Returns the per-family results, the training table and the best model.
     """
     table = binary_training_table(spark, data_dir)
@@ -133,12 +139,21 @@ def run_binary_training(spark: SparkSession, data_dir: str) -> tuple[list[dict],
     winner = max(range(len(results)), key=lambda i: (results[i]["metrics"]["f1"], -i))
     for i, r in enumerate(results):
         r["is_best"] = i == winner
-    _append_run_log(spark, data_dir, results)
+    _append_run_log(spark, data_dir, results, experiment)
+    run = uuid.uuid4().hex
+    for r in results:
+        r["model"].write().save(work_path(spark, data_dir, "models", "runs", run, r["model_name"]))
     best_model = results[winner]["model"]
+    publish(_test_probabilities(best_model, table), work_path(spark, data_dir, "models", "binary_best_scores"))
     best_model.write().overwrite().save(binary_model_path(spark, data_dir))
     return results, table, best_model
 
 
+def _test_probabilities(model: PipelineModel, table: DataFrame) -> DataFrame:
+    test_rows = table.filter(F.col("split") == "test").select("customer_id", *SCORING_FEATURES)
+    return train.binary_predictions(model, test_rows, ["customer_id"]).select("customer_id", "probability")
+
+
 def train_binary_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per family: best parameters, test metrics and whether it was chosen."""
     results, _, _ = run_binary_training(spark, data_dir)
@@ -148,39 +163,35 @@ def train_binary_models(spark: SparkSession, data_dir: str) -> DataFrame:
                                        "recall double, f1 double, roc_auc double, is_best boolean")
 
 
-def training_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_run_log(spark: SparkSession, data_dir: str, experiment: str = EXPERIMENT) -> DataFrame:
     """The run table after one more binary training run (earlier runs kept)."""
-    run_binary_training(spark, data_dir)
+    run_binary_training(spark, data_dir, experiment)
     return spark.read.schema(RUN_LOG_SCHEMA).parquet(run_log_path(spark, data_dir))
 
 
 def load_binary_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The saved best binary model; trained and saved first when absent."""
+    """The saved best binary model; trained and saved first when absent.
+
+    A model that exists but cannot be read raises its error.
+    """
     path = binary_model_path(spark, data_dir)
     try:
-        return PipelineModel.load(path)
-    except Exception:
+        spark.read.text(f"{path}/metadata")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         run_binary_training(spark, data_dir)
-        return PipelineModel.load(path)
+    return PipelineModel.load(path)
 
 
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test-set probabilities of the chosen binary model before saving and
-    after reloading it from the export path (overwritten on every run).
-
-    The model is the one the binary training job chose and saved (trained
-    first when none exists); the reload needs no training data.
-    """
-    model = load_binary_model(spark, data_dir)
-    table = binary_training_table(spark, data_dir)
-    path = work_path(spark, data_dir, "models", "binary_best_export")
-    model.write().overwrite().save(path)
-    reloaded = PipelineModel.load(path)
-    test_rows = table.filter(F.col("split") == "test").select("customer_id", *SCORING_FEATURES)
-    saved = train.binary_predictions(model, test_rows, ["customer_id"]).select(
-        "customer_id", F.col("probability").alias("probability_saved"))
-    loaded = train.binary_predictions(reloaded, test_rows, ["customer_id"]).select(
-        "customer_id", F.col("probability").alias("probability_loaded"))
+    """Test-set probabilities that the chosen binary model gave before it was
+    saved, and those of the model as it is read back."""
+    reloaded = load_binary_model(spark, data_dir)
+    saved = current_run(spark, work_path(spark, data_dir, "models", "binary_best_scores")) \
+        .withColumnRenamed("probability", "probability_saved")
+    loaded = _test_probabilities(reloaded, binary_training_table(spark, data_dir)) \
+        .withColumnRenamed("probability", "probability_loaded")
     return saved.join(loaded, "customer_id")
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -38,7 +40,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; point it at a shared folder for "
                 "intermediate tables, models and streaming checkpoints")
-        import tempfile
         root = tempfile.mkdtemp(prefix="run-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
@@ -61,38 +62,20 @@ def work_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make ``txrisk`` importable in Python workers (pandas UDF kernels).
 
-    Zips the installed package once per session into the shared folder and
-    registers it with ``addPyFile``; a no-op when the package is already
-    installed on the executors' Python path by other means.
+    Zips the installed package once per session into a file of the driver's
+    own and hands it to ``addPyFile``, from which every executor fetches it.
     """
     context_id = spark.sparkContext.applicationId
     if context_id in _SHIPPED:
         return
-    import importlib.util
-    import io
-    import zipfile
-
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    root = checkpoint_root(spark)
-    if "://" in root and not root.startswith("file:"):
-        target_dir = None
-    else:
-        target_dir = root.replace("file:", "", 1) if root.startswith("file:") else root
-    if target_dir is None or importlib.util.find_spec("txrisk") is None:
-        return
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "txrisk.zip")
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _, files in os.walk(pkg_dir):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(base, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    digest = hashlib.sha1(buf.getvalue()).hexdigest()[:12]
-    os.makedirs(target_dir, exist_ok=True)
-    path = os.path.join(target_dir, f"txrisk-{digest}.zip")
-    if not os.path.exists(path):
-        with open(path, "wb") as fh:
-            fh.write(buf.getvalue())
     spark.sparkContext.addPyFile(path)
     _SHIPPED.add(context_id)
 

@@ -38,7 +38,10 @@ def first_received(requests: DataFrame) -> DataFrame:
 def parse_bodies(requests: DataFrame) -> DataFrame:
     """Adds the nine features (as doubles) and ``reason``: NULL when valid,
     else 'null_body', 'malformed_json' or 'invalid_field:<Key>' (first bad key)."""
-    parsed = requests.withColumn("_j", F.from_json(F.col("body"), BODY_SCHEMA))
+    # As the only element of a list, a body can neither go on after its object nor hold two.
+    listed = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), T.ArrayType(BODY_SCHEMA),
+                         {"allowSingleQuotes": "false"})
+    parsed = requests.withColumn("_j", F.when(F.size(listed) == 1, F.get(listed, F.lit(0))))
     # A body that parses to no fields at all is not a usable JSON object.
     any_field = F.lit(False)
     for k in REQUEST_KEYS:
