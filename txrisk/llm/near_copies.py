@@ -9,10 +9,12 @@ by some tokens, they share that many more.  The join uses this twice:
    that merely quote common passages.
 2. The tokens of the rest are ordered from rare to frequent.  Each set's prefix
    grows with the number of candidates that it would bring, and a pair is
-   compared in full only when it shares as many tokens as the shorter extension
-   asks for.
+   compared in full only when it shares so many tokens that those beyond the
+   prefixes could make up the rest.
 
-Links then join documents into groups named by their smallest id.
+Links join documents into groups named by their smallest id.  Within a large
+group the pairs would grow with the square of its size, so each document is first
+compared with a few pivots, and then only with candidates of other groups.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txrisk.llm import tables
@@ -32,7 +34,8 @@ SHINGLE = 4
 PERCENT = 85
 FIRST_SHARED = 10  # similar sets share one token in so many within the first prefixes
 MOST_EXTRA = 12
-BLOCK_SETS = 2000
+PIVOT_TOKENS = 8
+BLOCK_SETS = 250
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -96,28 +99,68 @@ def _shared(rows: DataFrame) -> DataFrame:
     return rows.join(counts, "token")
 
 
-def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of documents that share enough tokens of their adaptive prefixes."""
+def _index(sets: DataFrame, percent: int) -> DataFrame:
+    """The tokens of each document's adaptive prefix, with the number of tokens beyond it."""
     rows = _shared(sets.select("doc_id", F.explode("tokens").alias("token"))).join(
         tables.small(sets.select("doc_id", "n")), "doc_id")
     doc = Window.partitionBy("doc_id")
     # Tokens of one document only come first, so they count but need no rows.
-    place = F.col("n") - F.count("*").over(doc) + F.row_number().over(doc.orderBy("df", "token"))
+    place = F.col("n") - F.col("common") + F.row_number().over(doc.orderBy("df", "token"))
     least = F.floor((F.col("n") * percent + 99) / 100)
     base = F.col("n") - least + 1
     cost = F.sum(F.when(F.col("place") <= base, F.col("df") - 1).otherwise(0)).over(doc)
     extra = F.least(F.lit(MOST_EXTRA), F.floor(F.log2(1 + F.col("cost"))), least - 1)
-    index = tables.saved(rows.withColumn("place", place).where(F.col("place") <= base + MOST_EXTRA)
-                         .withColumn("cost", cost).where("cost > 0").withColumn("extra", extra)
-                         .where(F.col("place") <= base + F.col("extra")).select("token", "doc_id", "n", "extra"))
-    a, b = index.alias("a"), index.alias("b")
-    size_fits = F.col("a.n") * percent <= F.col("b.n") * 100
-    # The smaller set comes first; of equal sizes, the smaller id.
-    ordered = (F.col("a.n") > F.col("b.n")) | ((F.col("a.n") == F.col("b.n")) & (F.col("a.doc_id") < F.col("b.doc_id")))
-    pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & ordered & size_fits)
-    return pairs.groupBy(F.col("a.doc_id").alias("x"), F.col("b.doc_id").alias("y")).agg(
-        F.count("*").alias("shared"), F.first(F.least("a.extra", "b.extra")).alias("extra")).where(
-        "shared > extra").select("x", "y")
+    return rows.withColumn("common", F.count("*").over(doc)).withColumn("place", place).where(F.col("place") <= base + MOST_EXTRA).withColumn("cost", cost).where(
+        "cost > 0").withColumn("beyond", least - 1 - extra).where(F.col("place") <= F.col("n") - F.col("beyond")).select(
+        "token", "doc_id", "n", "common", "beyond", "cost", F.row_number().over(doc.orderBy(F.xxhash64("token"))).alias("pick"))
+
+
+def _may_match(a: str, b: str, percent: int) -> Column:
+    """Whether two sets can be similar enough, from their sizes ``n`` and their numbers of tokens that others have too."""
+    return F.least(f"{a}.common", f"{b}.common") * (100 + percent) >= (F.col(f"{a}.n") + F.col(f"{b}.n")) * percent
+
+
+def _pivot_pairs(index: DataFrame, percent: int) -> DataFrame:
+    """Each document with two pivots for some of its prefix tokens, so that pairs grow with the documents only.
+
+    One pivot has the costliest prefix among the token's documents: it has few
+    tokens of its own, as the text has from which the others were made.  The
+    other pivot is a random one.
+    """
+    own = F.struct("doc_id", "n", "common")
+    pivots = index.groupBy("token").agg(
+        F.max_by(own, F.struct("cost", "doc_id")).alias("central"),
+        F.max_by(own, F.struct(F.xxhash64("doc_id", "token"), "doc_id")).alias("random"))
+    met = index.where(F.col("pick") <= PIVOT_TOKENS).join(pivots, "token").select(
+        own.alias("own"), F.explode(F.array("central", "random")).alias("pivot")).where(
+        (F.col("own.doc_id") != F.col("pivot.doc_id")) & _may_match("own", "pivot", percent))
+    return met.select(F.least("own.doc_id", "pivot.doc_id").alias("x"), F.greatest("own.doc_id", "pivot.doc_id").alias("y")).distinct()
+
+
+def _pairs_between(index: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs of documents in different groups that share enough tokens of their adaptive prefixes.
+
+    Groups meet first, so that the members of one group never do.  Of two groups
+    that may match, the one with the smaller set has few tokens of its own, so
+    only such groups look for others.
+    """
+    placed = tables.saved(index.join(tables.small(groups), index["doc_id"] == groups["id"], "left").select(
+        "token", F.coalesce("component", "doc_id").alias("component"), "doc_id", "n", "common", "beyond"))
+    met = placed.groupBy("token", "component").agg(F.min("n").alias("n"), F.max("common").alias("common")).withColumn(
+        "looks", F.col("common") * (100 + percent) >= F.col("n") * 2 * percent)
+    once = ~F.col("b.looks") | (F.col("a.component") < F.col("b.component"))
+    meetings = met.where("looks").alias("a").join(met.alias("b"), (F.col("a.token") == F.col("b.token")) & (
+        F.col("a.component") != F.col("b.component")) & once & _may_match("a", "b", percent)).select(
+        "a.token", F.col("a.component").alias("component_x"), F.col("b.component").alias("component_y"))
+    side = lambda name: placed.select(
+        "token", F.col("component").alias(f"component_{name}"), F.struct("doc_id", "n", "common", "beyond").alias(name))
+    pairs = meetings.join(side("x"), ["token", "component_x"]).join(side("y"), ["token", "component_y"]).where(
+        _may_match("x", "y", percent))
+    return pairs.groupBy(F.least("x.doc_id", "y.doc_id").alias("x"), F.greatest("x.doc_id", "y.doc_id").alias("y")).agg(
+        # What the shorter prefix leaves out may all be shared.
+        (F.count("*") + F.first(F.greatest("x.beyond", "y.beyond"))).alias("most"),
+        F.first(F.col("x.n") + F.col("y.n")).alias("sizes")).where(
+        F.col("most") * (100 + percent) >= F.col("sizes") * percent).select("x", "y")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -195,8 +238,10 @@ def near_copy_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCEN
         F.col("shared") > F.floor(F.col("n") / FIRST_SHARED)).select("doc_id").distinct())
     sets = tables.saved(_sets(docs.join(tables.small(left), "doc_id", "left_semi"), size, percent, whole=True).select(
         "doc_id", "n", "tokens"))
-    links = tables.saved(_similar(tables.saved(_candidates(sets, percent)), sets, percent))
-    groups = smallest_reachable(links)
+    index = tables.saved(_index(sets, percent))
+    groups = smallest_reachable(tables.saved(_similar(tables.saved(_pivot_pairs(index, percent)), sets, percent)))
+    links = _similar(tables.saved(_pairs_between(index, groups, percent)), sets, percent)
+    groups = smallest_reachable(groups.toDF("x", "y").union(links))
     return members.join(groups, members["class_id"] == groups["id"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "class_id", "doc_id").alias("component_id"))
 
