@@ -41,6 +41,18 @@ def test_rfm_reference_rows(spark):
     assert tuple(modal[1][1:]) == (0, 1, 1, 2024) and tuple(modal[2][1:]) == (0, 5, 1, 2024)
 
 
+def test_customer_features_take_column_names(spark):
+    df = tx(spark, [(1, 100.0, "2024-01-01 05:00:00"), (1, 200.0, "2024-01-10 09:00:00"), (2, None, "2024-01-05"),
+                    (2, 60.0, None), (None, 7.0, "2024-01-20")])
+    other = df.withColumnsRenamed({"customer_id": "CustomerId", "amount": "Amount", "event_time": "StartTime"})
+    names = {"key": "CustomerId", "amount": "Amount", "time": "StartTime"}
+    rows = lambda table: sorted(map(tuple, table.collect()))
+    assert rows(features.customer_rfm(other, **names)) == rows(features.customer_rfm(df))
+    assert rows(features.behaviour_features(other, **names)) == rows(features.behaviour_features(df))
+    assert rows(features.customer_modal_time(other, "CustomerId", "StartTime")) == rows(features.customer_modal_time(df))
+    assert features.customer_first_row(other, key="CustomerId").columns[0] == "CustomerId"
+
+
 def test_recency_floors_elapsed_time_and_null_key_sets_snapshot(spark):
     df = tx(spark, [(1, 1.0, "2024-01-01 23:00:00"), (2, 1.0, "2024-01-02 01:00:00"),
                     (3, None, "2024-01-01 00:00:00"), (None, 5.0, "2024-01-02 01:00:00")])
@@ -278,3 +290,11 @@ def test_duplicate_report_sees_moved_nulls(spark):
     assert set(got) == {1, 2}
     assert (got[1]["stored_rows"], got[1]["versions"], got[1]["changed"]) == (2, 1, False)
     assert (got[2]["stored_rows"], got[2]["versions"], got[2]["changed"]) == (2, 2, True)
+
+
+def test_auc_of_scores_crowded_near_zero(spark):
+    scores = [(1, i % 3 == 0, (i * 37 % 2000) / 1e7) for i in range(2000)] + [(1, True, 0.9), (1, False, 0.9), (1, True, 1.0)]
+    df = spark.createDataFrame([(g, int(a), p) for g, a, p in scores], "g int, actual int, probability double")
+    hits, misses = ([p for _, a, p in scores if bool(a) == want] for want in (True, False))
+    wins = sum((h > m) + 0.5 * (h == m) for h in hits for m in misses)
+    assert evaluation.roc_auc(df, ["g"]).first()["auc"] == pytest.approx(wins / (len(hits) * len(misses)), abs=1e-12)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-AUC_BANDS = 1024
+AUC_BANDS = 256
 
 
 def safe_ratio(num: Column, den: Column) -> Column:
@@ -89,8 +89,11 @@ def roc_auc(preds: DataFrame, group: Sequence[str]) -> DataFrame:
     # Negatives scored below each distinct score: running sums inside
     # probability ranges plus the totals of the lower ranges, so no window
     # holds all of a model's scores at once.
-    by_score = by_score.withColumn(
-        "_band", F.least(F.greatest(F.floor(F.col("probability") * AUC_BANDS), F.lit(0)), F.lit(AUC_BANDS - 1)))
+    # The ranges hold about equally many scores, wherever a model puts most of them.
+    cuts = by_score.groupBy(*group).agg(F.percentile_approx(
+        "probability", [i / AUC_BANDS for i in range(1, AUC_BANDS)]).alias("_cuts"))
+    by_score = by_score.join(cuts, list(group)).withColumn(
+        "_band", F.size(F.filter("_cuts", lambda cut: cut < F.col("probability")))).drop("_cuts")
     below = Window.partitionBy(*group, "_band").orderBy("probability").rowsBetween(Window.unboundedPreceding, -1)
     by_score = by_score.withColumn("_neg_in", F.coalesce(F.sum("_neg").over(below), F.lit(0)))
     bands = by_score.groupBy(*group, "_band").agg(F.sum("_neg").alias("_band_neg"))

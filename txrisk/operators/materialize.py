@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txrisk.session import checkpoint_root
 
@@ -22,6 +23,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def broadcast_if_small(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """A narrow written table, marked for broadcast when it has at most ``most_rows`` rows.
+
+    A hot join key then costs no shuffle; a larger table is joined by a shuffle.
+    """
+    return F.broadcast(df) if df.count() <= most_rows else df
+
+
 def sized_for_fitting(df: DataFrame, rows_per_partition: int = 50_000) -> DataFrame:
     """Write ``df`` once with a partition count that follows its size.
 

@@ -20,6 +20,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from txrisk.operators.materialize import broadcast_if_small, materialize
 from txrisk.operators.quantiles import exact_quantiles, long_values
 
 
@@ -114,14 +115,15 @@ def string_codes(df: DataFrame, key: str, columns: Sequence[str], missing_text:
     ``missing_text`` before coding.  Returns ``key`` and ``<column>_code``.
 
     The code table is built from distinct values per column (a grouped,
-    partially aggregated job) and joined back on (column, text).
+    partially aggregated job) and joined back on (column, text), by broadcast
+    while it is small, since one text may belong to most rows.
     """
     texts = df.select(key, F.explode(F.array(*[
         F.struct(F.lit(c).alias("_col"), F.coalesce(F.col(c).cast("string"), F.lit(missing_text)).alias("_txt"))
         for c in columns])).alias("_v")).select(key, "_v.*")
     distinct = texts.select("_col", "_txt").distinct()
     codes = distinct.withColumn("_code", F.row_number().over(Window.partitionBy("_col").orderBy("_txt")) - 1)
-    coded = texts.join(codes, ["_col", "_txt"])
+    coded = texts.join(broadcast_if_small(materialize(codes)), ["_col", "_txt"])
     return coded.groupBy(key).pivot("_col", list(columns)).agg(F.first("_code")) \
         .select(key, *[F.col(c).cast("double").alias(f"{c}_code") for c in columns])
 

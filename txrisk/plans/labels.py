@@ -36,7 +36,8 @@ SEED = 42
 def customer_raw_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: the nine unscaled behaviour numbers (RFM and modal time)
     plus the string codes of the customer's first row."""
-    clean = materialize(clean_transactions(spark, data_dir))
+    clean = materialize(clean_transactions(spark, data_dir).select(
+        "customer_id", "transaction_id", "amount", "event_time", "ingested_at", *CODED_COLUMNS))
     rfm = features.customer_rfm(clean)
     modal = features.customer_modal_time(clean)
     first = features.customer_first_row(clean)

@@ -218,7 +218,7 @@ def batch_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_all_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of every customer from their own transactions' nine raw features."""
     model = load_binary_model(spark, data_dir)
-    clean = materialize(clean_transactions(spark, data_dir))
+    clean = materialize(clean_transactions(spark, data_dir).select("customer_id", "amount", "event_time"))
     raw = feat.customer_rfm(clean).join(feat.customer_modal_time(clean), "customer_id")
     scores = materialize(score_features(model, raw, ["customer_id"]))
     scores.write.mode("overwrite").parquet(work_path(spark, data_dir, "customer_scores"))
