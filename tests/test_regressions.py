@@ -35,6 +35,26 @@ def test_a_file_that_lands_days_late_is_kept(spark, sf0001, scratch):
     assert got.count() == want.count() and got.exceptAll(want.select(got.columns)).isEmpty()
 
 
+def test_a_batch_rewrites_only_its_blocks_and_can_be_replayed(spark, scratch):
+    # Made-up versions of three transactions in two blocks of ids.
+    def batch(rows):
+        frame = spark.createDataFrame(rows, "transaction_id long, amount double, ingested string")
+        return frame.select(*[
+            F.col("ingested").cast("timestamp").alias(f.name) if f.name == "ingested_at"
+            else F.col(f.name) if f.name in frame.columns else F.lit(None).cast(f.dataType).alias(f.name)
+            for f in tables.TRANSACTIONS_SCHEMA.fields])
+
+    table = os.path.join(scratch, "clean")
+    far = ingest.BLOCK_IDS + 1
+    ingest.upsert_batch(batch([(1, 1.0, "2024-03-02"), (2, 2.0, "2024-03-02"), (far, 3.0, "2024-03-02")]), 0, table)
+    second = batch([(1, 9.0, "2024-03-01"), (2, 5.0, "2024-03-03"), (2, 5.0, "2024-03-03")])
+    for _ in range(2):
+        ingest.upsert_batch(second, 1, table)
+        got = {r["transaction_id"]: r["amount"] for r in ingest.current_state(spark, table).collect()}
+        assert got == {1: 1.0, 2: 5.0, far: 3.0}
+    assert [f for f in os.listdir(os.path.join(table, "micro_batch=1")) if f.startswith("block=")] == ["block=0"]
+
+
 def test_a_correction_without_customer_keeps_the_snapshot(spark, scratch):
     # Made-up rows: the newest event has no customer and is corrected later.
     row = lambda i, customer, event, day, amount: dict(

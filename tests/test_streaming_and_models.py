@@ -42,7 +42,7 @@ def test_ingest_and_rfm_survive_restarts(spark, sf0001, scratch):
     assert list(got.columns) == list(want.columns)
     assert got[["customer_id", "recency", "frequency"]].equals(want[["customer_id", "recency", "frequency"]])
     assert (got["monetary"] - want["monetary"]).abs().max() < 1e-6
-    clean = ingest.current_state(spark, os.path.join(work, "log")).count()
+    clean = ingest.current_state(spark, os.path.join(work, "clean")).count()
     assert clean == clean_transactions(raw).count()
 
 
