@@ -134,22 +134,49 @@ def test_near_copies_equal_brute_force(spark, odd_docs, no_docs):
     passage = " ".join(f"p{i}" for i in range(60))
     texts += [f"{passage} {' '.join(f'u{k}_{i}' for i in range(40))}" for k in range(30)]
     docs = odd_docs.select("doc_id", "text").union(spark.createDataFrame([(i + 10, t) for i, t in enumerate(texts)], "doc_id long, text string"))
-    sets = {}
-    for r in docs.collect():
-        words = re.findall(r"[^\x20\x09-\x0D]+", (r["text"] or "").lower())
-        sets[r["doc_id"]] = set(zip(*(words[k:] for k in range(4)))) if len(words) > 3 else {tuple(words)} if words else set()
-    group = {i: i for i in sets}
-    for _ in range(10):
-        for a, b in itertools.combinations(sets, 2):
-            both = len(sets[a] & sets[b])
-            if both and 100 * both >= 85 * len(sets[a] | sets[b]):
-                group[a] = group[b] = min(group[a], group[b])
+    sets, group = near_copies_by_force(docs)
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_copies.near_copy_groups(docs).collect()}
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
     assert got[2][1] == 1
     assert near_copies.near_copy_groups(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_near_copies_around_texts_that_are_missing(spark, seed):
+    """Pairs of edited copies lie on both sides of the limit, and groups meet groups."""
+    rng = random.Random(seed)
+    texts = []
+    for kind in range(3):
+        base = [f"{kind}_{i}" for i in range(150)]
+        variant = base[:110] + [f"v{kind}_{i}" for i in range(rng.choice([12, 40]))]
+        for _ in range(70):
+            copy = list(rng.choice([base, base, variant]))
+            for at in rng.sample(range(len(copy)), rng.choice([1, 2, 2, 3, 4])):
+                copy[at] = f"x{rng.randrange(10_000)}"
+            texts.append(" ".join(copy))
+    rng.shuffle(texts)
+    docs = tables.saved(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    _, group = near_copies_by_force(docs)
+    assert 10 < len(set(group.values())) < len(texts) - 10
+    assert {r["doc_id"]: r["component_id"] for r in near_copies.near_copy_groups(docs).collect()} == group
+
+
+def near_copies_by_force(docs):
+    """Shingle sets and smallest reachable ids, from all pairs."""
+    sets = {}
+    for r in docs.collect():
+        words = re.findall(r"[^\x20\x09-\x0D]+", (r["text"] or "").lower())
+        sets[r["doc_id"]] = set(zip(*(words[k:] for k in range(4)))) if len(words) > 3 else {tuple(words)} if words else set()
+    links = [(a, b) for a, b in itertools.combinations(sets, 2)
+             if sets[a] & sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    group, before = {i: i for i in sets}, None
+    while group != before:
+        before = dict(group)
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    return sets, group
+
+
 def test_mix_meets_targets(spark, no_docs):
     sizes = [(i, s, (i * 37) % 300) for i, s in enumerate(["a"] * 900 + ["b"] * 300 + [None] * 60)]
     data = tables.saved(spark.createDataFrame(sizes + [(9999, "c", 0)], "doc_id long, source string, size long"))

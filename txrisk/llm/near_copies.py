@@ -137,30 +137,73 @@ def _pivot_pairs(index: DataFrame, percent: int) -> DataFrame:
     return met.select(F.least("own.doc_id", "pivot.doc_id").alias("x"), F.greatest("own.doc_id", "pivot.doc_id").alias("y")).distinct()
 
 
-def _pairs_between(index: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of documents in different groups that share enough tokens of their adaptive prefixes.
-
-    Groups meet first, so that the members of one group never do.  Of two groups
-    that may match, the one with the smaller set has few tokens of its own, so
-    only such groups look for others.
+def _near_groups(index: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Documents with the other groups (``component``) in which they may have a match.
+
+    Groups meet by the tokens of their members' adaptive prefixes, so that the
+    members of one group never do.  Of two groups, the documents of the one with
+    fewer members ask the other as a whole: a match must share enough tokens with
+    all its members taken together.  Of two groups that may match, the one with the
+    smaller set has few tokens of its own, so only such groups look for others.
     """
-    placed = tables.saved(index.join(tables.small(groups), index["doc_id"] == groups["id"], "left").select(
-        "token", F.coalesce("component", "doc_id").alias("component"), "doc_id", "n", "common", "beyond"))
-    met = placed.groupBy("token", "component").agg(F.min("n").alias("n"), F.max("common").alias("common")).withColumn(
-        "looks", F.col("common") * (100 + percent) >= F.col("n") * 2 * percent)
+    members = tables.saved(groups.join(groups.groupBy("component").agg(F.count("*").alias("members")), "component"))
+    placed = tables.saved(index.join(tables.small(members), index["doc_id"] == members["id"], "left").select(
+        "token", F.coalesce("component", "doc_id").alias("component"), F.coalesce("members", F.lit(1)).alias("members"),
+        "doc_id", "n", "common", "beyond"))
+    met = placed.groupBy("token", "component").agg(
+        F.first("members").alias("members"), F.min("n").alias("n"), F.max("common").alias("common"),
+        F.max("beyond").alias("beyond")).withColumn("looks", F.col("common") * (100 + percent) >= F.col("n") * 2 * percent)
     once = ~F.col("b.looks") | (F.col("a.component") < F.col("b.component"))
+    whole = lambda side: F.struct(*[f"{side}.{c}" for c in ("members", "component", "n", "common", "beyond")])
     meetings = met.where("looks").alias("a").join(met.alias("b"), (F.col("a.token") == F.col("b.token")) & (
         F.col("a.component") != F.col("b.component")) & once & _may_match("a", "b", percent)).select(
-        "a.token", F.col("a.component").alias("component_x"), F.col("b.component").alias("component_y"))
-    side = lambda name: placed.select(
-        "token", F.col("component").alias(f"component_{name}"), F.struct("doc_id", "n", "common", "beyond").alias(name))
-    pairs = meetings.join(side("x"), ["token", "component_x"]).join(side("y"), ["token", "component_y"]).where(
-        _may_match("x", "y", percent))
-    return pairs.groupBy(F.least("x.doc_id", "y.doc_id").alias("x"), F.greatest("x.doc_id", "y.doc_id").alias("y")).agg(
+        "a.token", F.least(whole("a"), whole("b"))["component"].alias("component"), F.greatest(whole("a"), whole("b")).alias("other"))
+    own = F.struct("doc_id", "n", "common", "beyond").alias("own")
+    asked = meetings.join(placed.select("token", "component", own), ["token", "component"]).where(
+        _may_match("own", "other", percent))
+    return asked.groupBy("own.doc_id", "other.component").agg(
         # What the shorter prefix leaves out may all be shared.
-        (F.count("*") + F.first(F.greatest("x.beyond", "y.beyond"))).alias("most"),
-        F.first(F.col("x.n") + F.col("y.n")).alias("sizes")).where(
-        F.col("most") * (100 + percent) >= F.col("sizes") * percent).select("x", "y")
+        (F.count("*") + F.max(F.greatest("own.beyond", "other.beyond"))).alias("most"),
+        F.min(F.col("own.n") + F.col("other.n")).alias("sizes")).where(
+        F.col("most") * (100 + percent) >= F.col("sizes") * percent).select("doc_id", "component")
+
+
+def _links_between(near: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links from documents to other groups near them, enough to join all that belong together.
+
+    A group's centre holds the tokens that most of its members have, and each
+    set is told by its differences from the centre.  Two sets differ at most by
+    both their differences together.  So the member nearest to the centre either
+    matches for certain, or a match must share some of the differences, which
+    also gives the exact similarity.
+    """
+    members = sets.join(tables.small(groups), sets["doc_id"] == groups["id"], "left").select(
+        F.coalesce("component", "doc_id").alias("component"), "doc_id", "n", "tokens").join(
+        tables.small(near.select("component").distinct()), "component", "left_semi")
+    sizes = tables.saved(members.groupBy("component").agg(F.count("*").alias("members")))
+    most = members.select("component", F.explode("tokens").alias("token")).groupBy("component", "token").agg(
+        F.count("*").alias("holders")).join(tables.small(sizes), "component").where("2 * holders > members")
+    # Copies of a large group's centre, so that its members need not come to one task.
+    parts = F.ceil(F.col("members") / BLOCK_SETS)
+    centres = sizes.join(most.groupBy("component").agg(F.collect_list("token").alias("centre")), "component", "left").select(
+        "component", F.coalesce("centre", F.array().cast("array<bigint>")).alias("centre"),
+        F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"))
+    asking = near.join(sets, "doc_id").select("component", "doc_id", "n", "tokens", F.lit(True).alias("asks"))
+    placed = members.withColumn("asks", F.lit(False)).unionByName(asking).join(tables.small(sizes), "component").withColumn(
+        "part", F.pmod(F.xxhash64("doc_id"), parts)).join(centres, ["component", "part"])
+    apart = tables.saved(placed.select("component", "doc_id", "n", "asks", F.concat(
+        F.array_except("tokens", "centre"), F.array_except("centre", "tokens")).alias("differences")).withColumn(
+        "excess", F.size("differences") * (100 + percent) - F.col("n") * (100 - percent)))
+    nearest = apart.where("NOT asks").groupBy("component").agg(F.min(F.struct("excess", "doc_id")).alias("nearest"))
+    asked = apart.where("asks").join(nearest, "component")
+    certain = F.col("excess") + F.col("nearest.excess") <= 0
+    told = lambda rows, name: rows.select(
+        "component", F.explode("differences").alias("token"), F.struct("doc_id", "excess").alias(name))
+    shared = told(asked.where(~certain), "x").join(told(apart.where("NOT asks"), "y"), ["component", "token"])
+    found = shared.groupBy("x", "y").agg(F.count("*").alias("both")).where(
+        F.col("x.excess") + F.col("y.excess") <= F.col("both") * 2 * (100 + percent))
+    return asked.where(certain).select(F.col("doc_id").alias("x"), F.col("nearest.doc_id").alias("y")).union(
+        found.select("x.doc_id", "y.doc_id"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -240,7 +283,8 @@ def near_copy_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCEN
         "doc_id", "n", "tokens"))
     index = tables.saved(_index(sets, percent))
     groups = smallest_reachable(tables.saved(_similar(tables.saved(_pivot_pairs(index, percent)), sets, percent)))
-    links = _similar(tables.saved(_pairs_between(index, groups, percent)), sets, percent)
+    near = tables.saved(_near_groups(index, groups, percent))
+    links = tables.saved(_links_between(near, groups, sets, percent))
     groups = smallest_reachable(groups.toDF("x", "y").union(links))
     return members.join(groups, members["class_id"] == groups["id"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "class_id", "doc_id").alias("component_id"))
