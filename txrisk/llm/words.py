@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 
 WORD = "[^ \\t-\\r]+"
 BLANKS = " \t\n\v\f\r"
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 250_000
 
 _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -34,7 +34,7 @@ def scramble(x: np.ndarray) -> np.ndarray:
 
 
 def slices(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
-    """The batch in pieces of a few megabytes of text, or of one longer text."""
+    """The batch in pieces of a quarter of a megabyte of text, or of one longer text."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     at, done = 0, 0
     while at < batch.num_rows:
