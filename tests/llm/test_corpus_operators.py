@@ -218,6 +218,17 @@ def test_chain_finds_what_patterns_miss():
     assert found == [[("phone", "(646) 555-0111")], [("secret", "0cc175b9c0f1b6a831c399e269772661a0b1c2d3")], [], [], []]
 
 
+@pytest.mark.parametrize("gap", [" ", ", ", ",", "\n", "; "])
+def test_neighbouring_phone_numbers_stay_apart(gap):
+    # Made-up numbers; one with a country code is found by a fixed pattern.
+    for numbers in (["212-555-0123", "415-555-0134"], ["(212) 555-0123", "(415) 555-0134", "(646) 555-0111"],
+                    ["555-0123", "555-0199"], ["030 901820", "0170 5550143"], ["415-555-0134", "+1 (212) 555-0123"]):
+        text = f"call {gap.join(numbers)} today"
+        [spans] = pii.find_spans([text], pii.default_chain())
+        assert sorted(text[s["start"]:s["end"]] for s in spans) == sorted(numbers)
+        assert pii.mask(text, spans) == f"call {gap.join(['[PHONE]'] * len(numbers))} today"
+
+
 def test_viterbi_equals_trying_all_labels():
     rng = np.random.default_rng(3)
     n = len(pii.LABELS)

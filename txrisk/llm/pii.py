@@ -10,6 +10,7 @@ apart into short runs of such words; all runs of a batch are decoded together.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import cache
 
@@ -34,6 +35,8 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TELLING = re.compile("[0-9@]")
 _BLANK = re.compile("[ \\t-\\r]")
+# A list mark between two numbers; a comma after fewer digits may belong to one number.
+_BETWEEN = re.compile(r"(?<=[0-9]{4})[,;|](?=[+(0-9])")
 
 # Sentences made up for training; marked spans are not real data.
 LABELLED = """
@@ -122,7 +125,7 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def telling_words(text: str) -> list[tuple[int, int]]:
-    """Places of the words that hold a digit or an at sign."""
+    """Places of the words that hold a digit or an at sign; numbers listed without blanks are words of their own."""
     found, hit = [], _TELLING.search(text)
     while hit:
         start = hit.start()
@@ -130,6 +133,9 @@ def telling_words(text: str) -> list[tuple[int, int]]:
             start -= 1
         blank = _BLANK.search(text, hit.end())
         end = blank.start() if blank else len(text)
+        for mark in _BETWEEN.finditer(text, start, end):
+            found.append((start, mark.start()))
+            start = mark.end()
         found.append((start, end))
         hit = _TELLING.search(text, end)
     return found
@@ -249,23 +255,72 @@ def default_chain() -> Chain:
     return train(LABELLED.strip().split("\n"), turns=60)
 
 
-_TRIM = {"phone": re.compile(r"[+(]?[0-9].*[0-9]", re.S)}
+_NUMBER = re.compile(r"[+(]?[0-9].*[0-9]", re.S)
 _PLAIN = re.compile(r"[A-Za-z0-9].*[A-Za-z0-9]", re.S)
+_PART = re.compile(r"[^ \t-\r,;/|]+")
+_NEXT_ITEM = re.compile(r"[\n\r,;|]")
 
 
-def chain_spans(texts: list[str], chain: Chain) -> list[list[tuple[str, int, int]]]:
-    """Spans that the chain finds; neighbouring words of one kind make one span."""
+def phone_numbers(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """Places of the numbers in a row of phone numbers, of 6 to 15 digits each.
+
+    Of all ways to cut the row at blanks and list marks, the best leaves out the
+    fewest digits, then keeps list items and long parts in numbers of their own,
+    and then has numbers of about ten digits.
+    """
+    parts = [(*m.span(), n) for m in _PART.finditer(text, start, end) if (n := len(_digits(m[0])))]
+    # The least cost up to each part, and where the number that ends there begins (its own end: left out).
+    best, begins = [0], [0]
+    for i, (_, stop, n) in enumerate(parts):
+        cost, begin = best[i] + 1_000_000 * n, i + 1
+        digits, long, items = 0, 0, 0
+        for k in range(i, -1, -1):
+            digits += parts[k][2]
+            if digits > 15:
+                break
+            long += parts[k][2] >= 7
+            items += k < i and bool(_NEXT_ITEM.search(text, parts[k][1], parts[k + 1][0]))
+            own = best[k] + 1000 * (items + max(long - 1, 0)) + (digits - 10) ** 2
+            if digits >= 6 and own < cost:
+                cost, begin = own, k
+        best.append(cost)
+        begins.append(begin)
+    found, i = [], len(parts)
+    while i:
+        if begins[i] < i:
+            found.append(_NUMBER.search(text, parts[begins[i]][0], parts[i - 1][1]).span())
+        i = min(begins[i], i - 1)
+    return found[::-1]
+
+
+def _clear(taken: list[tuple[int, int]], start: int, end: int) -> list[tuple[int, int]]:
+    """The parts of a place that lie outside of the ``taken`` ones, which are in order and apart."""
+    found, i = [], bisect_right(taken, start, key=lambda x: x[1])
+    while i < len(taken) and taken[i][0] < end:
+        if start < taken[i][0]:
+            found.append((start, taken[i][0]))
+        start, i = taken[i][1], i + 1
+    return found + [(start, end)] * (start < end)
+
+
+def chain_spans(texts: list[str], chain: Chain, taken: list[list[tuple[int, int]]]) -> list[list[tuple[str, int, int]]]:
+    """Spans that the chain finds outside of the ``taken`` places of each text.
+
+    Neighbouring words of one kind make one span, but each phone number has its own.
+    """
     words = [telling_words(t) for t in texts]
     starts = [s for t, w in zip(texts, words) for s in runs(t, w)]
     out: list[list[tuple[str, int, int]]] = [[] for _ in texts]
     if not starts:
         return out
     found = chain.emissions([features(t, w, i) for t, w in zip(texts, words) for i in range(len(w))])
-    labels, at = chain.decode(found, np.flatnonzero(starts)), 0
-    for text, own, spans in zip(texts, words, out):
+    labels, at, phone = chain.decode(found, np.flatnonzero(starts)), 0, LABELS.index("phone")
+    for text, own, spans, fixed in zip(texts, words, out, taken):
         joined, previous = [], 0
         for i, (start, end) in enumerate(own):
             label = int(labels[at + i])
+            if label not in (0, phone) and _clear(fixed, start, end) != [(start, end)]:
+                label = 0
             if label and label == previous and not starts[at + i]:
                 joined[-1] = (label, joined[-1][1], end)
             elif label:
@@ -273,22 +328,25 @@ def chain_spans(texts: list[str], chain: Chain) -> list[list[tuple[str, int, int
             previous = label
         at += len(own)
         for label, start, end in joined:
-            core = _TRIM.get(LABELS[label], _PLAIN).search(text, start, end)
-            if core and (LABELS[label] != "phone" or 6 <= len(_digits(core[0])) <= 15):
+            if label == phone:
+                spans += [("phone", *x) for part in _clear(fixed, start, end) for x in phone_numbers(text, *part)]
+            elif core := _PLAIN.search(text, start, end):
                 spans.append((LABELS[label], *core.span()))
     return out
 
 
 def find_spans(texts: list[str], chain: Chain) -> list[list[dict]]:
     """All spans of each text by kind and start; the chain's stay clear of the patterns'."""
+    fixed = [pattern_spans(t) if _TELLING.search(t) else [] for t in texts]
+    taken: list[list[tuple[int, int]]] = [[] for _ in texts]
+    for own, places in zip(fixed, taken):
+        for start, end in sorted(x[1:] for x in own):
+            if places and start <= places[-1][1]:
+                start, end = places[-1][0], max(end, places.pop()[1])
+            places.append((start, end))
     out = []
-    for text, more in zip(texts, chain_spans(texts, chain)):
-        fixed = pattern_spans(text) if _TELLING.search(text) else []
-        taken = sorted((s, e) for _, s, e in fixed)
-        ends = np.maximum.accumulate([e for _, e in taken]) if taken else np.zeros(0, np.int64)
-        # No fixed span that starts before the end of an added one may reach beyond its start.
-        free = lambda s, e: not (n := np.searchsorted([x for x, _ in taken], e)) or ends[n - 1] <= s
-        spans = [(*x, True) for x in fixed] + [(*x, False) for x in more if free(*x[1:])]
+    for own, more in zip(fixed, chain_spans(texts, chain, taken)):
+        spans = [(*x, True) for x in own] + [(*x, False) for x in more]
         spans.sort(key=lambda x: (KINDS.index(x[0]), x[1]))
         out.append([dict(zip(("kind", "start", "end", "by_pattern"), x)) for x in spans])
     return out
