@@ -262,6 +262,18 @@ def test_quality_counts_and_verdicts(spark, odd_docs, no_docs):
     assert quality.keep_good(no_docs).count() == 0
 
 
+def test_one_repetition_never_rejects_a_text(spark):
+    rng = random.Random(10)
+    new = lambda n: " ".join(f"w{rng.randrange(10**9)}" for _ in range(n))
+    line, long_line, phrase = new(9), new(20), new(8)
+    usual = [(i, new(80), "en", "a") for i in range(60)]
+    once_more = [(100, f"{line}\n{new(50)}\n{line}", "en", "a"), (101, f"{long_line}\n{new(45)}\n{long_line}", "en", "a"),
+                 (102, f"{phrase} {new(20)} {phrase} {new(20)}", "en", "a")]
+    often = [(200, "\n".join([line] * 5 + [new(10) for _ in range(6)]), "en", "a")]
+    docs = spark.createDataFrame(usual + once_more + often, "doc_id long, text string, lang string, source string")
+    assert {r["doc_id"] for r in quality.keep_good(docs).collect()} == {i for i, *_ in usual + once_more}
+
+
 def test_archive_records_refer_to_their_response(spark):
     page = "<html lang='en'><head><title>A &amp; B</title></head><body><p>One <b>two</b></p><script>x<y</script>three<!-- open"
     rows = spark.createDataFrame([

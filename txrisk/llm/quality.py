@@ -5,11 +5,14 @@ counts of logarithmic value bands form quantile sketches: they are exact to a
 fixed relative error, merge by addition and do not depend on how rows are
 dealt out.  A document is kept when its figures lie within fences around the
 quartiles of its language and source; a source with few documents leans on its
-language.
+language.  One repetition makes up a large share of a short text, so the fences
+for repetitions leave room for one in every text.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txrisk.llm import tables
-from txrisk.llm.words import BLANKS, Words, slices
+from txrisk.llm.words import BLANKS, WORD, Words, slices
 from txrisk.session import ship_package
 
 LEAST_WORDS = 50
@@ -34,7 +37,11 @@ PRIOR_DOCUMENTS = 50
 # Figure -> the least spread between quartiles that its fences assume.
 SPREADS = {"word_length": 0.4, "symbols": 0.03, "repeated": 0.05, "repeated_lines": 0.1}
 
+# Words of a phrase that any text may say twice.
+PHRASE = 6
+
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
+_ALL_COUNTS = (*COUNTS, "n_repeated_line_words")
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS.encode()))
 
 
@@ -52,20 +59,22 @@ def repeated_words(words: Words, size: int = REPEAT_WINDOW) -> np.ndarray:
     return np.bincount(words.text[covered], minlength=words.texts)
 
 
-def line_counts(text: str) -> tuple[int, int]:
-    """Lines that hold a word, and how many of them equal an earlier one."""
+def line_counts(text: str) -> tuple[int, int, int]:
+    """Lines that hold a word, how many of them equal an earlier one, and the words of the longest such line."""
     lines = [x for x in text.split("\n") if x.strip(BLANKS)]
-    return len(lines), len(lines) - len(set(lines))
+    again = len(lines) - len(set(lines))
+    longest = max(len(re.findall(WORD, x)) for x, n in Counter(lines).items() if n > 1) if again else 0
+    return len(lines), again, longest
 
 
 def with_counts(df: DataFrame, text: str = "text", keep_text: bool = False) -> DataFrame:
-    """Replace the text by its counts (``COUNTS``); a null text counts as empty.
+    """Replace the text by its counts (``COUNTS`` and ``n_repeated_line_words``); a null text counts as empty.
 
     Other columns stay; those named like a count are replaced.  With
     ``keep_text`` the text stays as it is.
     """
     ship_package(df.sparkSession)
-    keep = [c for c in df.columns if c not in COUNTS and (keep_text or c != text)]
+    keep = [c for c in df.columns if c not in _ALL_COUNTS and (keep_text or c != text)]
     read = tables.free_name(df, "read_text")
     rows = df.select(*[F.col(f"`{c}`") for c in keep], F.coalesce(F.col(text), F.lit("")).alias(read))
 
@@ -76,11 +85,11 @@ def with_counts(df: DataFrame, text: str = "text", keep_text: bool = False) -> D
                 words = Words(texts)
                 lines = np.array([line_counts(x) for x in texts.to_pylist()], np.int64)
                 found = [words.count, words.sums(words.inside & ((words.data & 0xC0) != 0x80)),
-                         words.sums(_IS_SYMBOL[words.data]), lines[:, 1], repeated_words(words), lines[:, 0]]
+                         words.sums(_IS_SYMBOL[words.data]), lines[:, 1], repeated_words(words), lines[:, 0], lines[:, 2]]
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.columns[:len(keep)], *(pa.array(x.astype(np.int64)) for x in found)], names=[*keep, *COUNTS])
+                    [*batch.columns[:len(keep)], *(pa.array(x.astype(np.int64)) for x in found)], names=[*keep, *_ALL_COUNTS])
 
-    return rows.mapInArrow(count, rows.drop(read).withColumns({c: F.lit(0).cast("long") for c in COUNTS}).schema)
+    return rows.mapInArrow(count, rows.drop(read).withColumns({c: F.lit(0).cast("long") for c in _ALL_COUNTS}).schema)
 
 
 def _failed() -> F.Column:
@@ -94,6 +103,12 @@ def _figures() -> dict[str, F.Column]:
             "repeated_lines": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))}
 
 
+def _one_repetition() -> dict[str, F.Column]:
+    """What one repeated line or phrase adds to the figures of its text."""
+    return {"repeated": 2 * F.greatest("n_repeated_line_words", F.lit(PHRASE)) / F.greatest("n_words", F.lit(1)),
+            "repeated_lines": 1 / F.greatest("n_lines", F.lit(1))}
+
+
 def _quartiles(sketch: DataFrame, *keys: str) -> DataFrame:
     """Quartiles and number of values per key and figure from counts per band."""
     own = Window.partitionBy(*keys, "figure")
@@ -128,9 +143,9 @@ def fences(counts: DataFrame) -> DataFrame:
 
 def judge(counts: DataFrame, limits: DataFrame) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to rows with counts."""
-    inside = F.lit(True)
+    inside, room = F.lit(True), _one_repetition()
     for name, x in _figures().items():
-        inside &= x.between(F.col(f"{name}_")["low"], F.col(f"{name}_")["high"])
+        inside &= x.between(F.col(f"{name}_")["low"], F.col(f"{name}_")["high"] + room.get(name, F.lit(0.0)))
     same = F.col("lang").eqNullSafe(F.col("lang_")) & F.col("source").eqNullSafe(F.col("source_"))
     return counts.drop("base_failed", "kept").join(limits, same, "left").withColumns(
         {"base_failed": _failed(), "kept": ~_failed() & F.coalesce(inside, F.lit(True))}).drop(*limits.columns)
