@@ -288,6 +288,18 @@ def test_archive_records_refer_to_their_response(spark):
     assert warc.derived_records(rows.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<head><title>T</title><meta name=a><body><p>One</p>two", "One\ntwo"),
+    ("<head>\n<title>a <b> c</title><script>w('<p>no</p>')</script><!-- no --><style>p {}</style><p>One</p>two", "One\ntwo"),
+    ("<head><title>T<body>One", "One"),
+    ("<head><link href=x>One <b>two</b>", "One two"),
+    ("<head><script>w('<body>')</script><title>T</title></head><body>One", "One"),
+    ("<head><style>p {}</head><body>One<header>two</header>", "One\ntwo"),
+])
+def test_an_open_head_ends_where_the_text_begins(page, text):
+    assert warc.page_text(page) == text
+
+
 def test_piece_checksums_match(spark, odd_docs):
     rows = packing.cut_pieces(tokens.with_token_ids(odd_docs.select("doc_id", "text"), tokens.tokenizer_file(WORDS)), 100)
     for r in rows.select("ids", "start", "piece", F.crc32("ids").alias("crc")).collect():

@@ -26,10 +26,16 @@ COLUMNS = ("record_id", "record_type", "refers_to", "target_uri", "warc_date", "
            "block_digest", "content_length", "record")
 _TYPES = {c: "long" if c == "content_length" else "string" for c in COLUMNS}
 
-# One pass over the page: comments, elements without text, then single tags; open ends reach to the end.
+# A closed head ends before the body; one that is left open ends at the first thing that cannot stand in a head.
+_HEAD = (
+    r"<head\b[^<]*+(?:<(?!/?head\b|body\b)[^<]*+)*+</head\s*>"
+    r"|<head\b[^>]*>(?:\s+|<!--.*?-->|<(?:meta|link|base)\b[^>]*>"
+    r"|<title\b[^>]*>(?:[^<]*+(?:<(?!/?(?:title|head|body)\b)[^<]*+)*+</title\s*>|[^<]*+)"
+    r"|<(?P<inner>script|style|noscript|template)\b.*?</(?P=inner)\s*>)*+")
+# One pass over the page: comments, the head, elements without text, then single tags; other open ends reach to the end.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head)\b.*?(?:</\1\s*>|\Z)|<(/?[a-z][a-z0-9]*|!|\?)[^>]*(?:>|\Z)",
-    re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|{_HEAD}|<(?P<hidden>script|style|noscript|template)\b.*?(?:</(?P=hidden)\s*>|\Z)"
+    r"|<(?P<tag>/?[a-z][a-z0-9]*|!|\?)[^>]*(?:>|\Z)", re.S | re.I)
 _TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.S | re.I)
 _LANG = re.compile(r"<html[^>]*\blang=[\"']?([A-Za-z-]+)", re.I)
 _INLINE = frozenset("a abbr b bdi bdo cite code em font i kbd mark q s samp small span strong sub sup tt u var".split())
@@ -37,7 +43,7 @@ _INLINE = frozenset("a abbr b bdi bdo cite code em font i kbd mark q s samp smal
 
 def page_text(page: str) -> str:
     """Readable text of an HTML page; each block on its own line."""
-    gap = lambda m: "" if (m[2] or "").strip("/").lower() in _INLINE else "\n"
+    gap = lambda m: "" if (m["tag"] or "").strip("/").lower() in _INLINE else "\n"
     lines = html.unescape(_MARKUP.sub(gap, page)).split("\n")
     return "\n".join(filter(None, (" ".join(x.split()) for x in lines)))
 
