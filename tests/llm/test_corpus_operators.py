@@ -229,6 +229,16 @@ def test_neighbouring_phone_numbers_stay_apart(gap):
         assert pii.mask(text, spans) == f"call {gap.join(['[PHONE]'] * len(numbers))} today"
 
 
+def test_values_deep_in_unbroken_text_are_found():
+    # Made-up values behind long code and a long address without blanks.
+    phone, secret = "212-555-0123", "0cc175b9c0f1b6a831c399e269772661a0b1c2d3"
+    code = "{" + ",".join(f'"k{i}":"v"' for i in range(60)) + f',"phone":"{phone}","key":"{secret}"' + "}"
+    address = "http://a.example/?" + "&".join(f"k{i}=v" for i in range(60)) + f"&key={secret}&phone={phone}"
+    for text in (code, address):
+        [spans] = pii.find_spans([text], pii.default_chain())
+        assert [(s["kind"], text[s["start"]:s["end"]]) for s in spans] == [("phone", phone), ("secret", secret)]
+
+
 def test_viterbi_equals_trying_all_labels():
     rng = np.random.default_rng(3)
     n = len(pii.LABELS)

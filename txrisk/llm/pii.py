@@ -35,8 +35,8 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TELLING = re.compile("[0-9@]")
 _BLANK = re.compile("[ \\t-\\r]")
-# A list mark between two numbers; a comma after fewer digits may belong to one number.
-_BETWEEN = re.compile(r"(?<=[0-9]{4})[,;|](?=[+(0-9])")
+# A list mark between two numbers (a comma after fewer digits may belong to one number), or what encloses values in code and addresses.
+_BETWEEN = re.compile(r"""(?<=[0-9]{4})[,;|](?=[+(0-9])|["=&?<>{}\[\]]|(?<![0-9])'|'(?![0-9])""")
 
 # Sentences made up for training; marked spans are not real data.
 LABELLED = """
@@ -125,7 +125,7 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def telling_words(text: str) -> list[tuple[int, int]]:
-    """Places of the words that hold a digit or an at sign; numbers listed without blanks are words of their own."""
+    """Places of the words that hold a digit or an at sign; values in lists, code and addresses are words of their own."""
     found, hit = [], _TELLING.search(text)
     while hit:
         start = hit.start()
@@ -133,17 +133,17 @@ def telling_words(text: str) -> list[tuple[int, int]]:
             start -= 1
         blank = _BLANK.search(text, hit.end())
         end = blank.start() if blank else len(text)
-        for mark in _BETWEEN.finditer(text, start, end):
-            found.append((start, mark.start()))
-            start = mark.end()
-        found.append((start, end))
+        for stop, after in [*(m.span() for m in _BETWEEN.finditer(text, start, end)), (end, end)]:
+            if _TELLING.search(text, start, stop):
+                found.append((start, stop))
+            start = after
         hit = _TELLING.search(text, end)
     return found
 
 
 def shape(word: str) -> str:
     """Letters as ``a``, runs of digits as their length, long runs as a class; outer marks dropped."""
-    core = word.strip(".,;:!?\"'*#$%&|<>")[:80]
+    core = word.strip(".,;:!?\"'*#$%&|<>")
     size = lambda m: str(len(m[0])) if len(m[0]) < 5 else "M" if len(m[0]) < 13 else "L" if len(m[0]) < 20 else "X"
     return re.sub("[0-9]+", size, re.sub("[^\\W\\d_]+", "a", core))
 
@@ -152,7 +152,7 @@ def features(text: str, words: list[tuple[int, int]], i: int) -> list[str]:
     """Features of the i-th telling word: its shape, its make-up and its neighbours."""
     start, end = words[i]
     word = text[start:end]
-    own = re.sub("[^A-Za-z0-9]", "", word[:200])
+    own = re.sub("[^A-Za-z0-9]", "", word)
     n, letters = sum(c.isdigit() for c in own), sum(c.isalpha() for c in own)
     before = text[max(0, start - 24):start].rstrip(BLANKS).rpartition(" ")[2].rpartition("\n")[2]
     after = text[end:end + 24].lstrip(BLANKS).partition(" ")[0].partition("\n")[0]
