@@ -161,6 +161,19 @@ def test_near_copies_around_texts_that_are_missing(spark, seed):
     assert {r["doc_id"]: r["component_id"] for r in near_copies.near_copy_groups(docs).collect()} == group
 
 
+def test_repeated_rows_link_nothing_and_stay_once(spark):
+    rng = random.Random(5)
+    base = [f"b{i}" for i in range(150)]
+    variant = base[:110] + [f"v{i}" for i in range(40)]
+    texts = []
+    for kind in [base] * 40 + [variant] * 40:
+        copy = list(kind)
+        copy[rng.randrange(len(copy))] = f"x{rng.randrange(10_000)}"
+        texts.append(" ".join(copy))
+    docs = spark.createDataFrame(2 * list(enumerate([*texts, "a text alone"])), "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in near_copies.keep_one_of_each(tables.saved(docs)).collect()) == [0, 40, 80]
+
+
 def near_copies_by_force(docs):
     """Shingle sets and smallest reachable ids, from all pairs."""
     sets = {}

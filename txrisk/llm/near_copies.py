@@ -259,6 +259,11 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _repeated_ids(rows: DataFrame) -> DataFrame:
+    """The ids that more than one row has."""
+    return rows.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
+
+
 def near_copy_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for rows of doc_id and text.
 
@@ -279,8 +284,11 @@ def near_copy_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCEN
     shared = rows.groupBy("doc_id").agg(F.count("*").alias("shared"))
     left = tables.saved(shared.join(tables.small(members), "doc_id").where(
         F.col("shared") > F.floor(F.col("n") / FIRST_SHARED)).select("doc_id").distinct())
-    sets = tables.saved(_sets(docs.join(tables.small(left), "doc_id", "left_semi"), size, percent, whole=True).select(
-        "doc_id", "n", "tokens"))
+    sets = _sets(docs.join(tables.small(left), "doc_id", "left_semi"), size, percent, whole=True).select("doc_id", "n", "tokens")
+    if not _repeated_ids(first).isEmpty():
+        # A set that is there twice would count its tokens twice.
+        sets = sets.groupBy("doc_id").agg(F.min(F.struct("n", "tokens")).alias("set")).select("doc_id", "set.*")
+    sets = tables.saved(sets)
     index = tables.saved(_index(sets, percent))
     groups = smallest_reachable(tables.saved(_similar(tables.saved(_pivot_pairs(index, percent)), sets, percent)))
     near = tables.saved(_near_groups(index, groups, percent))
@@ -291,9 +299,17 @@ def near_copy_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCEN
 
 
 def keep_one_of_each(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """The documents without near copies of an earlier id; columns stay as they are."""
-    groups = near_copy_groups(docs, size, percent).where("component_id < doc_id").select("doc_id")
-    return docs.join(tables.saved(groups), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The documents without near copies of an earlier id; columns stay as they are.
+
+    Of rows with the same id and text, one stays.
+    """
+    groups = tables.saved(near_copy_groups(docs, size, percent).select("doc_id", "component_id"))
+    kept = docs.join(tables.saved(groups.where("component_id < doc_id").select("doc_id")), "doc_id", "left_anti")
+    again = tables.saved(_repeated_ids(groups))
+    if not again.isEmpty():
+        kept = kept.join(again, "doc_id", "left_anti").unionByName(
+            kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
+    return kept.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
