@@ -3,9 +3,9 @@
 Binary track: predict ``is_high_risk`` from the nine raw behaviour numbers.
 Multiclass track: predict the proxy ``risk_cluster`` from six behaviour
 features.  Metrics measure agreement with the proxy labels, not real
-defaults.  The chosen binary model is saved with its preprocessing under
-the shared folder and reused by the scoring jobs, which train it first if
-no saved model exists yet.
+defaults.  Every fitted binary model is stored with its preprocessing under
+its logged run.  The scoring jobs use the model that the latest training chose,
+and train first if there is none yet.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ import datetime as dt
 import json
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,15 +21,16 @@ from pyspark.sql import types as T
 
 from txrisk.operators import evaluation as ev
 from txrisk.operators import features as feat
-from txrisk.operators import split, train
+from txrisk.operators import model_store, split, train
 from txrisk.operators.features import SCORING_FEATURES
-from txrisk.operators.materialize import current_run, materialize, publish, sized_for_fitting
+from txrisk.operators.materialize import materialize, sized_for_fitting
 from txrisk.plans import labels
 from txrisk.plans.customers import clean_transactions
 from txrisk.plans.requests import valid_score_requests
 from txrisk.session import work_path
 
-EXPERIMENT = "credit-risk-model"
+EXPERIMENT = "wallet_risk"
+BINARY_METRICS = ("accuracy", "precision", "recall", "f1", "roc_auc")
 MULTICLASS_FEATURES = ["log_monetary", "frequency", "log_avg_transaction_amount", "night_ratio",
                        "freq_financial_services", "freq_airtime"]
 RUN_LOG_SCHEMA = T.StructType([
@@ -41,9 +41,9 @@ RUN_LOG_SCHEMA = T.StructType([
 ])
 
 
-def binary_model_path(spark: SparkSession, data_dir: str) -> str:
-    """Where the chosen binary model (with its preprocessing) is saved."""
-    return work_path(spark, data_dir, "models", "binary_best")
+def binary_store_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the binary models of all training runs are stored."""
+    return work_path(spark, data_dir, "models", "binary")
 
 
 def run_log_path(spark: SparkSession, data_dir: str) -> str:
@@ -89,76 +89,74 @@ def gbt_binary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _test_predictions(model, table).select("customer_id", "actual", "probability", "predicted")
 
 
-def _grid(spark: SparkSession, table: DataFrame) -> list[dict]:
+BINARY_GRIDS = {train.LOGISTIC: train.LOGISTIC_GRID, train.BOOSTING: train.BOOSTING_GRID}
+
+
+def _grid(table: DataFrame, grids: dict[str, list[dict]] = BINARY_GRIDS) -> list[dict]:
     train_rows = sized_for_fitting(split.stratified_folds(table.filter(F.col("split") == "train"),
                                                     "customer_id", "is_high_risk", 3, labels.SEED))
-    return train.grid_search(train_rows, SCORING_FEATURES, "is_high_risk", "fold",
-                             {train.LOGISTIC: train.LOGISTIC_GRID, train.BOOSTING: train.BOOSTING_GRID})
+    return train.grid_search(train_rows, SCORING_FEATURES, "is_high_risk", "fold", grids)
 
 
 def grid_search_binary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-fold stratified search of both families' grids by class-1 F1."""
-    rows = _grid(spark, binary_training_table(spark, data_dir))
+    rows = _grid(binary_training_table(spark, data_dir))
     return spark.createDataFrame([(r["model_name"], r["params"], float(r["mean_f1"]), bool(r["best"])) for r in rows],
                                  "model_name string, params string, mean_f1 double, best boolean")
 
 
-def _append_run_log(spark: SparkSession, data_dir: str, results: list[dict], experiment: str) -> None:
+def _append_run_log(spark: SparkSession, path: str, results: list[dict], experiment: str) -> None:
     now = dt.datetime.now(dt.timezone.utc)
     rows = []
     for r in results:
-        run_id = uuid.uuid4().hex
         for key, value in r["params"].items():
-            rows.append((experiment, run_id, r["model_name"], "param", key, float(value), now))
-        for key in ("accuracy", "precision", "recall", "f1", "roc_auc"):
+            rows.append((experiment, r["run_id"], r["model_name"], "param", key, float(value), now))
+        for key in BINARY_METRICS:
             v = r["metrics"][key]
-            rows.append((experiment, run_id, r["model_name"], "metric", key, None if v is None else float(v), now))
-    spark.createDataFrame(rows, RUN_LOG_SCHEMA).write.mode("append").parquet(run_log_path(spark, data_dir))
-
+            rows.append((experiment, r["run_id"], r["model_name"], "metric", key, None if v is None else float(v), now))
+    spark.createDataFrame(rows, RUN_LOG_SCHEMA).write.mode("append").parquet(path)
 
-def run_binary_training(spark: SparkSession, data_dir: str,
-                        experiment: str = EXPERIMENT) -> tuple[list[dict], DataFrame, PipelineModel]:
-    """Whole binary job: tune, refit, evaluate, log, choose and save.
 
-    Every family's fitted model is saved under the run's own folder, and the
-    chosen one also where scoring jobs look for it, beside the test-set
-    probabilities that it gave before it was saved.
+def fit_and_store(table: DataFrame, store: str, run_log: str, experiment: str = EXPERIMENT,
+                  grids: dict[str, list[dict]] = BINARY_GRIDS) -> list[dict]:
+    """Tune, refit, evaluate and store each model family, choose one and log all runs.
 
-    Returns the per-family results, the training table and the best model.
+    ``table`` has customer_id, the nine features, is_high_risk and split.  The
+    log is written last, so every logged run has its stored model.
     """
-    table = binary_training_table(spark, data_dir)
-    grid = _grid(spark, table)
+    grid = _grid(table, grids)
     results = []
-    for family in (train.LOGISTIC, train.BOOSTING):
+    for family in grids:
         best = next(r for r in grid if r["model_name"] == family and r["best"])
         model = _fit_binary(table, family, best["param_dict"])
-        preds = _test_predictions(model, table)
-        results.append({"model_name": family, "params": best["param_dict"], "model": model,
-                        "metrics": train.binary_test_metrics(preds)})
-    # Highest test F1; a tie goes to the logistic model (listed first).
-    winner = max(range(len(results)), key=lambda i: (results[i]["metrics"]["f1"], -i))
+        preds = materialize(_test_predictions(model, table))
+        results.append({"model_name": family, "run_id": uuid.uuid4().hex, "params": best["param_dict"], "model": model,
+                        "scores": preds.select("customer_id", "probability"), "metrics": train.binary_test_metrics(preds)})
+    winner = best_binary([r["metrics"]["f1"] for r in results])
     for i, r in enumerate(results):
         r["is_best"] = i == winner
-    _append_run_log(spark, data_dir, results, experiment)
-    run = uuid.uuid4().hex
-    for r in results:
-        r["model"].write().save(work_path(spark, data_dir, "models", "runs", run, r["model_name"]))
-    best_model = results[winner]["model"]
-    publish(_test_probabilities(best_model, table), work_path(spark, data_dir, "models", "binary_best_scores"))
-    best_model.write().overwrite().save(binary_model_path(spark, data_dir))
-    return results, table, best_model
+    model_store.store_training(
+        [model_store.FittedRun(r["run_id"], r["model_name"], r["model"], r["scores"], r["is_best"]) for r in results],
+        table.filter(F.col("split") == "test"), store)
+    _append_run_log(table.sparkSession, run_log, results, experiment)
+    return results
+
+
+def best_binary(f1: list[float]) -> int:
+    """The model with the highest test F1; a tie goes to the first, the logistic one."""
+    return max(range(len(f1)), key=lambda i: (f1[i], -i))
 
 
-def _test_probabilities(model: PipelineModel, table: DataFrame) -> DataFrame:
-    test_rows = table.filter(F.col("split") == "test").select("customer_id", *SCORING_FEATURES)
-    return train.binary_predictions(model, test_rows, ["customer_id"]).select("customer_id", "probability")
+def run_binary_training(spark: SparkSession, data_dir: str, experiment: str = EXPERIMENT) -> list[dict]:
+    """Whole binary job: tune, refit, evaluate, store, choose and log both families."""
+    return fit_and_store(binary_training_table(spark, data_dir), binary_store_path(spark, data_dir),
+                         run_log_path(spark, data_dir), experiment)
 
 
 def train_binary_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per family: best parameters, test metrics and whether it was chosen."""
-    results, _, _ = run_binary_training(spark, data_dir)
-    rows = [(r["model_name"], json.dumps(r["params"]), r["metrics"]["accuracy"], r["metrics"]["precision"],
-             r["metrics"]["recall"], r["metrics"]["f1"], r["metrics"]["roc_auc"], r["is_best"]) for r in results]
+    rows = [(r["model_name"], json.dumps(r["params"]), *[r["metrics"][m] for m in BINARY_METRICS], r["is_best"])
+            for r in run_binary_training(spark, data_dir)]
     return spark.createDataFrame(rows, "model_name string, best_params string, accuracy double, precision double, "
                                        "recall double, f1 double, roc_auc double, is_best boolean")
 
@@ -169,30 +167,54 @@ def training_run_log(spark: SparkSession, data_dir: str, experiment: str = EXPER
     return spark.read.schema(RUN_LOG_SCHEMA).parquet(run_log_path(spark, data_dir))
 
 
+def _stored_training(spark: SparkSession, data_dir: str) -> list[model_store.StoredRun]:
+    """The runs of the latest training, which happens first if there was none."""
+    store = binary_store_path(spark, data_dir)
+    runs = model_store.latest_training(spark, store)
+    if not runs:
+        run_binary_training(spark, data_dir)
+        runs = model_store.latest_training(spark, store)
+    return runs
+
+
 def load_binary_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The saved best binary model; trained and saved first when absent.
+    """The binary model that the latest training chose; trained first when there is none.
 
     A model that exists but cannot be read raises its error.
     """
-    path = binary_model_path(spark, data_dir)
-    try:
-        spark.read.text(f"{path}/metadata")
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        run_binary_training(spark, data_dir)
-    return PipelineModel.load(path)
+    return next(r for r in _stored_training(spark, data_dir) if r.chosen).model()
+
+
+def model_save_reload(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Save the chosen binary model to ``path``, replacing an earlier one there, and load it again.
+
+    Shows for each held-out customer the probability that the model gave when it
+    was trained and the one that it gives when read back from ``path``.
+    """
+    run = next(r for r in _stored_training(spark, data_dir) if r.chosen)
+    path = path or work_path(spark, data_dir, "exports", "binary_model")
+    run.model().write().overwrite().save(path)
+    loaded = train.binary_predictions(PipelineModel.load(path), run.held_out().select("customer_id", *SCORING_FEATURES), ["customer_id"])
+    return run.scores().withColumnRenamed("probability", "probability_saved").join(
+        loaded.select("customer_id", F.col("probability").alias("probability_loaded")), "customer_id")
+
+
+def recomputed_metrics(runs: list[model_store.StoredRun], run_log: DataFrame) -> DataFrame:
+    """Logged metrics beside those of each stored model's predictions for its held-out rows."""
+    spark = run_log.sparkSession
+    rows = []
+    for run in runs:
+        again = train.binary_test_metrics(_test_predictions(run.model(), run.held_out()))
+        rows += [(run.run_id, run.run_name, metric, again[metric]) for metric in BINARY_METRICS]
+    found = spark.createDataFrame(rows, "run_id string, run_name string, metric string, recomputed double")
+    logged = run_log.where("kind = 'metric'").select("run_id", F.col("key").alias("metric"), F.col("value").alias("logged"))
+    return found.join(logged, ["run_id", "metric"], "left").select("run_id", "run_name", "metric", "logged", "recomputed")
 
 
-def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test-set probabilities that the chosen binary model gave before it was
-    saved, and those of the model as it is read back."""
-    reloaded = load_binary_model(spark, data_dir)
-    saved = current_run(spark, work_path(spark, data_dir, "models", "binary_best_scores")) \
-        .withColumnRenamed("probability", "probability_saved")
-    loaded = _test_probabilities(reloaded, binary_training_table(spark, data_dir)) \
-        .withColumnRenamed("probability", "probability_loaded")
-    return saved.join(loaded, "customer_id")
+def reload_logged_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each model of the latest training: its logged test metrics and those of the model as stored."""
+    runs = _stored_training(spark, data_dir)
+    return recomputed_metrics(runs, spark.read.schema(RUN_LOG_SCHEMA).parquet(run_log_path(spark, data_dir)))
 
 
 def score_features(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
@@ -236,8 +258,8 @@ def multiclass_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return sized_for_fitting(split.random_split(table, "customer_id", labels.SEED, 0.2))
 
 
-def _fit_multiclass(table: DataFrame, family: str) -> PipelineModel:
-    params = {"C": 1.0} if family == train.LOGISTIC else train.BOOSTING_DEFAULT
+def _fit_multiclass(table: DataFrame, family: str, params: dict | None = None) -> PipelineModel:
+    params = params or ({"C": 1.0} if family == train.LOGISTIC else train.BOOSTING_DEFAULT)
     clf = train.make_classifier(family, params, "risk_cluster", multiclass=True)
     pipe = train.classifier_pipeline(MULTICLASS_FEATURES, clf, impute=False)
     return pipe.fit(table.filter(F.col("split") == "train"))
