@@ -66,3 +66,19 @@ def test_request_bodies(spark):
     reasons = {r["request_id"]: r["reason"] for r in req.invalid_requests(parsed).collect()}
     assert reasons[8] == "null_body" and reasons[7] == "malformed_json"
     assert reasons[2] == "invalid_field:MostCommonYear" and reasons[6] == "invalid_field:Recency"
+
+
+def test_nothing_may_follow_the_object_of_a_request(spark):
+    fields = ", ".join(f'"{k}": {i}' for i, k in enumerate(req.REQUEST_KEYS))
+    good = "{" + fields + "}"
+    broken = ["] trailing text", "], [1", ', "end": 1}', ', "end": 1} x', "}", " x", f",{good}", good]
+    bodies = [good, good + " \n", '{"note": "}]", ' + fields + "}", *[good + b for b in broken], "", "[]", f"[{good}]", "5", "null",
+              good.replace('"', "'")]
+    expected = [None] * 3 + ["malformed_json"] * (len(bodies) - 3)
+    bodies += ["{}", '{"Recency": "1", "Frequency": 2}', good.replace('"Monetary": 2', '"Monetary": Infinity'),
+               good.replace('"Monetary": 2', '"Monetary": "2"')]
+    expected += ["invalid_field:Recency"] * 2 + ["invalid_field:Monetary"] * 2
+    df = spark.createDataFrame([(i, dt.datetime(2024, 6, 1), None, b) for i, b in enumerate(bodies)],
+                               "request_id bigint, received_at timestamp, customer_id bigint, body string")
+    found = [r["reason"] for r in req.parse_bodies(df).orderBy("request_id").collect()]
+    assert dict(zip(bodies, found)) == dict(zip(bodies, expected))

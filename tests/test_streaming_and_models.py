@@ -180,3 +180,28 @@ def test_window_check_sees_an_unpartitioned_window(spark, sf0001):
 
     nodes = json.loads(profiling.transactions_preview(spark, sf0001)._jdf.queryExecution().sparkPlan().toJSON())
     assert [len(n.get("partitionSpec", [])) for n in nodes if n.get("class", "").endswith("WindowExec")] == [0]
+
+
+def test_stream_quarantine_settles_on_the_earliest_row(spark, scratch):
+    """Made-up requests: the earliest row of an id decides, for any batch boundaries and over a restart."""
+    import datetime as dt
+
+    from txrisk.sources import requests as req
+    from txrisk.sources.tables import SCORE_REQUESTS_SCHEMA
+    from txrisk.streaming import scoring
+
+    good = "{" + ", ".join(f'"{k}": 1' for k in req.REQUEST_KEYS) + "}"
+    at = lambda minute: dt.datetime(2024, 6, 1, 0, minute)
+    rows = [(1, at(2), 11, good), (1, at(1), 11, "{bad"), (2, at(2), 12, None), (2, at(1), 12, good), (3, at(3), None, "{}"),
+            (1, at(5), 11, good), (2, at(6), 12, "{bad"), (3, at(7), None, good), (4, at(8), 14, None)]
+    results = []
+    for name, batches in (("one", [rows]), ("two", [rows[:5], rows[5:]]), ("restart", [rows[:5], rows[5:7], rows[7:]])):
+        source, work = f"{scratch}/{name}/in", f"{scratch}/{name}/work"
+        for i, own in enumerate(batches):
+            spark.createDataFrame(own, SCORE_REQUESTS_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+            if name == "restart" or i == len(batches) - 1:
+                scoring.start_validation(spark, source, work, max_files_per_trigger=1).awaitTermination()
+        results.append(sorted((r["request_id"], r["received_at"], r["customer_id"], r["body"], r["reason"])
+                              for r in scoring.read_quarantine(spark, work).collect()))
+    assert results[0] == results[1] == results[2] == [
+        (1, at(1), 11, "{bad", "malformed_json"), (3, at(3), None, "{}", "invalid_field:Recency"), (4, at(8), 14, None, "null_body")]

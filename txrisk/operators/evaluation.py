@@ -112,6 +112,35 @@ def roc_auc(preds: DataFrame, group: Sequence[str]) -> DataFrame:
     return groups.join(per_group.select(*group, auc.alias("auc")), list(group), "left")
 
 
+def cutoff_curve(preds: DataFrame, group: Sequence[str]) -> DataFrame:
+    """What flagging all rows above a probability does, for every probability of a group.
+
+    Per group and ``cutoff``: flagged rows, their share of actual 1 (precision) and the
+    flagged shares of all actual 1 (recall) and 0 (false_positive_rate); undefined
+    ratios are 0.  Running counts go over distinct probabilities in ranges of about
+    equally many, and the counts of higher ranges are added.
+    """
+    by_score = preds.filter(F.col("probability").isNotNull()).groupBy(*group, "probability").agg(
+        *[F.count_if(F.col("actual") == label).alias(f"_n{label}") for label in (0, 1)], F.count("*").alias("_n"))
+    cuts = by_score.groupBy(*group).agg(F.percentile_approx(
+        "probability", [i / AUC_BANDS for i in range(1, AUC_BANDS)]).alias("_cuts"))
+    by_score = by_score.join(cuts, list(group)).withColumn(
+        "_band", F.size(F.filter("_cuts", lambda cut: cut < F.col("probability")))).drop("_cuts")
+    counts = ["_n0", "_n1", "_n"]
+    higher = Window.partitionBy(*group, "_band").orderBy(F.desc("probability")).rowsBetween(Window.unboundedPreceding, -1)
+    above = Window.partitionBy(*group).orderBy(F.desc("_band")).rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*group)
+    bands = by_score.groupBy(*group, "_band").agg(*[F.sum(c).alias(c) for c in counts]).select(
+        *group, "_band", *[F.coalesce(F.sum(c).over(above), F.lit(0)).alias(f"{c}_above") for c in counts],
+        *[F.sum(c).over(whole).alias(f"{c}_all") for c in counts])
+    flagged = {c: F.coalesce(F.sum(c).over(higher), F.lit(0)) + F.col(f"{c}_above") for c in counts}
+    return by_score.join(bands, [*group, "_band"]).withColumns({f"{c}_flagged": x for c, x in flagged.items()}).select(
+        *group, F.col("probability").alias("cutoff"), F.col("_n_flagged").cast("bigint").alias("flagged"),
+        safe_ratio(F.col("_n1_flagged"), F.col("_n_flagged")).alias("precision"),
+        safe_ratio(F.col("_n1_flagged"), F.col("_n1_all")).alias("recall"),
+        safe_ratio(F.col("_n0_flagged"), F.col("_n0_all")).alias("false_positive_rate"))
+
+
 def per_class_metrics(preds: DataFrame, group: Sequence[str]) -> DataFrame:
     """Support, precision, recall and F1 of each class present in ``actual``."""
     counts = confusion_counts(preds, group)

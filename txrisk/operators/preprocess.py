@@ -155,6 +155,17 @@ class StringCoderModel(Model, HasInputCols, HasOutputCols, _Codes, DefaultParams
         return df.withColumns(cols)
 
 
+    def unseen_values(self, df: DataFrame, key: str) -> DataFrame:
+        """``key``, ``column_name`` and ``text`` of every text that the fit never saw."""
+        missing = self.getOrDefault(self.missingText)
+        texts = F.array(*[F.struct(
+            F.lit(c).alias("column_name"), F.coalesce(F.col(c).cast("string"), F.lit(missing)).alias("text"),
+            F.array(*[F.lit(t) for t in known]).cast("array<string>").alias("known"))
+            for c, known in zip(self.getInputCols(), self.getOrDefault(self.vocabularies))])
+        unseen = F.filter(texts, lambda t: ~F.array_contains(t["known"], t["text"]))
+        return df.select(key, F.explode(unseen).alias("_t")).select(key, "_t.column_name", "_t.text")
+
+
 class StringCoder(Estimator, HasInputCols, HasOutputCols, _Codes, DefaultParamsReadable, DefaultParamsWritable):
     """Fits the sorted (code-point order) distinct texts of each column, NULL
     read as ``missingText``.  Vocabularies are one aggregation of distinct

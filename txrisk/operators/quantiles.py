@@ -34,10 +34,9 @@ def long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return stacked.filter(F.col("x").isNotNull() & ~F.isnan("x"))
 
 
-def exact_quantiles(values: DataFrame, probs: Sequence[float], buckets: int = 256) -> DataFrame:
-    """Exact interpolated quantiles per ``column_name`` of a long (column_name, x) table.
+def ranked_values(values: DataFrame, buckets: int = 256) -> tuple[DataFrame, DataFrame]:
+    """Each distinct x with its first and last 0-based rank, and the number of values per column.
 
-    Returns (column_name, quantile, value).  Columns without values give no rows.
     Values are counted per distinct value, cut into ranges and ranked within
     each range, so no task holds a whole column.
     """
@@ -59,6 +58,25 @@ def exact_quantiles(values: DataFrame, probs: Sequence[float], buckets: int = 25
     ranked = ranged.join(F.broadcast(offsets), ["column_name", "_b"]) \
         .withColumn("_hi", F.col("_off") + F.col("_cum_in") - 1) \
         .withColumn("_lo", F.col("_hi") - F.col("_c") + 1)
+    return ranked, edges.select("column_name", "_n")
+
+
+def band_cuts(values: DataFrame, bands: int) -> DataFrame:
+    """``cuts`` per ``column_name``: x has n * k / bands smaller values or more exactly if it exceeds the k-th cut."""
+    ranked, sizes = ranked_values(values)
+    wanted = sizes.select(F.col("column_name").alias("_cn"), "_n", F.explode(F.sequence(F.lit(1), F.lit(bands - 1))).alias("_cut"))
+    wanted = wanted.withColumn("_k", F.expr(f"(_cut * _n + {bands - 1}) div {bands} - 1"))
+    hit = ranked.join(F.broadcast(wanted), (F.col("column_name") == F.col("_cn"))
+                      & (F.col("_k") >= F.col("_lo")) & (F.col("_k") <= F.col("_hi")))
+    return hit.groupBy("column_name").agg(F.array_sort(F.collect_list("x")).alias("cuts"))
+
+
+def exact_quantiles(values: DataFrame, probs: Sequence[float], buckets: int = 256) -> DataFrame:
+    """Exact interpolated quantiles per ``column_name`` of a long (column_name, x) table.
+
+    Returns (column_name, quantile, value).  Columns without values give no rows.
+    """
+    ranked, edges = ranked_values(values, buckets)
     # Wanted 0-based positions per quantile: floor and ceil of (n - 1) * q.
     wanted = edges.select("column_name", "_n", F.explode(F.array(*[F.lit(float(q)) for q in probs])).alias("quantile"))
     wanted = wanted.withColumn("_pos", (F.col("_n") - 1) * F.col("quantile")) \

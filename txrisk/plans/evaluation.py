@@ -44,6 +44,12 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.roc_auc(preds, ["run_id", "model_name"])
 
 
+def probability_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged customers, precision, recall and false positives of every possible cutoff of each binary run."""
+    preds = _preds(spark, data_dir).filter(F.col("task") == "binary")
+    return ev.cutoff_curve(preds, ["run_id", "model_name"])
+
+
 def per_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and class present in the truth: support, precision, recall, F1."""
     return ev.per_class_metrics(_preds(spark, data_dir), ["run_id"])
@@ -138,6 +144,21 @@ pairs AS (
 SELECT runs.run_id, runs.model_name, pairs.w / pairs.np AS auc FROM runs LEFT JOIN pairs USING (run_id)
 """
 
+PROBABILITY_CUTOFFS_SQL = """
+WITH s AS (SELECT * FROM holdout_predictions WHERE task = 'binary' AND probability IS NOT NULL),
+cutoffs AS (SELECT DISTINCT run_id, model_name, probability AS cutoff FROM s),
+counted AS (
+  SELECT c.run_id, c.model_name, c.cutoff,
+    count(*) FILTER (WHERE probability > cutoff) AS flagged,
+    count(*) FILTER (WHERE probability > cutoff AND actual = 1) AS hits,
+    count(*) FILTER (WHERE actual = 1) AS ones, count(*) FILTER (WHERE actual = 0) AS zeros,
+    count(*) FILTER (WHERE probability > cutoff AND actual = 0) AS misses
+  FROM cutoffs c JOIN s USING (run_id) GROUP BY ALL)
+SELECT run_id, model_name, cutoff, flagged, coalesce(hits / nullif(flagged, 0), 0) AS precision,
+  coalesce(hits / nullif(ones, 0), 0) AS recall, coalesce(misses / nullif(zeros, 0), 0) AS false_positive_rate
+FROM counted
+"""
+
 PER_CLASS_METRICS_SQL = """
 WITH sup AS (SELECT run_id, actual AS class, count(*) AS support FROM holdout_predictions GROUP BY ALL),
 pr AS (SELECT run_id, predicted AS class, count(*) AS np FROM holdout_predictions GROUP BY ALL),

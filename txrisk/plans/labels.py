@@ -20,7 +20,8 @@ from txrisk.operators.roles import categorical_columns
 from txrisk.operators.silhouette import silhouettes
 from txrisk.plans import customers as customers_sql
 from txrisk.plans.customers import behaviour_features, clean_transactions
-from txrisk.session import work_path
+from txrisk.session import ensure_utc, work_path
+from txrisk.sources.csv_io import read_headed_csv, write_csv
 from txrisk.sources.tables import TRANSACTIONS_SCHEMA
 
 # The customer's categorical attributes: text columns other than key and date.
@@ -33,11 +34,16 @@ K_CHOICES = [3, 4, 5]
 SEED = 42
 
 
+def _narrow(clean: DataFrame) -> DataFrame:
+    """The columns that customer features need, written once."""
+    return materialize(clean.select(
+        "customer_id", "transaction_id", "amount", "event_time", "ingested_at", *CODED_COLUMNS))
+
+
 def customer_raw_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: the nine unscaled behaviour numbers (RFM and modal time)
     plus the string codes of the customer's first row."""
-    clean = materialize(clean_transactions(spark, data_dir).select(
-        "customer_id", "transaction_id", "amount", "event_time", "ingested_at", *CODED_COLUMNS))
+    clean = _narrow(clean_transactions(spark, data_dir))
     rfm = features.customer_rfm(clean)
     modal = features.customer_modal_time(clean)
     first = features.customer_first_row(clean)
@@ -45,19 +51,26 @@ def customer_raw_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.join(modal, "customer_id").join(codes, "customer_id")
 
 
+def uncoded_customers(clean: DataFrame) -> DataFrame:
+    """Per customer: the nine behaviour numbers and the categories of the first row as text."""
+    clean = _narrow(clean)
+    first = features.customer_first_row(clean).select("customer_id", *CODED_COLUMNS)
+    return features.customer_rfm(clean).join(features.customer_modal_time(clean), "customer_id").join(first, "customer_id")
+
+
 def customer_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nine behaviour features and five categorical codes per customer,
     median-imputed and standardized (population sd); customer_id untouched."""
     return feature_matrix_of(materialize(customer_raw_features(spark, data_dir)))
 
 
-def feature_matrix_of(raw_features: DataFrame) -> DataFrame:
+def feature_matrix_of(raw_features: DataFrame, columns: list[str] = MATRIX_COLUMNS) -> DataFrame:
     """Median imputation and population standardization of the raw customer features."""
-    raw = raw_features.select("customer_id", *[F.col(c).cast("double").alias(c) for c in MATRIX_COLUMNS])
-    imputed = preprocess.MedianImputer(inputCols=MATRIX_COLUMNS, outputCols=MATRIX_COLUMNS).fit(raw).transform(raw)
-    scaled = preprocess.PopulationScaler(inputCols=MATRIX_COLUMNS, outputCols=MATRIX_COLUMNS) \
+    raw = raw_features.select("customer_id", *[F.col(c).cast("double").alias(c) for c in columns])
+    imputed = preprocess.MedianImputer(inputCols=columns, outputCols=columns).fit(raw).transform(raw)
+    scaled = preprocess.PopulationScaler(inputCols=columns, outputCols=columns) \
         .fit(imputed).transform(imputed)
-    return scaled.select("customer_id", *MATRIX_COLUMNS)
+    return scaled.select("customer_id", *columns)
 
 
 def kmeans_rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,12 +87,57 @@ def labelled_customers(spark: SparkSession, data_dir: str, raw_features: DataFra
     the caller already built it."""
     if raw_features is None:
         raw_features = materialize(customer_raw_features(spark, data_dir))
-    matrix = materialize(feature_matrix_of(raw_features))
+    return with_risk_label(materialize(feature_matrix_of(raw_features)))
+
+
+def with_risk_label(matrix: DataFrame) -> DataFrame:
+    """A written feature matrix plus is_high_risk."""
     clustered, _ = cluster.kmeans_fixed_point(matrix, "customer_id", RFM_POINT, 3, SEED)
     flagged = cluster.high_risk_flag(clustered, ["frequency", "monetary"])
     return matrix.join(flagged.select("customer_id", "is_high_risk"), "customer_id")
 
 
+def label_rows(rows: DataFrame, key: str, amount: str, date: str) -> DataFrame:
+    """Labelled customers from any table of typed rows, each counted once.
+
+    ``key`` names the customer, ``amount`` the money and ``date`` the time of a
+    row; all other text columns are categories, coded from the customer's
+    first row: the smallest by all columns from left to right, null last.  Returns
+    the key as it is, the nine behaviour features, a ``<category>_code`` each and is_high_risk.
+    """
+    texts = categorical_columns(rows.schema, key, date, [amount])
+    col = lambda name: F.col(f"`{name}`")
+    place = F.struct(*[x for i, c in enumerate(rows.columns) for x in (
+        col(c).isNull().alias(f"n{i}"), col(c).alias(f"v{i}"))])
+    # Names of the table must not meet those of the features.
+    plain = materialize(rows.select(
+        col(key).alias("customer_id"), col(amount).try_cast("double").alias("amount"),
+        col(date).try_cast("timestamp").alias("event_time"), place.alias("place"),
+        *[col(c).alias(f"text{i}") for i, c in enumerate(texts)]))
+    raw = features.customer_rfm(plain).join(features.customer_modal_time(plain), "customer_id")
+    codes = [f"text{i}_code" for i in range(len(texts))]
+    if texts:
+        first = features.customer_first_row(plain, order=("place",))
+        raw = raw.join(preprocess.string_codes(first, "customer_id", [f"text{i}" for i in range(len(texts))]), "customer_id")
+    labelled = with_risk_label(materialize(feature_matrix_of(materialize(raw), features.SCORING_FEATURES + codes)))
+    return labelled.select(F.col("customer_id").alias(key), *features.SCORING_FEATURES,
+                           *[F.col(code).alias(f"{c}_code") for c, code in zip(texts, codes)], "is_high_risk")
+
+
+def label_customers_csv(spark: SparkSession, path: str, key: str, amount: str, date: str, output: str,
+                        multi_line: bool = True) -> DataFrame:
+    """Labelled customers from the headed CSV files at ``path``, also written as headed CSV to ``output``.
+
+    Column types come from the text.  With ``multi_line`` quoted fields may hold line
+    breaks, and one task reads each file; without, Spark splits large files.
+    """
+    ensure_utc(spark)
+    rows = read_headed_csv(spark, path, null_tokens=("",), multi_line=multi_line)
+    labelled = materialize(label_rows(rows, key, amount, date))
+    write_csv(labelled, output)
+    return labelled
+
+
 def customer_risk_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled customer table (binary label), also written as headed CSV."""
     labelled = materialize(labelled_customers(spark, data_dir))

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txrisk.operators import features
+from txrisk.operators.drift import population_stability
 from txrisk.operators.materialize import materialize, publish
+from txrisk.plans.customers import clean_transactions
 from txrisk.session import work_path
 from txrisk.sources import requests as req, tables
 
@@ -32,6 +35,14 @@ def request_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return req.invalid_requests(parsed_requests(spark, data_dir))
 
 
+def score_request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the numbers of valid scoring requests have moved away from the customers' own, per feature."""
+    clean = materialize(clean_transactions(spark, data_dir).select("customer_id", "amount", "event_time"))
+    customers = features.customer_rfm(clean).join(features.customer_modal_time(clean), "customer_id")
+    found = population_stability(customers, valid_score_requests(spark, data_dir), req.FEATURE_NAMES)
+    return found.withColumnsRenamed({"column_name": "feature", "current_mean": "request_mean"})
+
+
 PARSE_SCORE_REQUESTS_SQL = """
 WITH first AS (
   SELECT * FROM score_requests

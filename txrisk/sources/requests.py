@@ -35,23 +35,29 @@ def first_received(requests: DataFrame) -> DataFrame:
     return latest_per_key(requests, ["request_id"], [F.col("received_at").asc()])
 
 
+def _is_one_object(body: Column) -> Column:
+    """Whether a text is exactly one JSON object.
+
+    The parser stops after the first value, so the body is read as the only element
+    of a list and as a member with another one after it.  Text behind the object
+    spoils at least one of the two.
+    """
+    options = {"allowSingleQuotes": "false"}
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<struct<any: string>>", options)
+    member = F.from_json(F.concat(F.lit('{"body": '), body, F.lit(', "end": 1}')), "end int", options)
+    return F.coalesce((F.size(listed) == 1) & F.get(listed, F.lit(0)).isNotNull() & (member["end"] == 1), F.lit(False))
+
+
 def parse_bodies(requests: DataFrame) -> DataFrame:
     """Adds the nine features (as doubles) and ``reason``: NULL when valid,
     else 'null_body', 'malformed_json' or 'invalid_field:<Key>' (first bad key)."""
-    # As the only element of a list, a body can neither go on after its object nor hold two.
-    listed = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), T.ArrayType(BODY_SCHEMA),
-                         {"allowSingleQuotes": "false"})
-    parsed = requests.withColumn("_j", F.when(F.size(listed) == 1, F.get(listed, F.lit(0))))
-    # A body that parses to no fields at all is not a usable JSON object.
-    any_field = F.lit(False)
-    for k in REQUEST_KEYS:
-        any_field = any_field | F.col("_j")[k].isNotNull()
+    parsed = requests.withColumn("_j", F.from_json("body", BODY_SCHEMA, {"allowSingleQuotes": "false"}))
     first_bad = F.lit(None).cast("string")
     for k in reversed(REQUEST_KEYS):
         first_bad = F.when(~_finite(F.col("_j")[k]), F.lit(f"invalid_field:{k}")).otherwise(first_bad)
     reason = (
         F.when(F.col("body").isNull(), "null_body")
-        .when(F.col("_j").isNull() | ~any_field, "malformed_json")
+        .when(~_is_one_object(F.col("body")), "malformed_json")
         .otherwise(first_bad)
     )
     out = parsed.withColumn("reason", reason)
