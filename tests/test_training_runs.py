@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from txrisk.operators import evaluation, model_store, train
-from txrisk.operators.features import SCORING_FEATURES
-from txrisk.plans import models
+from txrisk.operators.features import SCORING_FEATURES, customer_modal_time, customer_rfm
+from txrisk.plans import customers as customer_jobs, landing, models
 
 GRIDS = {train.LOGISTIC: [{"C": 1.0}], train.BOOSTING: [{"n_estimators": 3, "learning_rate": 0.5, "max_depth": 2}]}
 
@@ -83,3 +83,22 @@ def test_search_takes_the_earlier_of_equal_candidates(customers):
     folds = customers.where("split = 'train'").withColumn("fold", (F.col("customer_id") / 3).cast("int") % 3)
     rows = train.grid_search(folds, SCORING_FEATURES, "is_high_risk", "fold", {train.LOGISTIC: [{"C": 10.0}, {"C": 10.0}]})
     assert [r["best"] for r in rows] == [True, False] and rows[0]["mean_f1"] == rows[1]["mean_f1"] > 0.9
+
+
+def test_refreshed_features_equal_full_ones(spark, sf0001):
+    clean = customer_jobs.clean_transactions(spark, sf0001)
+    merged = landing.upsert_landing_transactions(spark, sf0001)
+    before, after = models.refreshed_features(clean, merged)
+    for found, rows in ((before, clean), (after, merged)):
+        full = customer_rfm(rows).join(customer_modal_time(rows), "customer_id").toPandas().set_index("customer_id").sort_index()
+        mine = found.toPandas().set_index("customer_id").sort_index()[full.columns]
+        assert mine.index.equals(full.index) and (mine.fillna(-1) - full.fillna(-1)).abs().max().max() < 1e-6
+    unchanged = models.refreshed_features(clean, merged.where("source = 'table' AND transaction_id < 0").unionByName(
+        clean.withColumnRenamed("ingested_at", "version_at").withColumn("source", F.lit("table"))))
+    assert unchanged[0].exceptAll(unchanged[1].select(unchanged[0].columns)).isEmpty()
+
+
+def test_changes_of_the_risk_flag(spark):
+    scores = lambda rows: spark.createDataFrame(rows, "customer_id long, risk_probability double, is_high_risk int")
+    rows = models.compare_scores(scores([(1, .2, 0), (2, .9, 1), (3, .1, 0), (4, .1, 0)]), scores([(1, .7, 1), (2, .3, 0), (3, .2, 0), (5, .6, 1)]))
+    assert {r["customer_id"]: r["change"] for r in rows.collect()} == {1: "raised", 2: "cleared", 3: "same", 4: "gone", 5: "new"}

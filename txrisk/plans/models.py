@@ -23,9 +23,10 @@ from txrisk.operators import evaluation as ev
 from txrisk.operators import features as feat
 from txrisk.operators import model_store, split, train
 from txrisk.operators.features import SCORING_FEATURES
-from txrisk.operators.materialize import materialize, sized_for_fitting
+from txrisk.operators.materialize import materialize, publish, sized_for_fitting
 from txrisk.plans import labels
 from txrisk.plans.customers import clean_transactions
+from txrisk.plans.landing import upsert_landing_transactions
 from txrisk.plans.requests import valid_score_requests
 from txrisk.session import work_path
 
@@ -247,6 +248,48 @@ def score_all_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores
 
 
+def refreshed_features(clean: DataFrame, merged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The nine features per customer before and after landed transactions were merged in.
+
+    Only customers with a landed transaction, or with one that a landed version
+    replaced, are worked out anew.  The others keep their numbers but for recency, as the
+    latest time of all transactions may have moved.
+    """
+    landed = merged.where("source = 'landing'")
+    replaced = clean.join(landed.select("transaction_id"), "transaction_id", "left_semi")
+    changed = materialize(landed.select("customer_id").union(replaced.select("customer_id")).dropna().distinct())
+    before = materialize(feat.customer_rfm(clean).join(feat.customer_modal_time(clean), "customer_id"))
+    spend = feat.customer_rfm(merged)
+    kept = before.drop("recency").join(changed, "customer_id", "left_anti").join(
+        spend.select("customer_id", "recency"), "customer_id")
+    new = spend.join(changed, "customer_id", "left_semi").join(
+        feat.customer_modal_time(merged.join(changed, "customer_id", "left_semi")), "customer_id")
+    return before, kept.unionByName(new)
+
+
+def compare_scores(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each customer's scores on both sides, and whether the risk flag was raised or cleared."""
+    side = lambda scores, name: scores.select("customer_id", F.col("risk_probability").alias(f"probability_{name}"),
+                                              F.col("is_high_risk").alias(f"is_high_risk_{name}"))
+    old, new = F.col("is_high_risk_before"), F.col("is_high_risk_after")
+    change = (F.when(old.isNull(), "new").when(new.isNull(), "gone").when(old < new, "raised")
+              .when(old > new, "cleared").otherwise("same"))
+    return side(before, "before").join(side(after, "after"), "customer_id", "full").withColumn("change", change)
+
+
+def refresh_customer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge newly landed exports and show how they change the customers' scores under the saved model.
+
+    The new scores are also written as a table of their own.
+    """
+    model = load_binary_model(spark, data_dir)
+    clean = materialize(clean_transactions(spark, data_dir).select("customer_id", "transaction_id", "amount", "event_time"))
+    before, after = (score_features(model, side, ["customer_id"])
+                     for side in refreshed_features(clean, upsert_landing_transactions(spark, data_dir)))
+    after = publish(after, work_path(spark, data_dir, "tables", "refreshed_customer_scores"))
+    return compare_scores(before, after)
+
+
 # ------------------------------------------------------------ multiclass track
 
 def multiclass_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
