@@ -36,6 +36,8 @@ FIRST_SHARED = 10  # similar sets share one token in so many within the first pr
 MOST_EXTRA = 12
 PIVOT_TOKENS = 8
 BLOCK_SETS = 250
+CROWD = 50  # groups at one token from which on their sets are compared by parity first
+PARITY_WORDS = 8
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -137,7 +139,24 @@ def _pivot_pairs(index: DataFrame, percent: int) -> DataFrame:
     return met.select(F.least("own.doc_id", "pivot.doc_id").alias("x"), F.greatest("own.doc_id", "pivot.doc_id").alias("y")).distinct()
 
 
-def _near_groups(index: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _parity(tokens: str) -> Column:
+    """For each of some hundred classes of tokens, whether a set holds an odd number, as bits of 64-bit words.
+
+    Two sets differ at least by as many tokens as their bits do.
+    """
+    word = lambda i: F.aggregate(
+        F.filter(tokens, lambda t: F.shiftright(t, 6).bitwiseAND(PARITY_WORDS - 1) == i), F.lit(0).cast("long"),
+        lambda bits, t: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), t.bitwiseAND(63).cast("int"))))
+    return F.array(*[word(i) for i in range(PARITY_WORDS)])
+
+
+def _parity_allows(a: str, b: str, percent: int) -> Column:
+    """Whether two single sets can be similar enough by their parities; true where one is not known."""
+    apart = sum((F.bit_count(F.col(f"{a}.parity")[i].bitwiseXOR(F.col(f"{b}.parity")[i])) for i in range(PARITY_WORDS)), F.lit(0))
+    return F.coalesce(apart * (100 + percent) <= (F.col(f"{a}.n") + F.col(f"{b}.n")) * (100 - percent), F.lit(True))
+
+
+def _near_groups(index: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Documents with the other groups (``component``) in which they may have a match.
 
     Groups meet by the tokens of their members' adaptive prefixes, so that the
@@ -145,18 +164,27 @@ def _near_groups(index: DataFrame, groups: DataFrame, percent: int) -> DataFrame
     fewer members ask the other as a whole: a match must share enough tokens with
     all its members taken together.  Of two groups that may match, the one with the
     smaller set has few tokens of its own, so only such groups look for others.
+
+    Many variants of one text can share its tokens and still be too far apart.
+    Where many groups meet, those of a single document bring the parity of their
+    set, which rules out most such pairs before they become rows.
     """
     members = tables.saved(groups.join(groups.groupBy("component").agg(F.count("*").alias("members")), "component"))
     placed = tables.saved(index.join(tables.small(members), index["doc_id"] == members["id"], "left").select(
         "token", F.coalesce("component", "doc_id").alias("component"), F.coalesce("members", F.lit(1)).alias("members"),
         "doc_id", "n", "common", "beyond"))
-    met = placed.groupBy("token", "component").agg(
+    met = tables.saved(placed.groupBy("token", "component").agg(
         F.first("members").alias("members"), F.min("n").alias("n"), F.max("common").alias("common"),
-        F.max("beyond").alias("beyond")).withColumn("looks", F.col("common") * (100 + percent) >= F.col("n") * 2 * percent)
+        F.max("beyond").alias("beyond")).withColumn("looks", F.col("common") * (100 + percent) >= F.col("n") * 2 * percent))
+    crowded = tables.saved(met.groupBy("token").agg(F.count("*").alias("meeting")).where(F.col("meeting") > CROWD).select("token"))
+    single = met.where("members = 1").join(crowded, "token", "left_semi").select(F.col("component").alias("doc_id")).distinct()
+    parities = tables.saved(sets.join(single, "doc_id", "left_semi").select(
+        F.col("doc_id").alias("component"), _parity("tokens").alias("parity")))
+    met = met.join(parities, "component", "left")
     once = ~F.col("b.looks") | (F.col("a.component") < F.col("b.component"))
     whole = lambda side: F.struct(*[f"{side}.{c}" for c in ("members", "component", "n", "common", "beyond")])
     meetings = met.where("looks").alias("a").join(met.alias("b"), (F.col("a.token") == F.col("b.token")) & (
-        F.col("a.component") != F.col("b.component")) & once & _may_match("a", "b", percent)).select(
+        F.col("a.component") != F.col("b.component")) & once & _may_match("a", "b", percent) & _parity_allows("a", "b", percent)).select(
         "a.token", F.least(whole("a"), whole("b"))["component"].alias("component"), F.greatest(whole("a"), whole("b")).alias("other"))
     own = F.struct("doc_id", "n", "common", "beyond").alias("own")
     asked = meetings.join(placed.select("token", "component", own), ["token", "component"]).where(
@@ -291,7 +319,7 @@ def near_copy_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCEN
     sets = tables.saved(sets)
     index = tables.saved(_index(sets, percent))
     groups = smallest_reachable(tables.saved(_similar(tables.saved(_pivot_pairs(index, percent)), sets, percent)))
-    near = tables.saved(_near_groups(index, groups, percent))
+    near = tables.saved(_near_groups(index, groups, sets, percent))
     links = tables.saved(_links_between(near, groups, sets, percent))
     groups = smallest_reachable(groups.toDF("x", "y").union(links))
     return members.join(groups, members["class_id"] == groups["id"], "left").select(
