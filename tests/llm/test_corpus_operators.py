@@ -327,3 +327,35 @@ def test_piece_checksums_match(spark, odd_docs):
     rows = packing.cut_pieces(tokens.with_token_ids(odd_docs.select("doc_id", "text"), tokens.tokenizer_file(WORDS)), 100)
     for r in rows.select("ids", "start", "piece", F.crc32("ids").alias("crc")).collect():
         assert zlib.crc32(r["ids"]) == r["crc"] and r["start"] == 100 * r["piece"]
+
+
+def test_registered_token_files_hold_all_texts(spark, odd_docs, scratch):
+    odd_docs.write.parquet(f"{scratch}/documents.parquet")
+    encoder, start = tokens.encoder(tokens.tokenizer_file(BYTES)), 0
+    rows = {r["doc_id"]: r for r in simple8b.token_file_round_trip(spark, scratch).collect()}
+    for r in odd_docs.orderBy("doc_id").collect():
+        ids = encoder.encode([r["text"] or ""])[0] + bytes(4)
+        assert tuple(rows[r["doc_id"]]) == (r["doc_id"], start, len(ids) // 4, zlib.crc32(ids))
+        start += len(ids) // 4
+
+
+def test_variants_of_one_text_that_are_too_far_apart(spark, monkeypatch):
+    """Made-up edits of one text: many share its words, few are near copies of each other."""
+    monkeypatch.setattr(near_copies, "CROWD", 5)
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(90):
+        words = list(base) if i % 3 or not i else list(words)  # some are edits of the text before
+        for k in rng.sample(range(150), 1 if not i % 3 else rng.randrange(2, 6)):
+            words[k] = f"new{i}_{k}"
+        rows.append((i, " ".join(words)))
+    sets = [{tuple(t.split()[k:k + 4]) for k in range(147)} for _, t in rows]
+    group = list(range(90))
+    for a, b in itertools.combinations(range(90), 2):
+        if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    assert 5 < len(set(group)) < 85
+    made = near_copies.near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in made.collect()} == dict(enumerate(group))

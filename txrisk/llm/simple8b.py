@@ -13,7 +13,7 @@ little-endian 64-bit numbers.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +21,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txrisk.llm import tables
-from txrisk.llm.tokens import tokenizer_file, with_token_ids
+from txrisk.llm.tokens import encoded, tokenizer_file
 from txrisk.session import checkpoint_root, ship_package
 
 MAGIC = 0x3862_3073_6470_6D53
 BLOCK = 1024
-SEGMENT_IDS = 1_000_000
+SEGMENT_IDS = 250_000
 
 # Selector -> ids per word; each has 60 // count bits.  Selector 0 is the escape.
 COUNTS = np.array([0, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1], np.int64)
@@ -136,6 +136,38 @@ def read_segment(segment: bytes) -> list[bytes]:
     return [ids[end - 4 * size:end] for size, end in zip(sizes.tolist(), ends.tolist())]
 
 
+def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Segments from batches of ``key`` and packed ``ids``."""
+    from pyspark import TaskContext
+
+    part, before, keys, held, size = TaskContext.get().partitionId(), 0, [], [], 0
+
+    def close() -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict(
+            {"part": [part], "before": [before], "n_ids": [size // 4], "keys": [keys],
+             "segment": [write_segment(held)]},
+            schema=pa.schema([("part", pa.int32()), ("before", pa.int64()), ("n_ids", pa.int64()),
+                              ("keys", pa.list_(pa.int64())), ("segment", pa.binary())]))
+
+    for batch in batches:
+        for k, own in zip(batch["key"].to_pylist(), batch["ids"]):
+            own = own.as_py()
+            keys.append(k)
+            held.append(own)
+            size += len(own)
+            if size >= 4 * SEGMENT_IDS:
+                yield close()
+                before, keys, held, size = before + size // 4, [], [], 0
+    if keys:
+        yield close()
+
+
+def _write(rows: DataFrame, segments: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], path: str) -> None:
+    ship_package(rows.sparkSession)
+    rows.mapInArrow(segments, "part int, before long, n_ids long, keys array<bigint>, segment binary").write.option(
+        "compression", "uncompressed").parquet(path)
+
+
 def write_token_files(tokens: DataFrame, path: str, key: str = "doc_id", ids: str = "ids") -> None:
     """Write packed ids as segment files under ``path``, which must not exist.
 
@@ -143,35 +175,16 @@ def write_token_files(tokens: DataFrame, path: str, key: str = "doc_id", ids: st
     ranges.  Each row of the files holds one segment, the ids before it in its
     part and the keys of its documents.  Null ids count as no ids.
     """
-    rows = tokens.select(F.col(key).cast("long").alias("key"), F.coalesce(ids, F.lit(b"")).alias("ids"))
+    _write(tokens.select(F.col(key).cast("long").alias("key"), F.coalesce(ids, F.lit(b"")).alias("ids")), _segments, path)
 
-    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
 
-        part, before, keys, held, size = TaskContext.get().partitionId(), 0, [], [], 0
+def write_text_files(texts: DataFrame, tokenizer_path: str, path: str, key: str = "doc_id", text: str = "text") -> None:
+    """Encode texts and write their ids like ``write_token_files``, in one pass through Python.
 
-        def close() -> pa.RecordBatch:
-            return pa.RecordBatch.from_pydict(
-                {"part": [part], "before": [before], "n_ids": [size // 4], "keys": [keys],
-                 "segment": [write_segment(held)]},
-                schema=pa.schema([("part", pa.int32()), ("before", pa.int64()), ("n_ids", pa.int64()),
-                                  ("keys", pa.list_(pa.int64())), ("segment", pa.binary())]))
-
-        for batch in batches:
-            for k, own in zip(batch["key"].to_pylist(), batch["ids"]):
-                own = own.as_py()
-                keys.append(k)
-                held.append(own)
-                size += len(own)
-                if size >= 4 * SEGMENT_IDS:
-                    yield close()
-                    before, keys, held, size = before + size // 4, [], [], 0
-        if keys:
-            yield close()
-
-    ship_package(tokens.sparkSession)
-    rows.mapInArrow(segments, "part int, before long, n_ids long, keys array<bigint>, segment binary").write.option(
-        "compression", "uncompressed").parquet(path)
+    Null texts count as empty.
+    """
+    rows = texts.select(F.col(key).cast("long").alias("key"), F.coalesce(text, F.lit("")).alias("text"))
+    _write(rows, lambda batches: _segments(encoded(batches, tokenizer_path, ["key", "ids"])), path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -206,7 +219,7 @@ def token_file_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str
     docs = tables.read(spark, data_dir, "documents").select("doc_id", "text")
     ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     path = tables.new_folder(spark, "token-files")
-    write_token_files(with_token_ids(ordered, tokenizer_file("byte_bpe_50k.json", tokenizer_dir)), path)
+    write_text_files(ordered, tokenizer_file("byte_bpe_50k.json", tokenizer_dir), path)
     return read_token_files(spark, path).select(
         F.col("key").alias("doc_id"), "start", (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"))

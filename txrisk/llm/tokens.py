@@ -122,6 +122,18 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def encoded(batches: Iterator[pa.RecordBatch], tokenizer_path: str, names: list[str],
+            end_id: int | None = END_ID) -> Iterator[pa.RecordBatch]:
+    """Batches whose last column of texts becomes packed token ids, under new names."""
+    enc = encoder(tokenizer_path)
+    end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
+    for whole in batches:
+        for i in range(0, whole.num_rows, 256):
+            *kept, texts = whole.slice(i, 256).columns
+            found = [x + end for x in enc.encode(texts.to_pylist())]
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(found, pa.binary())], names=names)
+
+
 def with_token_ids(df: DataFrame, tokenizer_path: str, text: str = "text", ids: str = "ids",
                    end_id: int | None = END_ID) -> DataFrame:
     """Replace the text column by ``ids``: packed little-endian 32-bit token ids.
@@ -132,16 +144,5 @@ def with_token_ids(df: DataFrame, tokenizer_path: str, text: str = "text", ids:
     ship_package(df.sparkSession)
     keep = [c for c in df.columns if c not in (text, ids)]
     rows = df.select(*[F.col(f"`{c}`") for c in keep], F.coalesce(F.col(text), F.lit("")).alias(text))
-    end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        enc = encoder(tokenizer_path)
-        for whole in batches:
-            for i in range(0, whole.num_rows, 256):
-                batch = whole.slice(i, 256)
-                found = [x + end for x in enc.encode(batch.column(len(keep)).to_pylist())]
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.columns[:len(keep)], pa.array(found, pa.binary())], names=[*keep, ids])
-
     schema = rows.drop(text).withColumn(ids, F.lit(b"")).schema
-    return rows.mapInArrow(encode, schema)
+    return rows.mapInArrow(lambda batches: encoded(batches, tokenizer_path, [*keep, ids], end_id), schema)
