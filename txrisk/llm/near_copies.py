@@ -180,12 +180,18 @@ def _near_groups(index: DataFrame, groups: DataFrame, sets: DataFrame, percent:
     single = met.where("members = 1").join(crowded, "token", "left_semi").select(F.col("component").alias("doc_id")).distinct()
     parities = tables.saved(sets.join(single, "doc_id", "left_semi").select(
         F.col("doc_id").alias("component"), _parity("tokens").alias("parity")))
-    met = met.join(parities, "component", "left")
+    busy = tables.saved(met.join(crowded, "token", "left_semi").join(parities, "component", "left"))
     once = ~F.col("b.looks") | (F.col("a.component") < F.col("b.component"))
     whole = lambda side: F.struct(*[f"{side}.{c}" for c in ("members", "component", "n", "common", "beyond")])
-    meetings = met.where("looks").alias("a").join(met.alias("b"), (F.col("a.token") == F.col("b.token")) & (
-        F.col("a.component") != F.col("b.component")) & once & _may_match("a", "b", percent) & _parity_allows("a", "b", percent)).select(
-        "a.token", F.least(whole("a"), whole("b"))["component"].alias("component"), F.greatest(whole("a"), whole("b")).alias("other"))
+
+    def meetings_of(looking: DataFrame, others: DataFrame, allowed: Column) -> DataFrame:
+        return looking.alias("a").join(others.alias("b"), (F.col("a.token") == F.col("b.token")) & (
+            F.col("a.component") != F.col("b.component")) & once & _may_match("a", "b", percent) & allowed).select(
+            "a.token", F.least(whole("a"), whole("b"))["component"].alias("component"), F.greatest(whole("a"), whole("b")).alias("other"))
+
+    quiet = met.where("looks").join(crowded, "token", "left_anti")
+    meetings = meetings_of(quiet, met, F.lit(True)).union(
+        meetings_of(busy.where("looks"), busy, _parity_allows("a", "b", percent)))
     own = F.struct("doc_id", "n", "common", "beyond").alias("own")
     asked = meetings.join(placed.select("token", "component", own), ["token", "component"]).where(
         _may_match("own", "other", percent))
