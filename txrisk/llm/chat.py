@@ -12,7 +12,7 @@ its first character, which ``unescape`` takes out again.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,9 +42,9 @@ def _visited(body: Column, kind: Column, ref: Column, tokens: Column) -> Column:
 
 
 def visit_text(part: Column) -> Column:
-    """Escaped text, no attachment."""
+    """The text as it is, no attachment."""
     nothing = F.lit(None).cast("string")
-    return _visited(escape(F.coalesce(part["text"], F.lit(""))), nothing, nothing, F.lit(0))
+    return _visited(F.coalesce(part["text"], F.lit("")), nothing, nothing, F.lit(0))
 
 
 def visit_attachment(kind: str, rate: float) -> Callable[[Column], Column]:
@@ -60,6 +60,20 @@ def visitors(rates: dict[str, float] = TOKEN_RATES) -> dict[str, Callable[[Colum
     return {kind: visit_attachment(kind, rate) for kind, rate in rates.items()}
 
 
+def _joined(seen: Column) -> Column:
+    """Bodies of visited parts in one string.
+
+    Texts between two attachments are joined before they are escaped, for a
+    control string may be split over them.
+    """
+    state = lambda done, text: F.struct(done.alias("done"), text.alias("text"))
+    return F.aggregate(
+        seen, state(F.lit(""), F.lit("")),
+        lambda s, v: F.when(v["attachment"]["kind"].isNull(), state(s["done"], F.concat(s["text"], v["body"]))).otherwise(
+            state(F.concat(s["done"], escape(s["text"]), v["body"]), F.lit(""))),
+        lambda s: F.concat(s["done"], escape(s["text"])))
+
+
 def flatten_parts(content: Column, rates: dict[str, float] = TOKEN_RATES) -> Column:
     """``body`` and ``attachments`` of a list of parts; a null list is empty."""
     def visit(part: Column) -> Column:
@@ -70,7 +84,7 @@ def flatten_parts(content: Column, rates: dict[str, float] = TOKEN_RATES) -> Col
 
     seen = F.transform(F.coalesce(content, F.array().cast(f"array<{PART}>")), visit)
     return F.struct(
-        F.array_join(F.transform(seen, lambda v: v["body"]), "").alias("body"),
+        _joined(seen).alias("body"),
         F.filter(F.transform(seen, lambda v: v["attachment"]), lambda a: a["kind"].isNotNull()).alias("attachments"))
 
 
@@ -114,6 +128,20 @@ def read_turns(formatted: Column) -> Column:
         unescape(F.substring_index(x, TEXT, -1)).alias("text")))
 
 
+def read_parts(formatted: Column, kinds: Iterable[str] = tuple(TOKEN_RATES)) -> Column:
+    """Per turn, its runs of text as they were and the kinds of attachments between them.
+
+    Unlike ``read_turns``, this tells an attachment from a text that quotes its placeholder.
+    """
+    mark = rf"<\|(?:{'|'.join(kinds)})\|>"
+    part = lambda x: F.when(x.rlike(f"^{mark}$"), F.struct(
+        F.regexp_extract(x, r"^<\|(.*)\|>$", 1).alias("kind"), F.lit(None).cast("string").alias("text"))).otherwise(
+        F.struct(F.lit("text").alias("kind"), unescape(x).alias("text")))
+    pieces = lambda body: F.filter(F.split(body, f"(?={mark})|(?<={mark})"), lambda x: x != "")
+    raw = F.filter(F.split(formatted, r"<\|end\|>"), lambda x: x != "")
+    return F.transform(raw, lambda x: F.transform(pieces(F.substring_index(x, TEXT, -1)), part))
+
+
 def read_loss_text(formatted: Column, loss_runs: Column) -> Column:
     """All text under the loss mask, unescaped."""
     raw = F.filter(F.split(formatted, r"<\|end\|>"), lambda x: x != "")

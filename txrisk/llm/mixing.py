@@ -62,9 +62,10 @@ def mix(df: DataFrame, size: str = "size", key: str = "doc_id", weights: tuple[f
     ``df`` should be narrow and written already, for it is read several times.
     The copies of a source add up to its target, give or take half a document.
     Rows without size get no copies; rows with equal keys follow each other in
-    the ranking.  Columns with the added names are replaced.
+    the ranking.  Columns with the added names are replaced; all others stay.
     """
-    df = df.drop("source_size", "target", "copies")
+    own = df.drop("source_size", "target", "copies")
+    df, size, key = tables.numbered(own, source="source", words=size, id=key), "words", "id"
     words = F.coalesce(F.col(size), F.lit(0)).cast("double")
     favour = words / (words + HALF_WORDS)
     sizes = df.groupBy("source").agg(F.sum(words).cast("long").alias("source_size"),
@@ -92,11 +93,12 @@ def mix(df: DataFrame, size: str = "size", key: str = "doc_id", weights: tuple[f
         F.sum(ranks).alias("held_"), F.sum(F.col("whole_") * words).alias("certain_")).select(
         "source_no", "band_", F.sum("certain_").over(source).alias("certain_"),
         (F.sum("held_").over(source.orderBy("band_")) - F.col("held_")).alias("before_"))
-    own = Window.partitionBy("source_no", "band_").orderBy("rank_", key).rowsBetween(Window.unboundedPreceding, 0)
-    reached = F.col("certain_") + F.col("before_") + F.sum(ranks).over(own) - words / 2
+    within = Window.partitionBy("source_no", "band_").orderBy("rank_", key).rowsBetween(Window.unboundedPreceding, 0)
+    reached = F.col("certain_") + F.col("before_") + F.sum(ranks).over(within) - words / 2
     return ranked.join(bands, ["source_no", "band_"]).withColumn(
         "copies", (F.col("whole_") + F.when(F.col("rank_").isNotNull() & (reached <= F.col("target")), 1).otherwise(0))
-        .cast("int")).select(*df.columns, "source_size", "target", "copies")
+        .cast("int")).select(*df.columns, "source_size", "target", "copies").toDF(
+        *own.columns, "source_size", "target", "copies")
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:

@@ -388,11 +388,15 @@ def with_private_spans(df: DataFrame, text: str = "text", masked: bool = False)
 
 
 def mask_documents(docs: DataFrame) -> DataFrame:
-    """Documents with personal data replaced by its kind; ``n_chars`` follows the text if there is one."""
-    made = with_private_spans(docs, masked=True)
+    """Documents with personal data replaced by its kind; ``n_chars`` follows the text if there is one.
+
+    All other columns stay as they are, whatever their names.
+    """
+    rows = tables.numbered(docs, text="text", n_chars="n_chars")
+    made = with_private_spans(rows, masked=True)
     if "n_chars" in docs.columns:
         made = made.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), F.col("n_chars")))
-    return made.select(*[F.col(f"`{c}`") for c in docs.columns])
+    return made.select(*rows.columns).toDF(*docs.columns)
 
 
 def private_data(spark: SparkSession, data_dir: str) -> DataFrame:

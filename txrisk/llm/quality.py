@@ -152,13 +152,14 @@ def judge(counts: DataFrame, limits: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with their own columns.
+    """The documents that pass, with their own columns, whatever their names.
 
     Counts are taken twice, first for the fences and then for the verdict, so
     texts are neither written nor shuffled in between.
     """
     limits = fences(with_counts(docs.select("lang", "source", "text")))
-    return judge(with_counts(docs, keep_text=True), limits).where("kept").select(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = tables.numbered(docs, lang="lang", source="source", text="text")
+    return judge(with_counts(rows, keep_text=True), limits).where("kept").select(*rows.columns).toDF(*docs.columns)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,8 @@ def shuffle_to_shards(df: DataFrame, shards: int = SHARDS, seed: int = SEED,
     """
     spark = df.sparkSession
     ship_package(spark)
-    df = df.drop("shard", "slot")
+    own = df.drop("shard", "slot")
+    df = tables.numbered(own)
     sent = {r["p"]: r["count"] for r in df.groupBy(F.spark_partition_id().alias("p")).count().collect()}
     total = sum(sent.values())
     parts = sorted(sent)
@@ -105,7 +106,8 @@ def shuffle_to_shards(df: DataFrame, shards: int = SHARDS, seed: int = SEED,
     starts = sizes.select("shard", cell, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias(first))
     within = Window.partitionBy("shard", cell).orderBy(order)
     return dealt(df).join(starts, ["shard", cell]).withColumn(
-        "slot", F.col(first) + F.row_number().over(within) - 1).select(*df.columns, "shard", "slot")
+        "slot", F.col(first) + F.row_number().over(within) - 1).select(
+        *df.columns, "shard", "slot").toDF(*own.columns, "shard", "slot")
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

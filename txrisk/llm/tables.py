@@ -24,6 +24,16 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def numbered(df: DataFrame, **known: str) -> DataFrame:
+    """``df`` with other column names, so that steps may add columns of any name.
+
+    ``known`` gives the new names of columns that the steps use; the others are
+    numbered.  Order and contents stay.
+    """
+    names = {old: new for new, old in known.items()}
+    return df.toDF(*[names.get(c, f"column_{i}") for i, c in enumerate(df.columns)])
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path under the shared working folder that nothing else uses."""
     return f"{checkpoint_root(spark)}/txrisk/{name}-{uuid.uuid4().hex}"

@@ -36,8 +36,11 @@ _HEAD = (
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|{_HEAD}|<(?P<hidden>script|style|noscript|template)\b.*?(?:</(?P=hidden)\s*>|\Z)"
     r"|<(?P<tag>/?[a-z][a-z0-9]*|!|\?)[^>]*(?:>|\Z)", re.S | re.I)
-_TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.S | re.I)
-_LANG = re.compile(r"<html[^>]*\blang=[\"']?([A-Za-z-]+)", re.I)
+# An open tag that nothing closes reaches to the end, so that no part of a page is searched for each of them again.
+_TITLE = re.compile(r"<title[^>]*+(?:>|\Z)", re.I)
+_TITLE_END = re.compile(r"</title", re.I)
+_HTML = re.compile(r"<html[^>]*+", re.I)
+_LANG = re.compile(r".*\blang=[\"']?([A-Za-z-]+)", re.S | re.I)
 _INLINE = frozenset("a abbr b bdi bdo cite code em font i kbd mark q s samp small span strong sub sup tt u var".split())
 
 
@@ -48,6 +51,19 @@ def page_text(page: str) -> str:
     return "\n".join(filter(None, (" ".join(x.split()) for x in lines)))
 
 
+def page_title(page: str) -> str:
+    """Text of the first title that is closed, else empty."""
+    start = _TITLE.search(page)
+    end = start and _TITLE_END.search(page, start.end())
+    return html.unescape(page[start.end():end.start()]) if end else ""
+
+
+def page_language(page: str) -> str:
+    """The language that the page's html element declares, else empty."""
+    found = (_LANG.match(tag[0]) for tag in _HTML.finditer(page))
+    return next((m[1] for m in found if m), "")
+
+
 def digest(block: bytes) -> str:
     """A labelled digest as archives write it."""
     return "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
@@ -78,12 +94,15 @@ def _one_line(value: str) -> str:
     return " ".join(value.split())
 
 
-def derive(record_id: str, uri: str, date: str, content: str) -> list[dict]:
-    """The metadata and the conversion record of one response."""
+def derive(record_id: str, uri: str, date: str, content: str, payload_digest: str = "") -> list[dict]:
+    """The metadata and the conversion record of one response.
+
+    ``payload_digest`` is the response's own; without one, its decoded body is digested.
+    """
     status, headers, body = split_response(content)
-    text, title, lang = page_text(body), _TITLE.search(body), _LANG.search(body)
-    source = digest(body.encode("utf-8", "replace"))
-    fields = [("title", html.unescape(title[1]) if title else ""), ("language", lang[1] if lang else ""),
+    text = page_text(body)
+    source = payload_digest or digest(body.encode("utf-8", "replace"))
+    fields = [("title", page_title(body)), ("language", page_language(body)),
               ("text-characters", str(len(text))), ("source-payload-digest", source), ("source-status", status),
               *((f"source-header-{k.lower()}", v) for k, v in headers)]
     block = "".join(f"{k}: {_one_line(v)}\r\n" for k, v in fields if v)
@@ -96,11 +115,13 @@ def derived_records(responses: DataFrame) -> DataFrame:
     """Two records per response, as rows of ``COLUMNS``.
 
     ``responses`` has record_id, target_uri, warc_date and content (the HTTP
-    response as text).  Nulls count as empty; a header without value is left
-    out.  Equal responses give equal records.
+    response as text).  If it also has payload_digest, that digest is passed on
+    as it is; one is computed where it is null or empty.  Other nulls count as
+    empty; a header without value is left out.  Equal responses give equal records.
     """
     ship_package(responses.sparkSession)
-    source = ("record_id", "target_uri", "warc_date", "content")
+    source = ["record_id", "target_uri", "warc_date", "content"]
+    source += [c for c in responses.columns if c == "payload_digest"]
     rows = responses.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in source])
     schema = pa.schema([(c, pa.int64() if t == "long" else pa.string()) for c, t in _TYPES.items()])
 
