@@ -62,11 +62,13 @@ def kmeans_fixed_point(points: DataFrame, key: str, features: Sequence[str], k:
     the point farthest from its centre; when there are fewer distinct points
     than clusters, equal points are split by key, so that no cluster is empty
     as long as there are k rows.  An assignment that has not settled after
-    ``max_steps`` raises an error.
+    ``max_steps`` raises an error.  No points give no rows and no centres.
     """
     points = points.select(key, *[F.col(f).cast("double").alias(f) for f in features])
     parts = fit_partitions(points)
     base = materialize(points.repartition(parts, key).sortWithinPartitions(key))
+    if base.isEmpty():
+        return base.withColumn("cluster", F.lit(0)), []
     vec = VectorAssembler(inputCols=list(features), outputCol="_vec").transform(base)
     model = KMeans(k=k, seed=seed, maxIter=300, tol=1e-12, featuresCol="_vec", initMode="k-means||").fit(vec)
     centres = [list(map(float, c)) for c in model.clusterCenters()]

@@ -62,7 +62,11 @@ class MedianImputerModel(Model, HasInputCols, HasOutputCols, _Fitted, DefaultPar
 
 
 class MedianImputer(Estimator, HasInputCols, HasOutputCols, DefaultParamsReadable, DefaultParamsWritable):
-    """Fits the exact (interpolated) median of each column on the given rows."""
+    """Fits the exact (interpolated) median of each column on the given rows.
+
+    A column without any value has no median and raises an error, unless there
+    are no rows at all; the medians of no rows are 0.
+    """
 
     @keyword_only
     def __init__(self, inputCols=None, outputCols=None):
@@ -72,10 +76,10 @@ class MedianImputer(Estimator, HasInputCols, HasOutputCols, DefaultParamsReadabl
     def _fit(self, df: DataFrame) -> MedianImputerModel:
         medians = exact_medians(df, self.getInputCols())
         missing = [c for c, v in medians.items() if v is None]
-        if missing:
+        if missing and not df.isEmpty():
             raise ValueError(f"cannot impute columns without any value: {missing}")
         return MedianImputerModel(inputCols=self.getInputCols(), outputCols=self.getOutputCols(),
-                                  values=[medians[c] for c in self.getInputCols()])
+                                  values=[medians[c] or 0.0 for c in self.getInputCols()])
 
 
 class PopulationScalerModel(Model, HasInputCols, HasOutputCols, _Fitted, DefaultParamsReadable, DefaultParamsWritable):

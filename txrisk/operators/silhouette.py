@@ -7,11 +7,12 @@ scores 0.  The score is the mean of s.
 
 The exact score needs every pairwise distance, which is quadratic in the
 number of points by definition.  The work is spread as a blocked
-computation: points are cut into blocks of at most ``block_size``, every
+computation: points are cut into blocks of about ``block_size``, every
 (query block, reference block) pair is one row, and a vectorized NumPy
-kernel turns a pair into per-point, per-cluster distance sums.  Only those
-sums (points x clusters per block pair) are shuffled and added up; no row
-per point pair is ever created, and no block grows with the data.
+kernel turns a pair into per-point, per-cluster distance sums, tile by tile.
+Each point travels twice per block, so blocks are as large as a task can hold
+with ease: smaller ones only where there would be too few pairs to occupy
+the cluster.  No row per point pair is ever created.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ from txrisk.operators.materialize import materialize
 from txrisk.session import ship_package
 
 
+TILE = 1024  # points on each side of one distance matrix
+
+
 def _pair_kernel(n_labelings: int, n_dims: int):
     def kernel(batches):
         for pdf in batches:
@@ -36,15 +40,18 @@ def _pair_kernel(n_labelings: int, n_dims: int):
             for row in pdf.itertuples(index=False):
                 qx = np.asarray(list(row.q_x), dtype=float).reshape(-1, n_dims)
                 rx = np.asarray(list(row.r_x), dtype=float).reshape(-1, n_dims)
-                diff = qx[:, None, :] - rx[None, :, :]
-                dist = np.sqrt(np.einsum("qrd,qrd->qr", diff, diff))
                 qids = np.asarray(row.q_id, dtype=np.int64)
                 rlab = np.asarray(list(row.r_lab), dtype=np.int64).reshape(-1, n_labelings)
-                for j in range(n_labelings):
-                    labels = rlab[:, j]
-                    uniq = np.unique(labels)
-                    onehot = (labels[:, None] == uniq[None, :]).astype(float)
-                    sums = dist @ onehot
+                clusters = [np.unique(rlab[:, j]) for j in range(n_labelings)]
+                member = [(rlab[:, j][:, None] == c[None, :]).astype(float) for j, c in enumerate(clusters)]
+                totals = [np.zeros((len(qx), len(c))) for c in clusters]
+                for q in range(0, len(qx), TILE):
+                    for r in range(0, len(rx), TILE):
+                        diff = qx[q:q + TILE, None, :] - rx[None, r:r + TILE, :]
+                        dist = np.sqrt(np.einsum("qrd,qrd->qr", diff, diff))
+                        for total, own in zip(totals, member):
+                            total[q:q + TILE] += dist @ own[r:r + TILE]
+                for j, (uniq, sums) in enumerate(zip(clusters, totals)):
                     out_lab.append(np.full(sums.size, j, dtype=np.int32))
                     out_id.append(np.repeat(qids, len(uniq)))
                     out_cl.append(np.tile(uniq.astype(np.int32), len(qids)))
@@ -56,12 +63,12 @@ def _pair_kernel(n_labelings: int, n_dims: int):
 
 
 def silhouettes(points: DataFrame, key: str, features: Sequence[str], labelings: Sequence[str],
-                block_size: int = 1024) -> DataFrame:
+                block_size: int = 32_768) -> DataFrame:
     """Exact Euclidean silhouette of each labeling column.
 
     Returns (labeling, silhouette, points, groups): ``labeling`` is the
     column name, ``groups`` the number of non-empty clusters, and the score
-    is NULL when there is only one cluster.
+    is NULL when there is only one cluster or none.
     """
     spark = points.sparkSession
     ship_package(spark)
@@ -70,7 +77,8 @@ def silhouettes(points: DataFrame, key: str, features: Sequence[str], labelings:
         F.array(*[F.col(f).cast("double") for f in features]).alias("x"),
         F.array(*[F.col(c).cast("bigint") for c in labelings]).alias("lab")))
     n = base.count()
-    n_blocks = max(1, math.ceil(n / block_size))
+    enough = math.ceil(math.sqrt(4 * spark.sparkContext.defaultParallelism))
+    n_blocks = max(1, math.ceil(n / block_size), min(enough, math.ceil(n / TILE)))
     blocks = base.withColumn("blk", F.pmod(F.xxhash64("id"), F.lit(n_blocks))).groupBy("blk").agg(
         F.collect_list("id").alias("ids"), F.flatten(F.collect_list("x")).alias("xs"),
         F.flatten(F.collect_list("lab")).alias("labs"))
@@ -98,10 +106,12 @@ def silhouettes(points: DataFrame, key: str, features: Sequence[str], labelings:
     scores = per_point.groupBy("labeling").agg(F.avg(s).alias("silhouette"), F.count(F.lit(1)).alias("points"))
     groups = sizes.groupBy("labeling").agg(F.count(F.lit(1)).alias("groups"))
     names = F.create_map(*[x for i, c in enumerate(labelings) for x in (F.lit(i), F.lit(c))])
-    return scores.join(groups, "labeling").select(
+    every = spark.range(len(labelings)).select(F.col("id").cast("int").alias("labeling"))
+    return every.join(scores, "labeling", "left").join(groups, "labeling", "left").select(
         names[F.col("labeling")].alias("labeling"),
         F.when(F.col("groups") > 1, F.col("silhouette")).alias("silhouette"),
-        F.col("points").cast("bigint").alias("points"), F.col("groups").cast("int").alias("groups"))
+        F.coalesce("points", F.lit(0)).cast("bigint").alias("points"),
+        F.coalesce("groups", F.lit(0)).cast("int").alias("groups"))
 
 
 def squared_silhouette(points: DataFrame, features: Sequence[str], label: str) -> float:

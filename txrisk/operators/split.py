@@ -65,6 +65,8 @@ def stratified_split(df: DataFrame, key: str, label: str, seed: int = 42, test_f
     driver, to work out the quotas.
     """
     counts = {r[0]: r[1] for r in df.groupBy(label).count().collect()}
+    if not counts:
+        return df.withColumn("split", F.lit("train"))
     quotas = stratified_quotas(counts, test_fraction)
     quota = F.create_map(*[x for c, q in sorted(quotas.items()) for x in (F.lit(c), F.lit(q))])
     ranked = hash_rank(df, key, seed, [label])
