@@ -62,8 +62,8 @@ def shuffle_to_shards(df: DataFrame, shards: int = SHARDS, seed: int = SEED,
     """
     spark = df.sparkSession
     ship_package(spark)
-    own = df.drop("shard", "slot")
-    df = tables.numbered(own)
+    given = df.drop("shard", "slot")
+    df = tables.numbered(given)
     sent = {r["p"]: r["count"] for r in df.groupBy(F.spark_partition_id().alias("p")).count().collect()}
     total = sum(sent.values())
     parts = sorted(sent)
@@ -107,7 +107,7 @@ def shuffle_to_shards(df: DataFrame, shards: int = SHARDS, seed: int = SEED,
     within = Window.partitionBy("shard", cell).orderBy(order)
     return dealt(df).join(starts, ["shard", cell]).withColumn(
         "slot", F.col(first) + F.row_number().over(within) - 1).select(
-        *df.columns, "shard", "slot").toDF(*own.columns, "shard", "slot")
+        *df.columns, "shard", "slot").toDF(*given.columns, "shard", "slot")
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
