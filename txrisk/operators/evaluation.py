@@ -73,6 +73,18 @@ def binary_metrics(preds: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
+def with_score_band(by_score: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Adds ``_band``, the range of probabilities that a row of distinct probabilities lies in.
+
+    A group's ranges follow each other and hold about equally many rows, wherever
+    a model puts most of its scores.
+    """
+    cuts = by_score.groupBy(*group).agg(F.percentile_approx(
+        "probability", [i / AUC_BANDS for i in range(1, AUC_BANDS)]).alias("_cuts"))
+    return by_score.join(cuts, list(group)).withColumn(
+        "_band", F.size(F.filter("_cuts", lambda cut: cut < F.col("probability")))).drop("_cuts")
+
+
 def roc_auc(preds: DataFrame, group: Sequence[str]) -> DataFrame:
     """Exact area under the ROC curve per group; tied scores count one half.
 
@@ -89,11 +101,7 @@ def roc_auc(preds: DataFrame, group: Sequence[str]) -> DataFrame:
     # Negatives scored below each distinct score: running sums inside
     # probability ranges plus the totals of the lower ranges, so no window
     # holds all of a model's scores at once.
-    # The ranges hold about equally many scores, wherever a model puts most of them.
-    cuts = by_score.groupBy(*group).agg(F.percentile_approx(
-        "probability", [i / AUC_BANDS for i in range(1, AUC_BANDS)]).alias("_cuts"))
-    by_score = by_score.join(cuts, list(group)).withColumn(
-        "_band", F.size(F.filter("_cuts", lambda cut: cut < F.col("probability")))).drop("_cuts")
+    by_score = with_score_band(by_score, group)
     below = Window.partitionBy(*group, "_band").orderBy("probability").rowsBetween(Window.unboundedPreceding, -1)
     by_score = by_score.withColumn("_neg_in", F.coalesce(F.sum("_neg").over(below), F.lit(0)))
     bands = by_score.groupBy(*group, "_band").agg(F.sum("_neg").alias("_band_neg"))
@@ -122,10 +130,7 @@ def cutoff_curve(preds: DataFrame, group: Sequence[str]) -> DataFrame:
     """
     by_score = preds.filter(F.col("probability").isNotNull()).groupBy(*group, "probability").agg(
         *[F.count_if(F.col("actual") == label).alias(f"_n{label}") for label in (0, 1)], F.count("*").alias("_n"))
-    cuts = by_score.groupBy(*group).agg(F.percentile_approx(
-        "probability", [i / AUC_BANDS for i in range(1, AUC_BANDS)]).alias("_cuts"))
-    by_score = by_score.join(cuts, list(group)).withColumn(
-        "_band", F.size(F.filter("_cuts", lambda cut: cut < F.col("probability")))).drop("_cuts")
+    by_score = with_score_band(by_score, group)
     counts = ["_n0", "_n1", "_n"]
     higher = Window.partitionBy(*group, "_band").orderBy(F.desc("probability")).rowsBetween(Window.unboundedPreceding, -1)
     above = Window.partitionBy(*group).orderBy(F.desc("_band")).rowsBetween(Window.unboundedPreceding, -1)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.operators import evaluation as ev
+from txrisk.operators.calibration import calibration_curve
 from txrisk.operators.versions import latest_per_key
 from txrisk.sources import tables
 
@@ -50,6 +51,15 @@ def probability_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.cutoff_curve(preds, ["run_id", "model_name"])
 
 
+def calibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed and corrected risk for every probability of each binary run.
+
+    Reserves and prices need probabilities that match how often customers
+    really were high risk."""
+    preds = _preds(spark, data_dir).filter(F.col("task") == "binary")
+    return calibration_curve(preds, ["run_id"])
+
+
 def per_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and class present in the truth: support, precision, recall, F1."""
     return ev.per_class_metrics(_preds(spark, data_dir), ["run_id"])
