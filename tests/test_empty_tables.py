@@ -18,7 +18,7 @@ def no_transactions(spark, data_root, tmp_path_factory):
 
 @pytest.mark.parametrize("job", [
     labels.customer_feature_matrix, labels.kmeans_rfm_clusters, labels.customer_risk_labels, labels.stratified_split,
-    labels.random_split, labels.proxy_risk_levels, labels.cluster_profile])
+    labels.random_split, labels.proxy_risk_levels, labels.cluster_profile, labels.proxy_label_backtest])
 def test_no_transactions_give_no_rows(spark, no_transactions, job):
     assert job(spark, no_transactions).collect() == []
 

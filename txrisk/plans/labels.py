@@ -18,9 +18,11 @@ from txrisk.operators import cluster, features, preprocess, split
 from txrisk.operators.materialize import materialize
 from txrisk.operators.roles import categorical_columns
 from txrisk.operators.silhouette import silhouettes
+from txrisk.operators.transactions import clean_transactions as clean_rows
 from txrisk.plans import customers as customers_sql
 from txrisk.plans.customers import behaviour_features, clean_transactions
 from txrisk.session import ensure_utc, work_path
+from txrisk.sources import tables
 from txrisk.sources.csv_io import read_headed_csv, write_csv
 from txrisk.sources.tables import TRANSACTIONS_SCHEMA
 
@@ -43,7 +45,12 @@ def _narrow(clean: DataFrame) -> DataFrame:
 def customer_raw_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: the nine unscaled behaviour numbers (RFM and modal time)
     plus the string codes of the customer's first row."""
-    clean = _narrow(clean_transactions(spark, data_dir))
+    return raw_features_of(clean_transactions(spark, data_dir))
+
+
+def raw_features_of(clean: DataFrame) -> DataFrame:
+    """The unscaled features and codes of the customers of clean transactions."""
+    clean = _narrow(clean)
     rfm = features.customer_rfm(clean)
     modal = features.customer_modal_time(clean)
     first = features.customer_first_row(clean)
@@ -195,6 +202,27 @@ def silhouette_fraud_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.select("silhouette", F.col("points").alias("customers"), "groups")
 
 
+def proxy_label_backtest(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """What customers did in the last ``days``, by the risk label that they had before.
+
+    Labels come only from rows delivered up to the cutoff, in the versions known
+    then.  The transactions after it are judged in their current versions.
+    Per label: its customers, those who returned, those with later fraud, and
+    both as shares.  A label that predicts risk sets these shares apart.
+    """
+    ensure_utc(spark)
+    rows = tables.transactions(spark, data_dir)
+    cutoff = rows.select(F.max("ingested_at") - F.make_dt_interval(F.lit(days))).scalar()
+    known = clean_rows(rows.filter(F.col("ingested_at") <= cutoff))
+    labelled = with_risk_label(materialize(feature_matrix_of(materialize(raw_features_of(known)))))
+    later = clean_rows(rows).filter(F.col("event_time") > cutoff).groupBy("customer_id").agg(
+        F.max((F.col("fraud_result") == 1).cast("int")).alias("fraud"))
+    counts = labelled.join(later, "customer_id", "left").groupBy("is_high_risk").agg(
+        F.count("*").alias("customers"), F.count("fraud").alias("returned"), F.count_if(F.col("fraud") == 1).alias("fraudulent"))
+    return counts.withColumns({"return_rate": F.col("returned") / F.col("customers"),
+                               "fraud_rate": F.col("fraudulent") / F.col("customers")})
+
+
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, mean behaviour and fraud rate of each proxy risk cluster."""
     levels = proxy_risk_levels(spark, data_dir)
