@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from txrisk.operators import evaluation, model_store, train
@@ -102,3 +103,16 @@ def test_changes_of_the_risk_flag(spark):
     scores = lambda rows: spark.createDataFrame(rows, "customer_id long, risk_probability double, is_high_risk int")
     rows = models.compare_scores(scores([(1, .2, 0), (2, .9, 1), (3, .1, 0), (4, .1, 0)]), scores([(1, .7, 1), (2, .3, 0), (3, .2, 0), (5, .6, 1)]))
     assert {r["customer_id"]: r["change"] for r in rows.collect()} == {1: "raised", 2: "cleared", 3: "same", 4: "gone", 5: "new"}
+
+
+def test_candidates_that_differ_in_rounds_share_a_fit(spark):
+    fits = train.shared_fits({train.LOGISTIC: train.LOGISTIC_GRID, train.BOOSTING: train.BOOSTING_GRID})
+    assert len(fits) == 8 and sorted(i for family, _, served in fits for i in served if family == train.BOOSTING) == list(range(8))
+    rows = spark.range(300).select(
+        (F.rand(1) * 4).alias("a"), (F.rand(2) * 4).alias("b"), F.rand(3).alias("noise")).withColumn(
+        "y", (F.col("a") * F.col("b") + F.col("noise") > 4).cast("double"))
+    rows = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows).localCheckpoint()
+    fit = lambda rounds: train.make_classifier(train.BOOSTING, {"n_estimators": rounds, "learning_rate": 0.3, "max_depth": 2}, "y").fit(rows)
+    got = train.after_rounds(fit(6), rows, 3, ["a", "b"]).orderBy("a", "b").collect()
+    want = train.binary_predictions(fit(3), rows, ["a", "b"]).select("a", "b", "predicted").orderBy("a", "b").collect()
+    assert got == want and {r["predicted"] for r in got} == {0, 1}
