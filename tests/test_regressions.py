@@ -109,3 +109,16 @@ def test_earlier_results_stay_readable(spark, scratch):
     with pytest.raises(Exception):
         publish(spark.range(2).select(F.raise_error(F.lit("stop")).cast("int").alias("id")), path)
     assert current_run(spark, path).count() == 5
+
+
+def test_versions_change_customers_without_a_call_per_transaction(spark):
+    # Made-up versions: 1 moves to another customer, 2 arrives late, 3 is new and has no usable amount.
+    full = lambda rows: spark.createDataFrame(rows, "transaction_id long, customer_id long, amount double, transaction_start_time string, day int") \
+        .select("*", F.make_timestamp(F.lit(2024), F.lit(3), "day", F.lit(0), F.lit(0), F.lit(0)).alias("ingested_at")).drop("day")
+    earlier = full([(1, 5, 10.0, "2024-03-01T10:00:00Z", 2), (2, 5, 7.0, "2024-03-01T10:00:00Z", 9)])
+    batch = full([(1, 6, 11.0, "2024-03-01T10:00:00Z", 3), (2, 5, 8.0, "2024-03-01T10:00:00Z", 4),
+                  (3, 6, float("nan"), None, 4)])
+    changes = rfm.version_changes(batch, earlier)
+    assert sorted((r["customer_id"], r["sign"], r["amount"] or 0, r["time_dropped"]) for r in changes.collect()) == [
+        (5, -1, 10.0, True), (6, 1, 0, False), (6, 1, 11.0, False)]
+    assert not any(word in changes._jdf.queryExecution().toString() for word in ("Python", "Pandas", "Arrow"))
