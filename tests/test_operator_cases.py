@@ -298,3 +298,17 @@ def test_auc_of_scores_crowded_near_zero(spark):
     hits, misses = ([p for _, a, p in scores if bool(a) == want] for want in (True, False))
     wins = sum((h > m) + 0.5 * (h == m) for h in hits for m in misses)
     assert evaluation.roc_auc(df, ["g"]).first()["auc"] == pytest.approx(wins / (len(hits) * len(misses)), abs=1e-12)
+
+
+def test_a_distance_counts_for_both_of_its_points():
+    import numpy as np
+
+    from txrisk.operators.silhouette import distance_sums
+
+    rng = np.random.default_rng(1)
+    left, right = rng.normal(size=(3, 150)), rng.normal(size=(3, 2100))
+    of_left, of_right = np.sort(rng.integers(0, 3, 150)), np.sort(rng.integers(0, 2, 2100))
+    every = np.sqrt(((left[:, :, None] - right[:, None, :]) ** 2).sum(axis=0))
+    to_right, to_left = distance_sums(left, of_left, right, of_right, 3)
+    assert np.allclose(to_right, [every[:, of_right == g].sum(axis=1) for g in range(3)])
+    assert np.allclose(to_left, [every[of_left == g].sum(axis=0) for g in range(3)])

@@ -8,57 +8,82 @@ scores 0.  The score is the mean of s.
 The exact score needs every pairwise distance, which is quadratic in the
 number of points by definition.  The work is spread as a blocked
 computation: points are cut into blocks of about ``block_size``, every
-(query block, reference block) pair is one row, and a vectorized NumPy
-kernel turns a pair into per-point, per-cluster distance sums, tile by tile.
-Each point travels twice per block, so blocks are as large as a task can hold
-with ease: smaller ones only where there would be too few pairs to occupy
-the cluster.  No row per point pair is ever created.
+unordered pair of blocks is one row, and a vectorized NumPy kernel turns a pair
+into each point's distance sums per cluster.  A distance is worked out once and
+counts for both of its points.  Tiles are small enough for a core's cache
+and hold points of one group only (equal in all labelings), so plain row and column
+sums do.  No row per point pair is ever created.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from txrisk.operators.materialize import materialize
 from txrisk.session import ship_package
 
 
-TILE = 1024  # points on each side of one distance matrix
-
-
-def _pair_kernel(n_labelings: int, n_dims: int):
-    def kernel(batches):
-        for pdf in batches:
-            out_lab, out_id, out_cl, out_sum = [], [], [], []
-            for row in pdf.itertuples(index=False):
-                qx = np.asarray(list(row.q_x), dtype=float).reshape(-1, n_dims)
-                rx = np.asarray(list(row.r_x), dtype=float).reshape(-1, n_dims)
-                qids = np.asarray(row.q_id, dtype=np.int64)
-                rlab = np.asarray(list(row.r_lab), dtype=np.int64).reshape(-1, n_labelings)
-                clusters = [np.unique(rlab[:, j]) for j in range(n_labelings)]
-                member = [(rlab[:, j][:, None] == c[None, :]).astype(float) for j, c in enumerate(clusters)]
-                totals = [np.zeros((len(qx), len(c))) for c in clusters]
-                for q in range(0, len(qx), TILE):
-                    for r in range(0, len(rx), TILE):
-                        diff = qx[q:q + TILE, None, :] - rx[None, r:r + TILE, :]
-                        dist = np.sqrt(np.einsum("qrd,qrd->qr", diff, diff))
-                        for total, own in zip(totals, member):
-                            total[q:q + TILE] += dist @ own[r:r + TILE]
-                for j, (uniq, sums) in enumerate(zip(clusters, totals)):
-                    out_lab.append(np.full(sums.size, j, dtype=np.int32))
-                    out_id.append(np.repeat(qids, len(uniq)))
-                    out_cl.append(np.tile(uniq.astype(np.int32), len(qids)))
-                    out_sum.append(sums.reshape(-1))
-            if out_id:
-                yield pd.DataFrame({"labeling": np.concatenate(out_lab), "id": np.concatenate(out_id),
-                                    "cluster": np.concatenate(out_cl), "dist_sum": np.concatenate(out_sum)})
+TILE = (64, 1024)  # points on each side of one distance matrix
+
+
+def _tiles(group: np.ndarray, size: int) -> list[tuple[int, slice]]:
+    """Slices of at most ``size`` neighbours of one group, from sorted groups."""
+    edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)]
+    return [(int(group[a]), slice(i, min(i + size, b)))
+            for a, b in zip(edges[:-1], edges[1:]) for i in range(a, b, size)]
+
+
+def distance_sums(left: np.ndarray, left_group: np.ndarray, right: np.ndarray, right_group: np.ndarray,
+                  n_groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per point of either side, its summed distances to each group of the other side.
+
+    Points are columns, one row per dimension, sorted by group.
+    """
+    sums = np.zeros((n_groups, left.shape[1])), np.zeros((n_groups, right.shape[1]))
+    space = np.empty((2, TILE[0] * TILE[1]))
+    columns = _tiles(right_group, TILE[1])
+    for g, rows in _tiles(left_group, TILE[0]):
+        for h, cols in columns:
+            x, y = left[:, rows, None], right[:, None, cols]
+            shape = x.shape[1], y.shape[2]
+            total, term = (s[:shape[0] * shape[1]].reshape(shape) for s in space)
+            np.subtract(x[0], y[0], out=total)
+            np.multiply(total, total, out=total)
+            for d in range(1, len(x)):
+                np.subtract(x[d], y[d], out=term)
+                np.multiply(term, term, out=term)
+                np.add(total, term, out=total)
+            np.sqrt(total, out=total)
+            sums[0][h, rows] += total.sum(axis=1)
+            sums[1][g, cols] += total.sum(axis=0)
+    return sums
+
+
+def _pair_kernel(members: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Sums per cluster for the points of block pairs; ``members`` says which groups each cluster holds."""
+
+    def points(block: pa.StructArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        ids, group, *x = block.flatten()
+        order = np.argsort(group.to_numpy(), kind="stable")
+        return ids.take(pa.array(order)), group.to_numpy()[order], np.array([c.to_numpy(zero_copy_only=False)[order] for c in x])
+
+    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for same, one, other in zip(batch["same"].to_pylist(), batch["one"], batch["other"]):
+                sides = [points(one.values), points(other.values)]
+                found = distance_sums(sides[0][2], sides[0][1], sides[1][2], sides[1][1], members.shape[1])
+                # A block met by itself has each distance on both sides already.
+                for (ids, group, _), sums in list(zip(sides, found))[:1 if same else 2]:
+                    yield pa.RecordBatch.from_arrays(
+                        [ids, pa.array(group), *map(pa.array, members @ sums)],
+                        names=["id", "grp", *(f"s{i}" for i in range(len(members)))])
+
     return kernel
 
 
@@ -74,44 +99,44 @@ def silhouettes(points: DataFrame, key: str, features: Sequence[str], labelings:
     ship_package(spark)
     base = materialize(points.select(
         F.col(key).cast("bigint").alias("id"),
-        F.array(*[F.col(f).cast("double") for f in features]).alias("x"),
-        F.array(*[F.col(c).cast("bigint") for c in labelings]).alias("lab")))
-    n = base.count()
-    enough = math.ceil(math.sqrt(4 * spark.sparkContext.defaultParallelism))
-    n_blocks = max(1, math.ceil(n / block_size), min(enough, math.ceil(n / TILE)))
-    blocks = base.withColumn("blk", F.pmod(F.xxhash64("id"), F.lit(n_blocks))).groupBy("blk").agg(
-        F.collect_list("id").alias("ids"), F.flatten(F.collect_list("x")).alias("xs"),
-        F.flatten(F.collect_list("lab")).alias("labs"))
-    q = blocks.select(F.col("blk").alias("q_blk"), F.col("ids").alias("q_id"), F.col("xs").alias("q_x"))
-    r = blocks.select(F.col("blk").alias("r_blk"), F.col("xs").alias("r_x"), F.col("labs").alias("r_lab"))
-    # Every query block meets every reference block: an equi-join on a
-    # replicated block number (n_blocks rows per side).
-    q = q.withColumn("r_blk", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    pairs = q.join(r, "r_blk").repartition(max(1, min(n_blocks * n_blocks, 4 * spark.sparkContext.defaultParallelism)))
-    schema = T.StructType([T.StructField("labeling", T.IntegerType()), T.StructField("id", T.LongType()),
-                           T.StructField("cluster", T.IntegerType()), T.StructField("dist_sum", T.DoubleType())])
-    sums = pairs.mapInPandas(_pair_kernel(len(labelings), len(features)), schema) \
-        .groupBy("labeling", "id", "cluster").agg(F.sum("dist_sum").alias("dist_sum"))
-    own = base.select("id", F.posexplode("lab").alias("labeling", "own"))
-    sizes = own.groupBy("labeling", F.col("own").alias("cluster")).agg(F.count(F.lit(1)).alias("size"))
-    joined = sums.join(F.broadcast(sizes), ["labeling", "cluster"]).join(own, ["labeling", "id"])
-    per_point = joined.groupBy("labeling", "id").agg(
-        F.max(F.when(F.col("cluster") == F.col("own"), F.col("size"))).alias("n_own"),
-        F.max(F.when(F.col("cluster") == F.col("own"), F.col("dist_sum"))).alias("s_own"),
-        F.min(F.when(F.col("cluster") != F.col("own"), F.col("dist_sum") / F.col("size"))).alias("b"))
-    a = F.col("s_own") / (F.col("n_own") - 1)
-    s = (F.when((F.col("n_own") <= 1) | F.col("b").isNull(), F.lit(0.0))
-         .when(F.greatest(a, F.col("b")) == 0, F.lit(0.0))
-         .otherwise((F.col("b") - a) / F.greatest(a, F.col("b"))))
-    scores = per_point.groupBy("labeling").agg(F.avg(s).alias("silhouette"), F.count(F.lit(1)).alias("points"))
-    groups = sizes.groupBy("labeling").agg(F.count(F.lit(1)).alias("groups"))
-    names = F.create_map(*[x for i, c in enumerate(labelings) for x in (F.lit(i), F.lit(c))])
-    every = spark.range(len(labelings)).select(F.col("id").cast("int").alias("labeling"))
-    return every.join(scores, "labeling", "left").join(groups, "labeling", "left").select(
-        names[F.col("labeling")].alias("labeling"),
-        F.when(F.col("groups") > 1, F.col("silhouette")).alias("silhouette"),
-        F.coalesce("points", F.lit(0)).cast("bigint").alias("points"),
-        F.coalesce("groups", F.lit(0)).cast("int").alias("groups"))
+        F.array(*[F.col(c).cast("bigint") for c in labelings]).alias("lab"),
+        *[F.col(f).cast("double").alias(f"x{i}") for i, f in enumerate(features)]))
+    # One row per combination of clusters that occurs.
+    groups = sorted((tuple(r["lab"]), r["count"]) for r in base.groupBy("lab").count().collect())
+    n = sum(count for _, count in groups)
+    clusters = sorted({(j, c) for lab, _ in groups for j, c in enumerate(lab)})
+    members = np.array([[float(lab[j] == c) for lab, _ in groups] for j, c in clusters]).reshape(len(clusters), len(groups))
+    sizes = [sum(count for lab, count in groups if lab[j] == c) for j, c in clusters]
+    result = "labeling string, silhouette double, points bigint, groups int"
+    own = [[i for i, (labeling, _) in enumerate(clusters) if labeling == j] for j in range(len(labelings))]
+    if not n:
+        return spark.createDataFrame([(c, None, 0, 0) for c in labelings], result)
+
+    # Enough pairs of blocks to occupy the cluster, and no block larger than a task can hold with ease.
+    enough = math.ceil(math.sqrt(8 * spark.sparkContext.defaultParallelism))
+    n_blocks = max(1, math.ceil(n / block_size), min(enough, math.ceil(n / TILE[1])))
+    codes = F.create_map(*[x for i, (lab, _) in enumerate(groups) for x in (F.array(*map(F.lit, lab)).cast("array<bigint>"), F.lit(i))])
+    blocks = materialize(base.groupBy(F.pmod(F.xxhash64("id"), F.lit(n_blocks)).alias("block")).agg(F.collect_list(F.struct(
+        "id", codes[F.col("lab")].alias("grp"), *[f"x{i}" for i in range(len(features))])).alias("own")))
+    one = blocks.select(F.col("block").alias("a"), F.col("own").alias("one"),
+                        F.explode(F.sequence("block", F.lit(n_blocks - 1))).alias("b"))
+    pairs = one.join(blocks.select(F.col("block").alias("b"), F.col("own").alias("other")), "b").select(
+        (F.col("a") == F.col("b")).alias("same"), "one", "other").repartition(n_blocks * (n_blocks + 1) // 2)
+    names = [f"s{i}" for i in range(len(clusters))]
+    sums = pairs.mapInArrow(_pair_kernel(members), ", ".join(["id long, grp int", *(f"{s} double" for s in names)])) \
+        .groupBy("id", "grp").agg(*[F.sum(s).alias(s) for s in names])
+
+    def score(j: int) -> F.Column:
+        """A point's score in one labeling, from its distance sums to the clusters."""
+        inside = lambda i: F.col("grp").isin([g for g, (lab, _) in enumerate(groups) if lab[j] == clusters[i][1]])
+        a = F.coalesce(*[F.when(inside(i), F.col(names[i]) / (sizes[i] - 1) if sizes[i] > 1 else F.lit(None)) for i in own[j]])
+        b = F.array_min(F.array(*[F.when(~inside(i), F.col(names[i]) / sizes[i]) for i in own[j]]))
+        return F.when(a.isNull() | b.isNull() | (F.greatest(a, b) == 0), 0.0).otherwise((b - a) / F.greatest(a, b))
+
+    means = sums.agg(*[F.avg(score(j)).alias(f"m{j}") for j in range(len(labelings))], F.count("*").alias("points"))
+    return means.select(F.inline(F.array(*[F.struct(
+        F.lit(c).alias("labeling"), (F.col(f"m{j}") if len(own[j]) > 1 else F.lit(None).cast("double")).alias("silhouette"),
+        F.col("points"), F.lit(len(own[j])).alias("groups")) for j, c in enumerate(labelings)])))
 
 
 def squared_silhouette(points: DataFrame, features: Sequence[str], label: str) -> float:
