@@ -4,12 +4,13 @@ and their documented edge cases, on small rows built here (all values are made u
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from txrisk.functions.timeparse import parse_event_time
 from txrisk.operators import cluster, evaluation, features, preprocess, profile, split, woe
-from txrisk.operators.silhouette import silhouettes
+from txrisk.operators.silhouette import distance_sums, silhouettes
 
 TX = ("transaction_id bigint, customer_id bigint, amount double, event_time timestamp, "
       "product_category string, fraud_result int, ingested_at timestamp")
@@ -253,6 +254,20 @@ def test_string_coder_persists_and_rejects_unseen(spark, scratch):
         again.transform(spark.createDataFrame([(9, "Z")], "k int, c string")).collect()
 
 
+@pytest.mark.parametrize("spread", [0.0, 1e-9, 1.0])
+def test_distance_sums_keep_their_digits_for_close_points(spread):
+    rng = np.random.default_rng(3)
+    points = 1000 + spread * rng.normal(size=(3, 1500))
+    points[:, ::7] -= 5000
+    left, right = points[:, :700], points[:, 700:]
+    groups = np.arange(700) // 400, np.arange(800) // 500
+    found = distance_sums(left, groups[0], right, groups[1], 2)
+    plain = np.sqrt(((left[:, :, None] - right[:, None, :]) ** 2).sum(axis=0))
+    for g in range(2):
+        np.testing.assert_allclose(found[0][g], plain[:, groups[1] == g].sum(axis=1), rtol=1e-12)
+        np.testing.assert_allclose(found[1][g], plain[groups[0] == g].sum(axis=0), rtol=1e-12)
+
+
 def test_squared_silhouette_example(spark):
     df = spark.createDataFrame([(1, 0.0, 0), (2, 1.0, 0), (3, 4.0, 1), (4, 6.0, 1)], "k int, x double, g int")
     from txrisk.operators.silhouette import squared_silhouette

@@ -29,7 +29,8 @@ from txrisk.operators.materialize import materialize
 from txrisk.session import ship_package
 
 
-TILE = (64, 1024)  # points on each side of one distance matrix
+TILE = (128, 512)  # points on each side of one distance matrix
+CLOSE = 1e-10  # squared distances below this share of the points' squared extent are worked out from differences
 
 
 def _tiles(group: np.ndarray, size: int) -> list[tuple[int, slice]]:
@@ -39,29 +40,41 @@ def _tiles(group: np.ndarray, size: int) -> list[tuple[int, slice]]:
             for a, b in zip(edges[:-1], edges[1:]) for i in range(a, b, size)]
 
 
+def _squared(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Squared distances between points given as columns, summed from the differences."""
+    return sum((a - b) ** 2 for a, b in zip(x, y))
+
+
 def distance_sums(left: np.ndarray, left_group: np.ndarray, right: np.ndarray, right_group: np.ndarray,
                   n_groups: int) -> tuple[np.ndarray, np.ndarray]:
     """Per point of either side, its summed distances to each group of the other side.
 
-    Points are columns, one row per dimension, sorted by group.
+    Points are columns, one row per dimension, sorted by group.  |x|^2 - 2xy + |y|^2 is one
+    matrix product per tile, but loses digits where points lie close together; the distances
+    of those pairs are worked out from the differences.
     """
     sums = np.zeros((n_groups, left.shape[1])), np.zeros((n_groups, right.shape[1]))
-    space = np.empty((2, TILE[0] * TILE[1]))
+    space, ones = np.empty(TILE[0] * TILE[1]), np.ones(max(TILE))
     columns = _tiles(right_group, TILE[1])
     for g, rows in _tiles(left_group, TILE[0]):
+        origin = left[:, rows].mean(axis=1, keepdims=True)
+        x, y = left[:, rows] - origin, right - origin
+        x2, y2 = (x * x).sum(axis=0), (y * y).sum(axis=0)
+        xs, ys = np.vstack([-2 * x, x2, np.ones_like(x2)]).T.copy(), np.vstack([y, np.ones_like(y2), y2])
+        n, widest = len(x2), x2.max()
         for h, cols in columns:
-            x, y = left[:, rows, None], right[:, None, cols]
-            shape = x.shape[1], y.shape[2]
-            total, term = (s[:shape[0] * shape[1]].reshape(shape) for s in space)
-            np.subtract(x[0], y[0], out=total)
-            np.multiply(total, total, out=total)
-            for d in range(1, len(x)):
-                np.subtract(x[d], y[d], out=term)
-                np.multiply(term, term, out=term)
-                np.add(total, term, out=total)
-            np.sqrt(total, out=total)
-            sums[0][h, rows] += total.sum(axis=1)
-            sums[1][g, cols] += total.sum(axis=0)
+            m = cols.stop - cols.start
+            found = np.matmul(xs, ys[:, cols], out=space[:n * m].reshape(n, m))
+            near = found <= CLOSE * (widest + y2[cols].max())
+            close = np.flatnonzero(near.any(axis=1))
+            if np.count_nonzero(near[close]) > near.size // 16:
+                found[:] = _squared(x[:, :, None], y[:, None, cols])
+            elif len(close):
+                i, j = np.divmod(np.flatnonzero(near[close]), m)
+                found[close[i], j] = _squared(x[:, close[i]], y[:, cols][:, j])
+            np.sqrt(found, out=found)
+            sums[0][h, rows] += found @ ones[:m]
+            sums[1][g, cols] += ones[:n] @ found
     return sums
 
 
@@ -70,8 +83,10 @@ def _pair_kernel(members: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], It
 
     def points(block: pa.StructArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         ids, group, *x = block.flatten()
-        order = np.argsort(group.to_numpy(), kind="stable")
-        return ids.take(pa.array(order)), group.to_numpy()[order], np.array([c.to_numpy(zero_copy_only=False)[order] for c in x])
+        x = np.array([c.to_numpy(zero_copy_only=False) for c in x])
+        # By distance from the middle within a group, so that outliers share few tiles.
+        order = np.lexsort([(x * x).sum(axis=0), group.to_numpy()])
+        return ids.take(pa.array(order)), group.to_numpy()[order], x[:, order]
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
