@@ -2,6 +2,7 @@
 and their documented edge cases, on small rows built here (all values are made up for the tests)."""
 
 import datetime as dt
+import itertools
 import math
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.timeparse import parse_event_time
 from txrisk.operators import cluster, evaluation, features, preprocess, profile, split, woe
-from txrisk.operators.silhouette import distance_sums, silhouettes
+from txrisk.operators.silhouette import close_regions, cuts, distance_sums, regions_of, silhouettes
 
 TX = ("transaction_id bigint, customer_id bigint, amount double, event_time timestamp, "
       "product_category string, fraud_result int, ingested_at timestamp")
@@ -167,6 +168,33 @@ def test_silhouette_example(spark):
     assert row["silhouette"] == pytest.approx(0.653734, abs=1e-6) and row["groups"] == 2
 
 
+def test_silhouette_by_regions_equals_all_pairs(spark):
+    """Points cut into regions score as by all pairs, though most pairs are never looked at."""
+    rng = np.random.default_rng(3)
+    x = np.vstack([rng.normal(c, s, (2000, 3)) for c, s in ((0, 1), (6, 0.5), (-9, 2))] + [np.full((700, 3), 2.5)])
+    rows = [(i, *map(float, p), int(p[0] > 3) + 2 * int(p[0] < -4), i % 2) for i, p in enumerate(x)]
+    df = spark.createDataFrame(rows, "k int, x double, y double, z double, g int, h int")
+    whole, cut = ({r["labeling"]: r for r in silhouettes(df, "k", ["x", "y", "z"], ["g", "h"], one_region=most).collect()}
+                  for most in (10_000, 1000))
+    for labeling, row in whole.items():
+        assert cut[labeling]["silhouette"] == pytest.approx(row["silhouette"], abs=1e-9)
+        assert (cut[labeling]["points"], cut[labeling]["groups"]) == (row["points"], row["groups"])
+
+
+def test_few_regions_are_close():
+    """The share of pairs that are worked out one by one falls as points are added (two features alike, one skewed)."""
+    share = []
+    for n in (100_000, 800_000):
+        rng = np.random.default_rng(4)
+        x = rng.normal(size=(3, n))
+        x = np.array([x[0], rng.exponential(size=n) ** 2 / 4, x[0] + 0.3 * x[2]])
+        region = regions_of(x, cuts(x, math.ceil(n / (n / 150) ** (2 / 3)), itertools.count()))
+        boxes = np.array([[x[:, region == r].min(axis=1), x[:, region == r].max(axis=1)] for r in range(region.max() + 1)])
+        size = np.bincount(region)
+        share.append(size @ close_regions(boxes) @ size / n ** 2)
+    assert share[1] < 0.6 * share[0]
+
+
 def test_high_risk_cluster_choice(spark):
     df = spark.createDataFrame([(0, 1.0, 1.0), (1, -1.0, 0.0), (2, 0.0, -1.0)], "cluster int, frequency double, monetary double")
     flagged = {r["cluster"]: r["is_high_risk"] for r in cluster.high_risk_flag(df, ["frequency", "monetary"]).collect()}

@@ -5,18 +5,24 @@ of A, b = smallest mean distance to the members of another cluster, and
 s = (b - a) / max(a, b); a point alone in its cluster (or with a = b = 0)
 scores 0.  The score is the mean of s.
 
-The exact score needs every pairwise distance, which is quadratic in the
-number of points by definition.  The work is spread as a blocked
-computation: points are cut into blocks of about ``block_size``, every
-unordered pair of blocks is one row, and a vectorized NumPy kernel turns a pair
-into each point's distance sums per cluster.  A distance is worked out once and
-counts for both of its points.  Tiles are small enough for a core's cache
-and hold points of one group only (equal in all labelings), so plain row and column
-sums do.  No row per point pair is ever created.
+Every point's distances to all others count, but only those to points nearby
+are worked out one by one.  Large tables are cut into regions.  Seen from a region
+far away, the distance to a point changes so evenly that a few hundred stand-ins
+with weights give the same sums as all of a region's points (polynomial interpolation on
+both sides).  The score then agrees with the one from all pairs to about nine
+digits, and time no longer grows with the square of the points.  Small
+tables are one region, where every pair is worked out.
+
+Regions that lie close together meet in blocks: every unordered pair of blocks is
+one row, and a vectorized NumPy kernel turns a pair into each point's distance
+sums per cluster.  A distance is worked out once and counts for both of its points.
+Tiles are small enough for a core's cache and hold points of one group only (equal in all
+labelings), so plain row and column sums do.  No row per point pair is ever created.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Callable, Iterator, Sequence
 
@@ -24,6 +30,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from txrisk.operators.materialize import materialize
 from txrisk.session import ship_package
@@ -31,6 +38,80 @@ from txrisk.session import ship_package
 
 TILE = (128, 512)  # points on each side of one distance matrix
 CLOSE = 1e-10  # squared distances below this share of the points' squared extent are worked out from differences
+DEGREE = 10  # of the polynomials that describe distances between far regions
+APART = 1.5  # regions are far from each other when the gap is this many times their longest side
+CUT_SAMPLE = 100_000  # points that place the cuts between regions
+
+
+def stand_in_grid(dims: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Stand-ins in the cube from -1 to 1, the degrees of all polynomials up to DEGREE, and the matrix from values to coefficients.
+
+    Stand-ins are chosen one after another from a Chebyshev grid, each where the polynomials are told apart best.
+    """
+    grid = np.array(list(itertools.product(np.cos((np.arange(DEGREE + 1) + 0.5) * np.pi / (DEGREE + 1)), repeat=dims)))
+    degrees = np.array([e for e in itertools.product(range(DEGREE + 1), repeat=dims) if sum(e) <= DEGREE])
+    values = np.prod(np.cos(degrees * np.arccos(grid)[:, None]), axis=2)
+    rest, chosen = values.copy(), []
+    for _ in degrees:
+        chosen.append(int(np.argmax((rest * rest).sum(axis=1))))
+        way = rest[chosen[-1]] / np.linalg.norm(rest[chosen[-1]])
+        rest -= np.outer(rest @ way, way)
+    return grid[chosen], degrees, np.linalg.inv(values[chosen])
+
+
+def stand_ins(x: np.ndarray, box: np.ndarray, grid: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Stand-ins for the points of a region, and two matrices whose product gives each point's share in them.
+
+    ``box`` has the region's lower and upper corner.  Few points stand for themselves.
+    """
+    nodes, degrees, inverse = grid
+    if x.shape[1] <= len(nodes):
+        return x, np.eye(x.shape[1]), np.eye(x.shape[1])
+    middle, half = box.sum(axis=0)[:, None] / 2, (box[1] - box[0])[:, None] / 2
+    angle = np.arccos(np.clip((x - middle) / np.where(half > 0, half, 1), -1, 1))
+    powers = np.cos(np.arange(DEGREE + 1) * angle[:, :, None])
+    return middle + half * nodes.T, math.prod(p[:, e] for p, e in zip(powers, degrees.T)), inverse
+
+
+def weighted_distances(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Per point of x, the sums of its distances to y under each column of weights; no y lies close to x."""
+    origin, total = x.mean(axis=1, keepdims=True), np.zeros((x.shape[1], weights.shape[1]))
+    x, y = x - origin, y - origin
+    xs, ys = np.vstack([-2 * x, (x * x).sum(axis=0), np.ones(x.shape[1])]).T, np.vstack([y, np.ones(y.shape[1]), (y * y).sum(axis=0)])
+    for i in range(0, y.shape[1], TILE[1]):
+        found = np.abs(xs @ ys[:, i:i + TILE[1]])
+        total += np.sqrt(found, out=found) @ weights[i:i + TILE[1]]
+    return total
+
+
+def cuts(x: np.ndarray, most: int, numbers: Iterator[int]) -> tuple | int:
+    """Halves the space until each region holds at most ``most`` of the points: (axis, cut, lower, upper) or a region's number."""
+    low, high = x.min(axis=1), x.max(axis=1)
+    axis = int(np.argmax(high - low))
+    if x.shape[1] <= most or not 0 < high[axis] - low[axis] < math.inf:
+        return next(numbers)
+    cut = low[axis] + (high[axis] - low[axis]) / 2
+    cut = cut if cut < high[axis] else low[axis]
+    below = x[axis] <= cut
+    return axis, float(cut), cuts(x[:, below], most, numbers), cuts(x[:, ~below], most, numbers)
+
+
+def regions_of(x: np.ndarray, tree: tuple | int) -> np.ndarray:
+    """The number of each point's region."""
+    if isinstance(tree, int) or not x.shape[1]:
+        return np.full(x.shape[1], tree if isinstance(tree, int) else 0)
+    axis, cut, lower, upper = tree
+    below, found = x[axis] <= cut, np.empty(x.shape[1], dtype=np.int64)
+    found[below], found[~below] = regions_of(x[:, below], lower), regions_of(x[:, ~below], upper)
+    return found
+
+
+def close_regions(boxes: np.ndarray) -> np.ndarray:
+    """Which pairs of boxes (lower and upper corners) lie too close together for stand-ins."""
+    low, high = boxes[:, 0], boxes[:, 1]
+    gap = np.sqrt(sum(np.maximum(0, np.maximum(a[:, None] - b, a - b[:, None])) ** 2 for a, b in zip(low.T, high.T)))
+    side = (high - low).max(axis=1)
+    return ~(gap >= APART * np.maximum(side[:, None], side))
 
 
 def _tiles(group: np.ndarray, size: int) -> list[tuple[int, slice]]:
@@ -78,34 +159,99 @@ def distance_sums(left: np.ndarray, left_group: np.ndarray, right: np.ndarray, r
     return sums
 
 
+def _points(block: pa.StructArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Ids, groups and coordinates of a block, sorted by group."""
+    ids, group, *x = block.flatten()
+    x = np.array([c.to_numpy(zero_copy_only=False) for c in x])
+    # By distance from the middle within a group, so that outliers share few tiles.
+    order = np.lexsort([(x * x).sum(axis=0), group.to_numpy()])
+    return ids.take(pa.array(order)), group.to_numpy()[order], x[:, order]
+
+
+def _sums_batch(ids: pa.Array, group: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([ids, pa.array(group), *map(pa.array, sums)],
+                                      names=["id", "grp", *(f"s{i}" for i in range(len(sums)))])
+
+
 def _pair_kernel(members: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Sums per cluster for the points of block pairs; ``members`` says which groups each cluster holds."""
 
-    def points(block: pa.StructArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        ids, group, *x = block.flatten()
-        x = np.array([c.to_numpy(zero_copy_only=False) for c in x])
-        # By distance from the middle within a group, so that outliers share few tiles.
-        order = np.lexsort([(x * x).sum(axis=0), group.to_numpy()])
-        return ids.take(pa.array(order)), group.to_numpy()[order], x[:, order]
-
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for same, one, other in zip(batch["same"].to_pylist(), batch["one"], batch["other"]):
-                sides = [points(one.values), points(other.values)]
+                sides = [_points(one.values), _points(other.values)]
                 found = distance_sums(sides[0][2], sides[0][1], sides[1][2], sides[1][1], members.shape[1])
                 # A block met by itself has each distance on both sides already.
                 for (ids, group, _), sums in list(zip(sides, found))[:1 if same else 2]:
-                    yield pa.RecordBatch.from_arrays(
-                        [ids, pa.array(group), *map(pa.array, members @ sums)],
-                        names=["id", "grp", *(f"s{i}" for i in range(len(members)))])
+                    yield _sums_batch(ids, group, members @ sums)
 
     return kernel
 
 
+def _far_sums(blocks: DataFrame, boxes: np.ndarray, close: np.ndarray, members: np.ndarray, schema: str) -> DataFrame:
+    """Each point's distance sums per cluster to the points of far regions.
+
+    The stand-ins of all regions are sent to every task: a few hundred for each of at most some thousand regions.
+    """
+    grid, dims = stand_in_grid(boxes.shape[2]), boxes.shape[2]
+
+    def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for region, block in zip(batch["region"].to_pylist(), batch["own"]):
+                _, group, x = _points(block.values)
+                at, basis, inverse = stand_ins(x, boxes[region], grid)
+                weights = inverse.T @ (basis.T @ members[:, group].T)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(at.shape[1], region)), *map(pa.array, at), *map(pa.array, weights.T)],
+                    names=["region", *(f"v{i}" for i in range(dims + len(members)))])
+
+    found = blocks.mapInArrow(summaries, ", ".join(["region long", *(f"v{i} double" for i in range(dims + len(members)))])).toArrow()
+    columns = np.array([c.to_numpy() for c in found.columns[1:]])
+    shared = blocks.sparkSession.sparkContext.broadcast((found["region"].to_numpy(), columns[:dims], columns[dims:].T.copy()))
+
+    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        owner, places, weights = shared.value
+        for batch in batches:
+            for region, block in zip(batch["region"].to_pylist(), batch["own"]):
+                ids, group, x = _points(block.values)
+                at, basis, inverse = stand_ins(x, boxes[region], grid)
+                far = ~close[region][owner]
+                yield _sums_batch(ids, group, (basis @ (inverse @ weighted_distances(at, places[:, far], weights[far]))).T)
+
+    return blocks.mapInArrow(kernel, schema)
+
+
+def _in_regions(points: DataFrame, axes: list[str], n: int) -> tuple[DataFrame, np.ndarray, list[int]]:
+    """Written points with the number of their ``region``, and each region's box and size.
+
+    A sample places the cuts; every point then goes to its region.  The number of regions balances the
+    distances within close regions against those between stand-ins.
+    """
+    most = CUT_SAMPLE / (n / 150) ** (2 / 3)
+    sample = points.where(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(math.ceil(n / CUT_SAMPLE))) == 0).select(*axes).toArrow()
+    tree = cuts(np.array([c.to_numpy() for c in sample.columns]), math.ceil(most), itertools.count())
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = np.array([batch[c].to_numpy(zero_copy_only=False) for c in axes])
+            yield batch.append_column("region", pa.array(regions_of(x, tree)))
+
+    placed = materialize(points.mapInArrow(place, T.StructType([*points.schema.fields, T.StructField("region", T.LongType())])))
+    found = placed.groupBy("region").agg(F.count("*").alias("n"), F.array(*map(F.min, axes)).alias("low"),
+                                         F.array(*map(F.max, axes)).alias("high")).collect()
+    count = 1 + max(r["region"] for r in found)
+    boxes, sizes = np.zeros((count, 2, len(axes))), [0] * count
+    for r in found:
+        boxes[r["region"]], sizes[r["region"]] = (r["low"], r["high"]), r["n"]
+    return placed, boxes, sizes
+
+
 def silhouettes(points: DataFrame, key: str, features: Sequence[str], labelings: Sequence[str],
-                block_size: int = 32_768) -> DataFrame:
+                block_size: int = 32_768, one_region: int = 100_000) -> DataFrame:
     """Exact Euclidean silhouette of each labeling column.
 
+    Tables of more than ``one_region`` points are cut into regions, if they have at most three features.
+
     Returns (labeling, silhouette, points, groups): ``labeling`` is the
     column name, ``groups`` the number of non-empty clusters, and the score
     is NULL when there is only one cluster or none.
@@ -127,19 +273,34 @@ def silhouettes(points: DataFrame, key: str, features: Sequence[str], labelings:
     if not n:
         return spark.createDataFrame([(c, None, 0, 0) for c in labelings], result)
 
-    # Enough pairs of blocks to occupy the cluster, and no block larger than a task can hold with ease.
-    enough = math.ceil(math.sqrt(8 * spark.sparkContext.defaultParallelism))
-    n_blocks = max(1, math.ceil(n / block_size), min(enough, math.ceil(n / TILE[1])))
     codes = F.create_map(*[x for i, (lab, _) in enumerate(groups) for x in (F.array(*map(F.lit, lab)).cast("array<bigint>"), F.lit(i))])
-    blocks = materialize(base.groupBy(F.pmod(F.xxhash64("id"), F.lit(n_blocks)).alias("block")).agg(F.collect_list(F.struct(
-        "id", codes[F.col("lab")].alias("grp"), *[f"x{i}" for i in range(len(features))])).alias("own")))
-    one = blocks.select(F.col("block").alias("a"), F.col("own").alias("one"),
-                        F.explode(F.sequence("block", F.lit(n_blocks - 1))).alias("b"))
-    pairs = one.join(blocks.select(F.col("block").alias("b"), F.col("own").alias("other")), "b").select(
-        (F.col("a") == F.col("b")).alias("same"), "one", "other").repartition(n_blocks * (n_blocks + 1) // 2)
+    axes = [f"x{i}" for i in range(len(features))]
+    grouped = base.select("id", codes[F.col("lab")].alias("grp"), *axes)
     names = [f"s{i}" for i in range(len(clusters))]
-    sums = pairs.mapInArrow(_pair_kernel(members), ", ".join(["id long, grp int", *(f"{s} double" for s in names)])) \
-        .groupBy("id", "grp").agg(*[F.sum(s).alias(s) for s in names])
+    schema = ", ".join(["id long, grp int", *(f"{s} double" for s in names)])
+    if n <= one_region or len(features) > 3:
+        # Enough pairs of blocks to occupy the cluster, and no block larger than a task can hold with ease.
+        enough = math.ceil(math.sqrt(8 * spark.sparkContext.defaultParallelism))
+        n_blocks = max(1, math.ceil(n / block_size), min(enough, math.ceil(n / TILE[1])))
+        parts, tasks = F.lit(n_blocks), n_blocks * (n_blocks + 1) // 2
+        boxes, close = None, np.ones((1, 1), dtype=bool)
+        placed = grouped.withColumn("region", F.lit(0).cast("long"))
+    else:
+        placed, boxes, sizes_of = _in_regions(grouped, axes, n)
+        close = close_regions(boxes)
+        tasks = 16 * spark.sparkContext.defaultParallelism
+        parts = F.element_at(F.lit([max(1, math.ceil(m / min(block_size, 8192))) for m in sizes_of]), F.col("region").cast("int") + 1)
+    blocks = materialize(placed.groupBy("region", F.pmod(F.xxhash64("id"), parts).alias("part")).agg(
+        F.collect_list(F.struct("id", "grp", *axes)).alias("own")))
+    meet = spark.createDataFrame([(int(a), int(b)) for a, b in np.argwhere(np.triu(close))], "a long, b long")
+    one = blocks.select(F.col("region").alias("a"), F.col("part").alias("p"), F.col("own").alias("one"))
+    other = blocks.select(F.col("region").alias("b"), F.col("part").alias("q"), F.col("own").alias("other"))
+    pairs = one.join(F.broadcast(meet), "a").join(other, "b").where("a < b or p <= q").select(
+        F.expr("a = b and p = q").alias("same"), "one", "other")
+    sums = pairs.repartition(tasks).mapInArrow(_pair_kernel(members), schema)
+    if boxes is not None:
+        sums = sums.unionByName(_far_sums(blocks.repartition(tasks), boxes, close, members, schema))
+    sums = sums.groupBy("id", "grp").agg(*[F.sum(s).alias(s) for s in names])
 
     def score(j: int) -> F.Column:
         """A point's score in one labeling, from its distance sums to the clusters."""
