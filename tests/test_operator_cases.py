@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.timeparse import parse_event_time
 from txrisk.operators import cluster, evaluation, features, preprocess, profile, split, woe
-from txrisk.operators.silhouette import close_regions, cuts, distance_sums, regions_of, silhouettes
+from txrisk.operators.silhouette import close_regions, cuts, distance_sums, region_groups, regions_of, silhouettes, view_from
 
 TX = ("transaction_id bigint, customer_id bigint, amount double, event_time timestamp, "
       "product_category string, fraud_result int, ingested_at timestamp")
@@ -195,6 +195,31 @@ def test_few_regions_are_close():
     assert share[1] < 0.6 * share[0]
 
 
+def test_a_region_looks_at_few_others():
+    """Groups stand for what is far away, and a region with outliers all around does not need the points of all others."""
+    looks = []
+    for n in (20_000, 160_000):
+        x = np.random.default_rng(5).normal(size=(2, n))
+        x[:, :20] *= 300
+        tree = cuts(x, 200, itertools.count())
+        region = regions_of(x, tree)
+        boxes = np.array([[x[:, region == r].min(axis=1), x[:, region == r].max(axis=1)] for r in range(region.max() + 1)])
+        views = [view_from(r, *region_groups(tree, boxes)) for r in range(len(boxes))]
+        looks.append(np.mean([sum(map(len, view)) for view in views]) / len(boxes))
+        assert max(len(close) for _, _, close in views) < 60 < len(boxes)
+    assert looks[1] < 0.4 * looks[0]
+
+
+def test_silhouette_of_crowded_places_and_outliers(spark):
+    rng = np.random.default_rng(6)
+    x = np.vstack([rng.normal(size=(2500, 3)), np.full((1200, 3), 0.25), 400 * rng.normal(size=(40, 3))])
+    df = spark.createDataFrame([(i, *map(float, p), i % 2, int(p[0] > 1)) for i, p in enumerate(x)],
+                               "k int, x double, y double, z double, g int, h int")
+    whole, cut = ({r["labeling"]: r["silhouette"] for r in silhouettes(df, "k", ["x", "y", "z"], ["g", "h"], one_region=most).collect()}
+                  for most in (10_000, 1000))
+    assert cut == pytest.approx(whole, abs=1e-9)
+
+
 def test_high_risk_cluster_choice(spark):
     df = spark.createDataFrame([(0, 1.0, 1.0), (1, -1.0, 0.0), (2, 0.0, -1.0)], "cluster int, frequency double, monetary double")
     flagged = {r["cluster"]: r["is_high_risk"] for r in cluster.high_risk_flag(df, ["frequency", "monetary"]).collect()}

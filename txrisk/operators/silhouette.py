silhouette_fraud_split: compare regions by area instead of by pairs

Symptom: Shuffle and CPU time of the silhouette grew much faster than the number of customers.
Evidence: Above 100,000 customers every pair of close regions was a row that carried both regions' points, and its sums were shuffled again. 783,233 customers shuffled 3,092 MB in 552 task seconds. Below that, all pairs of customers were worked out. A region with a few outliers counted as close to all others.
Fix: One task now works out some neighbouring regions and receives only the points close to them, so its sums are complete. Far regions are seen as groups, and customers in the same place share a row. Regions are used from 40,000 customers on.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 734 -> 398 s, shuffle 3.34 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 4014 -> 1417 s, shuffle 21.78 -> 7.02 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 2.06 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 842 -> 450 s, shuffle 3.34 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -6,14 +6,18 @@ s = (b - a) / max(a, b); a point alone in its cluster (or with a = b = 0)
 scores 0.  The score is the mean of s.
 
 Every point's distances to all others count, but only those to points nearby
-are worked out one by one.  Large tables are cut into regions.  Seen from a region
-far away, the distance to a point changes so evenly that a few hundred stand-ins
-with weights give the same sums as all of a region's points (polynomial interpolation on
-both sides).  The score then agrees with the one from all pairs to about nine
-digits, and time no longer grows with the square of the points.  Small
-tables are one region, where every pair is worked out.
-
-Regions that lie close together meet in blocks: every unordered pair of blocks is
+are worked out one by one.  Large tables are cut into regions.  The distance to a point
+changes so evenly over a region seen from afar that a few hundred stand-ins with weights
+give the same sums as all of its points (polynomial interpolation).  Neighbouring
+regions also share stand-ins, for use from further away, so each region looks at about
+as many others however large the table is.  The score agrees with the one from all pairs to about
+nine digits.  Small tables are one region, where every pair is worked out.
+
+One task works out a whole area, some neighbouring regions, and receives the points of
+the regions close to it.  Its sums are complete, so points are shuffled a few times each
+and sums not at all.
+
+The points of a single region meet in blocks: every unordered pair of blocks is
 one row, and a vectorized NumPy kernel turns a pair into each point's distance
 sums per cluster.  A distance is worked out once and counts for both of its points.
 Tiles are small enough for a core's cache and hold points of one group only (equal in all
@@ -39,8 +43,9 @@ from txrisk.session import ship_package
 TILE = (128, 512)  # points on each side of one distance matrix
 CLOSE = 1e-10  # squared distances below this share of the points' squared extent are worked out from differences
 DEGREE = 10  # of the polynomials that describe distances between far regions
-APART = 1.5  # regions are far from each other when the gap is this many times their longest side
+APART = 1.5  # a region is seen from afar when the gap is this many times its longest side
 CUT_SAMPLE = 100_000  # points that place the cuts between regions
+AREA = 16_384  # points, at most about, in the regions that one task works out
 
 
 def stand_in_grid(dims: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -59,28 +64,44 @@ def stand_in_grid(dims: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return grid[chosen], degrees, np.linalg.inv(values[chosen])
 
 
-def stand_ins(x: np.ndarray, box: np.ndarray, grid: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Stand-ins for the points of a region, and two matrices whose product gives each point's share in them.
+def stand_ins(box: np.ndarray, grid: tuple) -> np.ndarray:
+    """Where the stand-ins of a region lie, as columns; ``box`` has its lower and upper corner."""
+    return box.sum(axis=0)[:, None] / 2 + (box[1] - box[0])[:, None] / 2 * grid[0].T
 
-    ``box`` has the region's lower and upper corner.  Few points stand for themselves.
-    """
-    nodes, degrees, inverse = grid
-    if x.shape[1] <= len(nodes):
-        return x, np.eye(x.shape[1]), np.eye(x.shape[1])
+
+def shares(x: np.ndarray, box: np.ndarray, grid: tuple) -> tuple[np.ndarray, np.ndarray]:
+    """Two matrices whose product gives the share of each point of a region in each of its stand-ins."""
     middle, half = box.sum(axis=0)[:, None] / 2, (box[1] - box[0])[:, None] / 2
     angle = np.arccos(np.clip((x - middle) / np.where(half > 0, half, 1), -1, 1))
     powers = np.cos(np.arange(DEGREE + 1) * angle[:, :, None])
-    return middle + half * nodes.T, math.prod(p[:, e] for p, e in zip(powers, degrees.T)), inverse
+    return math.prod(p[:, e] for p, e in zip(powers, grid[1].T)), grid[2]
+
+
+def _exact_where_close(found: np.ndarray, limit: float, x: np.ndarray, y: np.ndarray) -> None:
+    """Squared distances up to ``limit`` have lost digits; they are summed from the differences instead."""
+    near = found <= limit
+    close = np.flatnonzero(near.any(axis=1))
+    if np.count_nonzero(near[close]) > near.size // 16:
+        found[:] = _squared(x[:, :, None], y[:, None])
+    elif len(close):
+        i, j = np.divmod(np.flatnonzero(near[close]), found.shape[1])
+        found[close[i], j] = _squared(x[:, close[i]], y[:, j])
 
 
 def weighted_distances(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Per point of x, the sums of its distances to y under each column of weights; no y lies close to x."""
-    origin, total = x.mean(axis=1, keepdims=True), np.zeros((x.shape[1], weights.shape[1]))
-    x, y = x - origin, y - origin
-    xs, ys = np.vstack([-2 * x, (x * x).sum(axis=0), np.ones(x.shape[1])]).T, np.vstack([y, np.ones(y.shape[1]), (y * y).sum(axis=0)])
-    for i in range(0, y.shape[1], TILE[1]):
-        found = np.abs(xs @ ys[:, i:i + TILE[1]])
-        total += np.sqrt(found, out=found) @ weights[i:i + TILE[1]]
+    """Per point of x, the sums of its distances to y under each column of weights."""
+    total = np.zeros((x.shape[1], weights.shape[1]))
+    for i in range(0, x.shape[1], TILE[0]):
+        a = x[:, i:i + TILE[0]]
+        origin = a.mean(axis=1, keepdims=True)
+        a, b = a - origin, y - origin
+        a2, b2 = (a * a).sum(axis=0), (b * b).sum(axis=0)
+        xs, ys = np.vstack([-2 * a, a2, np.ones_like(a2)]).T.copy(), np.vstack([b, np.ones_like(b2), b2])
+        for j in range(0, y.shape[1], TILE[1]):
+            cols = slice(j, j + TILE[1])
+            found = xs @ ys[:, cols]
+            _exact_where_close(found, CLOSE * (a2.max() + b2[cols].max()), a, b[:, cols])
+            total[i:i + TILE[0]] += np.sqrt(found, out=found) @ weights[cols]
     return total
 
 
@@ -106,12 +127,42 @@ def regions_of(x: np.ndarray, tree: tuple | int) -> np.ndarray:
     return found
 
 
-def close_regions(boxes: np.ndarray) -> np.ndarray:
-    """Which pairs of boxes (lower and upper corners) lie too close together for stand-ins."""
-    low, high = boxes[:, 0], boxes[:, 1]
-    gap = np.sqrt(sum(np.maximum(0, np.maximum(a[:, None] - b, a - b[:, None])) ** 2 for a, b in zip(low.T, high.T)))
-    side = (high - low).max(axis=1)
-    return ~(gap >= APART * np.maximum(side[:, None], side))
+def close_regions(boxes: np.ndarray, views: np.ndarray | None = None) -> np.ndarray:
+    """Which boxes (lower and upper corners) lie too close for stand-ins, seen from each of the boxes or ``views``."""
+    views = boxes if views is None else views
+    gap = np.sqrt(sum(np.maximum(0, np.maximum(a[:, None] - d, c - b[:, None])) ** 2
+                      for a, b, c, d in zip(views[:, 0].T, views[:, 1].T, boxes[:, 0].T, boxes[:, 1].T)))
+    side = (boxes[:, 1] - boxes[:, 0]).max(axis=1)
+    return (gap < APART * side) & (side > 0)
+
+
+def region_groups(tree: tuple | int, boxes: np.ndarray) -> tuple[np.ndarray, list[list[int]]]:
+    """Boxes and members of all regions and of the groups that two neighbours form, again and again; the last group has all."""
+    boxes, members = list(boxes), [[] for _ in boxes]
+
+    def add(tree: tuple | int) -> int:
+        if isinstance(tree, int):
+            return tree
+        one, other = add(tree[2]), add(tree[3])
+        boxes.append(np.array([np.minimum(boxes[one][0], boxes[other][0]), np.maximum(boxes[one][1], boxes[other][1])]))
+        members.append([one, other])
+        return len(boxes) - 1
+
+    add(tree)
+    return np.array(boxes), members
+
+
+def view_from(region: int, boxes: np.ndarray, members: list[list[int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What a region's points look at: stand-ins so far away that the region's own stand-ins see enough,
+    other stand-ins, and regions whose points count one by one."""
+    own, look, found = boxes[region:region + 1], np.array([len(boxes) - 1]), ([], [], [])
+    while len(look):
+        close, wide = close_regions(boxes[look], own)[0], close_regions(own, boxes[look])[:, 0]
+        single = np.array([not members[i] for i in look])
+        for to, which in zip(found, (~close & ~wide, ~close & wide, close & single)):
+            to.extend(look[which].tolist())
+        look = np.array([m for i in look[close & ~single] for m in members[i]], dtype=int)
+    return tuple(np.array(f, dtype=int) for f in found)
 
 
 def _tiles(group: np.ndarray, size: int) -> list[tuple[int, slice]]:
@@ -146,13 +197,7 @@ def distance_sums(left: np.ndarray, left_group: np.ndarray, right: np.ndarray, r
         for h, cols in columns:
             m = cols.stop - cols.start
             found = np.matmul(xs, ys[:, cols], out=space[:n * m].reshape(n, m))
-            near = found <= CLOSE * (widest + y2[cols].max())
-            close = np.flatnonzero(near.any(axis=1))
-            if np.count_nonzero(near[close]) > near.size // 16:
-                found[:] = _squared(x[:, :, None], y[:, None, cols])
-            elif len(close):
-                i, j = np.divmod(np.flatnonzero(near[close]), m)
-                found[close[i], j] = _squared(x[:, close[i]], y[:, cols][:, j])
+            _exact_where_close(found, CLOSE * (widest + y2[cols].max()), x, y[:, cols])
             np.sqrt(found, out=found)
             sums[0][h, rows] += found @ ones[:m]
             sums[1][g, cols] += ones[:n] @ found
@@ -188,66 +233,87 @@ def _pair_kernel(members: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], It
     return kernel
 
 
-def _far_sums(blocks: DataFrame, boxes: np.ndarray, close: np.ndarray, members: np.ndarray, schema: str) -> DataFrame:
-    """Each point's distance sums per cluster to the points of far regions.
+def _by_region(batches: Iterator[pa.RecordBatch], axes: list[str]) -> Iterator[tuple]:
+    """Area, region, groups, counts and places of the points of one region and area after another."""
+    rows = pa.Table.from_batches(batches)
+    rows = rows.sort_by([("area", "ascending"), ("region", "ascending")])
+    area, region, group, count = (rows[c].to_numpy() for c in ("area", "region", "grp", "n"))
+    x = np.array([rows[c].to_numpy() for c in axes])
+    edges = [0, *(np.flatnonzero(np.diff(area) | np.diff(region)) + 1).tolist(), len(area)]
+    for a, b in zip(edges[:-1], edges[1:]):
+        yield int(area[a]), int(region[a]), group[a:b], count[a:b], x[:, a:b]
 
-    The stand-ins of all regions are sent to every task: a few hundred for each of at most some thousand regions.
-    """
-    grid, dims = stand_in_grid(boxes.shape[2]), boxes.shape[2]
-
-    def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for region, block in zip(batch["region"].to_pylist(), batch["own"]):
-                _, group, x = _points(block.values)
-                at, basis, inverse = stand_ins(x, boxes[region], grid)
-                weights = inverse.T @ (basis.T @ members[:, group].T)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(at.shape[1], region)), *map(pa.array, at), *map(pa.array, weights.T)],
-                    names=["region", *(f"v{i}" for i in range(dims + len(members)))])
-
-    found = blocks.mapInArrow(summaries, ", ".join(["region long", *(f"v{i} double" for i in range(dims + len(members)))])).toArrow()
-    columns = np.array([c.to_numpy() for c in found.columns[1:]])
-    shared = blocks.sparkSession.sparkContext.broadcast((found["region"].to_numpy(), columns[:dims], columns[dims:].T.copy()))
-
-    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        owner, places, weights = shared.value
-        for batch in batches:
-            for region, block in zip(batch["region"].to_pylist(), batch["own"]):
-                ids, group, x = _points(block.values)
-                at, basis, inverse = stand_ins(x, boxes[region], grid)
-                far = ~close[region][owner]
-                yield _sums_batch(ids, group, (basis @ (inverse @ weighted_distances(at, places[:, far], weights[far]))).T)
-
-    return blocks.mapInArrow(kernel, schema)
 
+def _region_sums(points: DataFrame, axes: list[str], members: np.ndarray) -> DataFrame:
+    """Each place's distance sums per cluster, with its group and number of points, worked out by regions.
 
-def _in_regions(points: DataFrame, axes: list[str], n: int) -> tuple[DataFrame, np.ndarray, list[int]]:
-    """Written points with the number of their ``region``, and each region's box and size.
-
-    A sample places the cuts; every point then goes to its region.  The number of regions balances the
-    distances within close regions against those between stand-ins.
+    Points that lie in one place and group are one row, so a crowded place is no more work than others.
+    A sample places the cuts between regions; every point then goes to its region.  The
+    stand-ins of all regions are sent to every task, so regions grow in number more slowly than points.
     """
-    most = CUT_SAMPLE / (n / 150) ** (2 / 3)
-    sample = points.where(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(math.ceil(n / CUT_SAMPLE))) == 0).select(*axes).toArrow()
-    tree = cuts(np.array([c.to_numpy() for c in sample.columns]), math.ceil(most), itertools.count())
+    spark, k, grid = points.sparkSession, len(members), stand_in_grid(len(axes))
+    points = materialize(points.groupBy("grp", *axes).agg(F.count("*").alias("n")))
+    n = points.count()
+    sample = points.where(F.pmod(F.xxhash64("grp", *axes), F.lit(math.ceil(n / CUT_SAMPLE))) == 0).select(*axes).toArrow()
+    sample = np.array([c.to_numpy() for c in sample.columns])
+    most = sample.shape[1] / (n / 150) ** (2 / 3) * (k + 1) / (k + 3)
+    tree = cuts(sample, math.ceil(most), itertools.count())
+    sampled = np.bincount(regions_of(sample, tree))
+    areas = max(math.ceil(n / AREA), min(len(sampled), spark.sparkContext.defaultParallelism))
+    area_of = (np.cumsum(sampled) - sampled) * areas // sample.shape[1]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = np.array([batch[c].to_numpy(zero_copy_only=False) for c in axes])
-            yield batch.append_column("region", pa.array(regions_of(x, tree)))
+            region = regions_of(np.array([batch[c].to_numpy(zero_copy_only=False) for c in axes]), tree)
+            yield batch.append_column("region", pa.array(region)).append_column("area", pa.array(area_of[region]))
 
-    placed = materialize(points.mapInArrow(place, T.StructType([*points.schema.fields, T.StructField("region", T.LongType())])))
-    found = placed.groupBy("region").agg(F.count("*").alias("n"), F.array(*map(F.min, axes)).alias("low"),
-                                         F.array(*map(F.max, axes)).alias("high")).collect()
-    count = 1 + max(r["region"] for r in found)
-    boxes, sizes = np.zeros((count, 2, len(axes))), [0] * count
-    for r in found:
-        boxes[r["region"]], sizes[r["region"]] = (r["low"], r["high"]), r["n"]
-    return placed, boxes, sizes
+    def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, region, group, count, x in _by_region(batches, axes):
+            box = np.array([x.min(axis=1), x.max(axis=1)])
+            basis, inverse = shares(x, box, grid)
+            weights = inverse.T @ (basis.T @ (members[:, group] * count).T)
+            yield pa.RecordBatch.from_pydict({"region": [region], "box": [box.ravel()], "weights": [weights.ravel()]})
+
+    whole = T.StructType([*points.schema.fields, T.StructField("region", T.LongType()), T.StructField("area", T.LongType())])
+    placed = materialize(points.mapInArrow(place, whole).repartitionById(areas, F.col("area").cast("int")))
+    found = placed.mapInArrow(summaries, "region long, box array<double>, weights array<double>").toArrow().sort_by("region")
+    box, weights = (found[c].combine_chunks().flatten().to_numpy() for c in ("box", "weights"))
+    boxes, groups = region_groups(tree, box.reshape(-1, 2, len(axes)))
+    weights = [*weights.reshape(len(found), -1, k)]
+    for i in range(len(weights), len(boxes)):
+        parts = [(weights[j], *shares(stand_ins(boxes[j], grid), boxes[i], grid)) for j in groups[i]]
+        weights.append(sum(inverse.T @ (basis.T @ w) for w, basis, inverse in parts))
+    views = [view_from(region, boxes, groups) for region in range(len(area_of))]
+    shared = spark.sparkContext.broadcast((boxes, np.array(weights), views))
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        boxes, weights, views = shared.value
+        at = lambda which: np.hstack([np.empty((len(axes), 0)), *(stand_ins(boxes[i], grid) for i in which)])
+        for area, regions in itertools.groupby(_by_region(batches, axes), key=lambda r: r[0]):
+            regions = {region: (group, count, x) for _, region, group, count, x in regions}
+            for region in (r for r in regions if area_of[r] == area):
+                group, count, x = regions[region]
+                far, single, close = views[region]
+                near = [regions[r] for r in close]
+                total = weighted_distances(
+                    x, np.hstack([at(single), *(y for _, _, y in near)]),
+                    np.vstack([weights[single].reshape(-1, k), *((members[:, g] * c).T for g, c, _ in near)]))
+                if len(far):
+                    basis, inverse = shares(x, boxes[region], grid)
+                    total += basis @ (inverse @ weighted_distances(stand_ins(boxes[region], grid), at(far), weights[far].reshape(-1, k)))
+                yield pa.RecordBatch.from_arrays([pa.array(group), pa.array(count), *map(pa.array, total.T)],
+                                                 names=["grp", "n", *(f"s{i}" for i in range(k))])
+
+    # A region's points go to its own area and to those with a region that they are close to.
+    needed = np.unique([(r, area_of[region]) for region, (_, _, close) in enumerate(views) for r in [region, *close]], axis=0)
+    needed = spark.createDataFrame(pa.table({"region": needed[:, 0], "area": needed[:, 1]}))
+    copies = placed.drop("area").join(F.broadcast(needed), "region")
+    return copies.repartitionById(areas, F.col("area").cast("int")).mapInArrow(
+        sums, ", ".join(["grp int, n long", *(f"s{i} double" for i in range(k))]))
 
 
 def silhouettes(points: DataFrame, key: str, features: Sequence[str], labelings: Sequence[str],
-                block_size: int = 32_768, one_region: int = 100_000) -> DataFrame:
+                block_size: int = 32_768, one_region: int = 40_000) -> DataFrame:
     """Exact Euclidean silhouette of each labeling column.
 
     Tables of more than ``one_region`` points are cut into regions, if they have at most three features.
@@ -277,30 +343,20 @@ def silhouettes(points: DataFrame, key: str, features: Sequence[str], labelings:
     axes = [f"x{i}" for i in range(len(features))]
     grouped = base.select("id", codes[F.col("lab")].alias("grp"), *axes)
     names = [f"s{i}" for i in range(len(clusters))]
-    schema = ", ".join(["id long, grp int", *(f"{s} double" for s in names)])
     if n <= one_region or len(features) > 3:
         # Enough pairs of blocks to occupy the cluster, and no block larger than a task can hold with ease.
         enough = math.ceil(math.sqrt(8 * spark.sparkContext.defaultParallelism))
         n_blocks = max(1, math.ceil(n / block_size), min(enough, math.ceil(n / TILE[1])))
-        parts, tasks = F.lit(n_blocks), n_blocks * (n_blocks + 1) // 2
-        boxes, close = None, np.ones((1, 1), dtype=bool)
-        placed = grouped.withColumn("region", F.lit(0).cast("long"))
+        blocks = materialize(grouped.groupBy(F.lit(0).alias("region"), F.pmod(F.xxhash64("id"), F.lit(n_blocks)).alias("part")).agg(
+            F.collect_list(F.struct("id", "grp", *axes)).alias("own")))
+        one = blocks.select("region", F.col("part").alias("p"), F.col("own").alias("one"))
+        other = blocks.select("region", F.col("part").alias("q"), F.col("own").alias("other"))
+        pairs = one.join(other, "region").where("p <= q").select(F.expr("p = q").alias("same"), "one", "other")
+        sums = pairs.repartition(n_blocks * (n_blocks + 1) // 2).mapInArrow(
+            _pair_kernel(members), ", ".join(["id long, grp int", *(f"{s} double" for s in names)]))
+        sums = sums.groupBy("id", "grp").agg(*[F.sum(s).alias(s) for s in names]).withColumn("n", F.lit(1))
     else:
-        placed, boxes, sizes_of = _in_regions(grouped, axes, n)
-        close = close_regions(boxes)
-        tasks = 16 * spark.sparkContext.defaultParallelism
-        parts = F.element_at(F.lit([max(1, math.ceil(m / min(block_size, 8192))) for m in sizes_of]), F.col("region").cast("int") + 1)
-    blocks = materialize(placed.groupBy("region", F.pmod(F.xxhash64("id"), parts).alias("part")).agg(
-        F.collect_list(F.struct("id", "grp", *axes)).alias("own")))
-    meet = spark.createDataFrame([(int(a), int(b)) for a, b in np.argwhere(np.triu(close))], "a long, b long")
-    one = blocks.select(F.col("region").alias("a"), F.col("part").alias("p"), F.col("own").alias("one"))
-    other = blocks.select(F.col("region").alias("b"), F.col("part").alias("q"), F.col("own").alias("other"))
-    pairs = one.join(F.broadcast(meet), "a").join(other, "b").where("a < b or p <= q").select(
-        F.expr("a = b and p = q").alias("same"), "one", "other")
-    sums = pairs.repartition(tasks).mapInArrow(_pair_kernel(members), schema)
-    if boxes is not None:
-        sums = sums.unionByName(_far_sums(blocks.repartition(tasks), boxes, close, members, schema))
-    sums = sums.groupBy("id", "grp").agg(*[F.sum(s).alias(s) for s in names])
+        sums = _region_sums(grouped.select("grp", *axes), axes, members)
 
     def score(j: int) -> F.Column:
         """A point's score in one labeling, from its distance sums to the clusters."""
@@ -309,7 +365,8 @@ def silhouettes(points: DataFrame, key: str, features: Sequence[str], labelings:
         b = F.array_min(F.array(*[F.when(~inside(i), F.col(names[i]) / sizes[i]) for i in own[j]]))
         return F.when(a.isNull() | b.isNull() | (F.greatest(a, b) == 0), 0.0).otherwise((b - a) / F.greatest(a, b))
 
-    means = sums.agg(*[F.avg(score(j)).alias(f"m{j}") for j in range(len(labelings))], F.count("*").alias("points"))
+    means = sums.agg(*[(F.sum(score(j) * F.col("n")) / F.sum("n")).alias(f"m{j}") for j in range(len(labelings))],
+                     F.sum("n").alias("points"))
     return means.select(F.inline(F.array(*[F.struct(
         F.lit(c).alias("labeling"), (F.col(f"m{j}") if len(own[j]) > 1 else F.lit(None).cast("double")).alias("silhouette"),
         F.col("points"), F.lit(len(own[j])).alias("groups")) for j, c in enumerate(labelings)])))
