@@ -46,6 +46,24 @@ def test_ingest_and_rfm_survive_restarts(spark, sf0001, scratch):
     assert clean == clean_transactions(raw).count()
 
 
+def test_micro_batch_is_shuffled_once(spark, scratch):
+    """Copies, a late older version, a correction and a row without an id, over two micro-batches."""
+    def batch(*rows):
+        made = spark.createDataFrame([(i, float(a), t) for i, a, t in rows], "transaction_id long, amount double, t int")
+        columns = {f.name: F.lit(None).cast(f.dataType) for f in tables.TRANSACTIONS_SCHEMA if f.name not in made.columns}
+        return made.withColumns(columns | {"ingested_at": F.timestamp_seconds("t")}).select(*tables.TRANSACTIONS_SCHEMA.names)
+
+    first = batch((1, 10, 5), (1, 10, 5), (2, 20, 5), (3_000_000, 30, 5), (None, 40, 5), (None, 41, 6))
+    plan = ingest.newest_in_blocks(ingest._with_block(first))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    ingest.upsert_batch(first, 0, scratch)
+    ingest.upsert_batch(batch((1, 9, 4), (2, 21, 6), (2, 22, 7), (2, 22, 7), (4, 50, 1)), 1, scratch)
+    found = {(r["transaction_id"], r["amount"]) for r in ingest.current_state(spark, scratch).collect()}
+    assert found == {(1, 10.0), (2, 22.0), (3_000_000, 30.0), (None, 41.0), (4, 50.0)}
+    state = ingest.current_state(spark, scratch)
+    assert state.count() == 5 and "SortMergeJoin" not in state._jdf.queryExecution().executedPlan().toString()
+
+
 def test_pipeline_with_own_preprocessing_reloads(spark, scratch):
     rows = [(i, float(i % 10) if i % 13 else None, float((i * 7) % 11), 1.0 if i % 10 > 5 else 0.0) for i in range(200)]
     df = spark.createDataFrame(rows, "k int, a double, b double, y double")
