@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from txrisk.operators import train
 from txrisk.operators.transactions import clean_transactions
-from txrisk.plans import customers
+from txrisk.plans import customers, labels
 from txrisk.sources import tables
 from txrisk.streaming import ingest, rfm
 
@@ -64,6 +64,12 @@ def test_micro_batch_is_shuffled_once(spark, scratch):
     assert state.count() == 5 and "SortMergeJoin" not in state._jdf.queryExecution().executedPlan().toString()
 
 
+def test_first_rows_are_worked_out_once(spark, sf0001):
+    """Coding reads the first rows twice, so they are written before."""
+    raw = labels.customer_raw_features(spark, sf0001)
+    assert "min_by" not in raw._jdf.queryExecution().executedPlan().toString()
+
+
 def test_pipeline_with_own_preprocessing_reloads(spark, scratch):
     rows = [(i, float(i % 10) if i % 13 else None, float((i * 7) % 11), 1.0 if i % 10 > 5 else 0.0) for i in range(200)]
     df = spark.createDataFrame(rows, "k int, a double, b double, y double")

@@ -53,7 +53,9 @@ def raw_features_of(clean: DataFrame) -> DataFrame:
     clean = _narrow(clean)
     rfm = features.customer_rfm(clean)
     modal = features.customer_modal_time(clean)
-    first = features.customer_first_row(clean)
+    # Written once, as coding reads the texts twice; only the columns that it needs are shuffled.
+    first = materialize(features.customer_first_row(
+        clean.select("customer_id", "ingested_at", "transaction_id", *CODED_COLUMNS)).select("customer_id", *CODED_COLUMNS))
     codes = preprocess.string_codes(first, "customer_id", CODED_COLUMNS)
     return rfm.join(modal, "customer_id").join(codes, "customer_id")
 
